@@ -13,10 +13,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feedwright.plans import checks, marts, monitoring, staging
-from feedwright.sources.tables import read_table
-from feedwright.specs import RAW_AIR_QUALITY, RAW_TABLES
+from feedwright.operators import decode as D
+from feedwright.operators import merge as M
+from feedwright.plans import checks, ingest, marts, monitoring, payload_checks, refresh, staging
+from feedwright.session import job_folder
+from feedwright.sources.tables import Warehouse, read_partitioned, read_table, write_partitioned
+from feedwright.specs import FEED_PAYLOADS, RAW_AIR_QUALITY, RAW_COUNTRIES, RAW_CRIME, RAW_TABLES, RAW_WEATHER
 
 # Reference time of the news recency flag in the packaged jobs.
 NEWS_AS_OF = dt.datetime(2026, 1, 1, 0, 0, 0)
@@ -42,12 +46,7 @@ def staging_models(spark: SparkSession, data_dir: str, as_of=NEWS_AS_OF) -> dict
 
 def all_models(spark: SparkSession, data_dir: str, as_of=NEWS_AS_OF) -> dict[str, DataFrame]:
     """Staging models plus the three marts."""
-    m = staging_models(spark, data_dir, as_of)
-    m["mart_city_conditions"] = marts.mart_city_conditions(m["stg_weather"], m["stg_air_quality"])
-    m["mart_news_enriched"] = marts.mart_news_enriched(m["stg_news"], m["stg_countries"])
-    m["mart_safety_overview"] = marts.mart_safety_overview(m["stg_crime"], m["stg_tfl_bikepoints"],
-                                                           m["stg_bank_holidays"])
-    return m
+    return refresh.build_models(_raw(spark, data_dir), as_of)
 
 
 # --- staging models ---------------------------------------------------------------
@@ -165,3 +164,189 @@ def run_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.error_alerts(read_table(spark, data_dir, "pipeline_runs"))
+
+
+# --- landing zone ---------------------------------------------------------------------------
+
+def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, FEED_PAYLOADS)
+
+
+def _decode(feed: D.Feed):
+    columns = DECODE_COLUMNS[feed.name]
+
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return feed.decode(_payloads(spark, data_dir)).select(*columns)
+    job.__name__ = f"decode_{feed.name}"
+    job.__doc__ = f"Decoded {feed.name} rows of every answered, decodable payload."
+    return job
+
+
+# Output columns of each decoder job, in order.
+DECODE_COLUMNS = {
+    "weather": ("payload_id", "position", "location_city", "forecast_date", "temperature_2m", "windspeed_10m",
+                "weathercode", "_source"),
+    "air_quality": ("payload_id", "position", "parameter", "location_id", "location_city", "value", "unit",
+                    "measured_at"),
+    "news": ("payload_id", "position", "article_id", "title", "description", "url", "published_at", "source_name"),
+    "countries": ("payload_id", "country_code", "country_name", "capital", "population", "area_km2", "region",
+                  "languages", "currencies"),
+    "bikepoints": ("payload_id", "position", "station_id", "station_name", "lat", "lon", "nb_bikes",
+                   "nb_empty_docks", "nb_docks", "snapshot_date"),
+    "bank_holidays": ("payload_id", "division", "position", "title", "holiday_date", "notes", "bunting"),
+    "crime": ("payload_id", "position", "crime_id", "persistent_id", "category", "location_type", "lat", "lon",
+              "street_name", "outcome_status", "month"),
+}
+
+decode_weather = _decode(D.WEATHER)
+decode_air_quality = _decode(D.AIR_QUALITY)
+decode_news = _decode(D.NEWS)
+decode_countries = _decode(D.COUNTRIES)
+decode_bikepoints = _decode(D.BIKEPOINTS)
+decode_bank_holidays = _decode(D.BANK_HOLIDAYS)
+decode_crime = _decode(D.CRIME)
+
+
+def undecodable_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.decode_failures(_payloads(spark, data_dir))
+
+
+def malformed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payload_checks.malformed_payloads(_payloads(spark, data_dir))
+
+
+def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payload_checks.fetch_outcomes(_payloads(spark, data_dir))
+
+
+# --- loads ------------------------------------------------------------------------------------
+
+def _warehouse(spark: SparkSession, data_dir: str, job: str) -> Warehouse:
+    return Warehouse.over_folder(spark, data_dir, job_folder(spark, job))
+
+
+def _refresher(spark: SparkSession, as_of=NEWS_AS_OF):
+    def run(wh: Warehouse) -> DataFrame:
+        raw = {s.name: wh.read(s) for s in RAW_TABLES}
+        return refresh.refresh_marts(spark, raw, f"{wh.root}/marts", as_of)
+    return run
+
+
+def _daily(feed: D.Feed, with_refresh: bool = False):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        wh = _warehouse(spark, data_dir, f"ingest_{feed.name}")
+        return ingest.ingest_daily(wh, _payloads(spark, data_dir), feed,
+                                   refresh=_refresher(spark) if with_refresh else None)
+    job.__name__ = f"ingest_{feed.name}"
+    job.__doc__ = f"Gated, audited daily ingest of landed {feed.name} responses; one outcome row per run."
+    return job
+
+
+ingest_weather = _daily(D.WEATHER)
+ingest_air_quality = _daily(D.AIR_QUALITY)
+ingest_news = _daily(D.NEWS)
+ingest_countries = _daily(D.COUNTRIES)
+ingest_bikepoints = _daily(D.BIKEPOINTS)
+ingest_bank_holidays = _daily(D.BANK_HOLIDAYS)
+ingest_crime = _daily(D.CRIME, with_refresh=True)
+
+
+def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All seven daily ingests in schedule order, then the mart refresh; outcomes per table and run."""
+    wh = _warehouse(spark, data_dir, "daily_run")
+    return ingest.ingest_all(wh, _payloads(spark, data_dir), refresh=_refresher(spark))
+
+
+def rebuild_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the staging views and mart tables from the raw tables; rows per model."""
+    out = job_folder(spark, "refresh_marts")
+    return refresh.refresh_marts(spark, _raw(spark, data_dir), f"{out}/marts", NEWS_AS_OF)
+
+
+def crime_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insert-if-absent merge of daily crime runs (no gate): the inserted crimes and their run."""
+    wh = _warehouse(spark, data_dir, "merge_insert")
+    result = ingest.ingest_runs(wh, _payloads(spark, data_dir), D.CRIME, gate=False, audit=False)
+    return result.inserted.select("crime_id", "request_id", "category", "month", "outcome_status")
+
+
+def crime_merge_literal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insert-only merge of daily crime runs without in-batch dedupe: every unmatched copy."""
+    wh = _warehouse(spark, data_dir, "merge_insert_literal")
+    result = ingest.ingest_runs(wh, _payloads(spark, data_dir), D.CRIME, gate=False, dedupe=False, audit=False)
+    return result.inserted.select("crime_id", "request_id", "category", "month")
+
+
+def country_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert of daily country records; the country table after all runs."""
+    wh = _warehouse(spark, data_dir, "merge_upsert")
+    ingest.ingest_runs(wh, _payloads(spark, data_dir), D.COUNTRIES, gate=False, audit=False)
+    return wh.read(RAW_COUNTRIES).select(*[c for c in RAW_COUNTRIES.columns if c != "ingested_at"])
+
+
+def weather_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily weather ingest twice over the same payloads; rows the second pass inserted per run."""
+    wh = _warehouse(spark, data_dir, "merge_replay")
+    payloads = _payloads(spark, data_dir)
+    ingest.ingest_runs(wh, payloads, D.WEATHER, tag="raw_weather_pass1")
+    second = ingest.ingest_runs(wh, payloads, D.WEATHER, tag="raw_weather_pass2")
+    return second.outcomes.select("request_id", F.col("rows_inserted").alias("replay_inserted"))
+
+
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc)
+
+
+def weather_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived hourly weather, insert-only, without gate or audit; the inserted rows."""
+    wh = _warehouse(spark, data_dir, "backfill_weather")
+    reqs = ingest.weather_backfill_requests(_payloads(spark, data_dir))
+    rows = ingest.backfill(wh, reqs, D.WEATHER, "open-meteo-archive", _now())
+    return rows.select("location_city", "forecast_date", "temperature_2m", "windspeed_10m", "weathercode", "_source")
+
+
+def air_quality_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The past days of hourly pollutant readings, insert-only, without gate or audit; the inserted rows."""
+    wh = _warehouse(spark, data_dir, "backfill_air_quality")
+    reqs = ingest.air_quality_backfill_requests(_payloads(spark, data_dir))
+    rows = ingest.backfill(wh, reqs, D.AIR_QUALITY, "open-meteo-aq", _now())
+    return rows.select("location_city", "location_id", "parameter", "value", "unit", "measured_at", "_source")
+
+
+def crime_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Past months of street crime in one insert-only merge, unpublished months skipped; the inserted rows."""
+    wh = _warehouse(spark, data_dir, "backfill_crime")
+    reqs = ingest.crime_backfill_requests(_payloads(spark, data_dir))
+    rows = ingest.backfill(wh, reqs, D.CRIME, "uk-police", _now(), skip_statuses=(404,))
+    return rows.select("crime_id", "persistent_id", "category", "location_type", "lat", "lon", "street_name",
+                       "outcome_status", "month", "_source")
+
+
+# --- rewrites ---------------------------------------------------------------------------------
+
+def compact_air_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite raw_air_quality with one row per key, first write winning, as a new table version."""
+    wh = _warehouse(spark, data_dir, "compact_raw_air_quality")
+    spec = RAW_AIR_QUALITY
+    value = F.col("value")
+    bad_value = value.isNull() | F.isnan(value)
+    order = [F.col("ingested_at"), bad_value, value, F.col("location_city"), F.col("unit"), F.col("_source")]
+    wh.replace(spec, M.compact(wh.read(spec), spec.key, order))
+    return wh.read(spec).select("location_id", "parameter", "measured_at", "ingested_at", "location_city", "value",
+                                "unit", "_source")
+
+
+def compact_crime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite raw_crime with one row per crime_id, earliest load winning, as a new table version."""
+    wh = _warehouse(spark, data_dir, "compact_raw_crime")
+    spec = RAW_CRIME
+    order = ["ingested_at", *[c for c in spec.columns if c not in ("crime_id", "ingested_at")]]
+    wh.replace(spec, M.compact(wh.read(spec), spec.key, order))
+    return wh.read(spec).select("crime_id", *[c for c in spec.columns if c != "crime_id"])
+
+
+def air_quality_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write raw_air_quality partitioned by ingest day and read it back by declared schema."""
+    path = f"{job_folder(spark, 'table_roundtrip')}/raw_air_quality"
+    write_partitioned(read_table(spark, data_dir, RAW_AIR_QUALITY), RAW_AIR_QUALITY, path, "errorifexists")
+    return read_partitioned(spark, path, RAW_AIR_QUALITY)

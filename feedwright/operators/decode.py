@@ -44,6 +44,16 @@ def _carried(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c not in _INTERNAL]
 
 
+def body_is_array(body: Column) -> Column:
+    """The JSON text is an array (first non-blank character is ``[``)."""
+    return body.rlike(r"^[ \t\n\r]*\[")
+
+
+def body_is_object(body: Column) -> Column:
+    """The JSON text is an object (first non-blank character is ``{``)."""
+    return body.rlike(r"^[ \t\n\r]*\{")
+
+
 def _covers(arr: Column, time: Column) -> Column:
     """Array present and at least as long as ``time``."""
     return arr.isNotNull() & (F.size(arr) >= F.size(time))
@@ -61,7 +71,7 @@ _WEATHER_MEASURES = ("temperature_2m", "windspeed_10m", "weathercode")
 def parse_weather(df: DataFrame) -> DataFrame:
     doc = df.withColumn("doc", F.from_json("body", WEATHER_DOC))
     time = F.col("doc.hourly.time")
-    ok = time.isNotNull()
+    ok = body_is_object(F.col("body")) & time.isNotNull()
     for m in _WEATHER_MEASURES:
         ok = ok & _covers(F.col(f"doc.hourly.{m}"), time)
     return doc.withColumn("decode_ok", F.coalesce(ok, F.lit(False)))
@@ -94,7 +104,7 @@ AIR_DOC = (
 def parse_air_quality(df: DataFrame) -> DataFrame:
     doc = df.withColumn("doc", F.from_json("body", AIR_DOC))
     time = F.col("doc.hourly.time")
-    ok = time.isNotNull()
+    ok = body_is_object(F.col("body")) & time.isNotNull()
     for field, _ in POLLUTANTS:
         arr = F.col(f"doc.hourly.{field}")
         ok = ok & (arr.isNull() | (F.size(arr) >= F.size(time)))
@@ -131,7 +141,9 @@ NEWS_DOC = (
 
 
 def parse_news(df: DataFrame) -> DataFrame:
-    return df.withColumn("doc", F.from_json("body", NEWS_DOC)).withColumn("decode_ok", F.lit(True))
+    """News has no failing rule; a body that is not an object simply has no articles."""
+    doc = F.when(body_is_object(F.col("body")), F.from_json("body", NEWS_DOC))
+    return df.withColumn("doc", doc).withColumn("decode_ok", F.col("body").isNotNull())
 
 
 def news_rows(parsed: DataFrame) -> DataFrame:
@@ -162,7 +174,8 @@ COUNTRY_DOC = (
 def parse_countries(df: DataFrame) -> DataFrame:
     doc = df.withColumn("doc", F.from_json("body", COUNTRY_DOC))
     first = F.get(F.col("doc"), 0)
-    ok = (F.coalesce(F.size("doc"), F.lit(0)) > 0) & first.getField("cca2").isNotNull() \
+    ok = body_is_array(F.col("body")) & (F.coalesce(F.size("doc"), F.lit(0)) > 0) \
+        & first.getField("cca2").isNotNull() \
         & first.getField("name").getField("common").isNotNull()
     return doc.withColumn("decode_ok", F.coalesce(ok, F.lit(False)))
 
@@ -196,7 +209,7 @@ BIKE_DOC = (
 
 def parse_bikepoints(df: DataFrame) -> DataFrame:
     doc = df.withColumn("doc", F.from_json("body", BIKE_DOC))
-    ok = F.col("doc").isNotNull() & ~F.exists("doc", lambda s: s.isNull() | s.getField("id").isNull())
+    ok = body_is_array(F.col("body")) & F.col("doc").isNotNull() & ~F.exists("doc", lambda s: s.isNull() | s.getField("id").isNull())
     return doc.withColumn("decode_ok", F.coalesce(ok, F.lit(False)))
 
 
@@ -238,7 +251,7 @@ def parse_bank_holidays(df: DataFrame) -> DataFrame:
     def division_ok(d: Column) -> Column:
         return F.coalesce(F.forall(d.getField("events"), event_ok), F.lit(True))
 
-    ok = F.col("doc").isNotNull() & F.forall(F.map_values("doc"), division_ok)
+    ok = body_is_object(F.col("body")) & F.col("doc").isNotNull() & F.forall(F.map_values("doc"), division_ok)
     return doc.withColumn("decode_ok", F.coalesce(ok, F.lit(False)))
 
 
@@ -271,7 +284,7 @@ CRIME_DOC = (
 
 def parse_crime(df: DataFrame) -> DataFrame:
     doc = df.withColumn("doc", F.from_json("body", CRIME_DOC))
-    ok = F.col("doc").isNotNull() & ~F.exists("doc", lambda c: c.isNull() | c.getField("id").isNull())
+    ok = body_is_array(F.col("body")) & F.col("doc").isNotNull() & ~F.exists("doc", lambda c: c.isNull() | c.getField("id").isNull())
     return doc.withColumn("decode_ok", F.coalesce(ok, F.lit(False)))
 
 

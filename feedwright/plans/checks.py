@@ -150,7 +150,7 @@ def model_unique_failures(models: Mapping[str, DataFrame]) -> DataFrame:
     ])
 
 
-# Reference SQL (DuckDB) over views named like the raw tables.
+# The same results in DuckDB SQL, over views named like the raw tables; the tests compare the two.
 
 QUALITY_DUPLICATES_SQL = """
 with k as (

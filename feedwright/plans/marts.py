@@ -113,7 +113,7 @@ def mart_news_enriched(stg_news: DataFrame, stg_countries: DataFrame, country: s
     ).orderBy(F.desc_nulls_last("published_at"))
 
 
-# Reference SQL (DuckDB) over views named like the raw tables.
+# The same results in DuckDB SQL, over views named like the raw tables; the tests compare the two.
 
 DAILY_WEATHER_SQL = """
 select (forecast_date at time zone 'UTC')::date as date, avg(temperature_2m) as avg_temperature_celsius,

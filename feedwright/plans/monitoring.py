@@ -62,7 +62,7 @@ def error_alerts(runs: DataFrame, window: str = "5 minutes", threshold: int = 0)
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "table_name", "error_count")
 
 
-# Reference SQL (DuckDB) over views named like the tables.
+# The same results in DuckDB SQL, over views named like the tables; the tests compare the two.
 
 RUN_HEALTH_SQL = """
 select table_name, (started_at at time zone 'UTC')::date as run_date, count(*)::bigint as runs,

@@ -96,7 +96,7 @@ def stg_crime(raw: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for each staging model, over views named like the raw tables.
+# The same models in DuckDB SQL, over views named like the raw tables; the tests compare the two.
 
 STG_WEATHER_SQL = """
 select ingested_at, location_city, temperature_2m as temperature_celsius, windspeed_10m as windspeed_kmh,

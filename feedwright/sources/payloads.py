@@ -41,10 +41,15 @@ def param(params: Column, name: str) -> Column:
     return params_map(params).getItem(name)
 
 
+def has_past_days(params: Column) -> Column:
+    """The request asks for past days (a backfill of recent history)."""
+    return F.coalesce(F.map_contains_key(params_map(params), F.lit("past_days")), F.lit(False))
+
+
 def is_backfill(source: Column, params: Column, request_id: Column) -> Column:
     """Backfill requests: archive weather, anything with ``past_days``, or a ``-backfill-`` id."""
-    has_past_days = F.coalesce(F.map_contains_key(params_map(params), F.lit("past_days")), F.lit(False))
-    return (source == ARCHIVE_SOURCE) | has_past_days | F.coalesce(request_id.contains(BACKFILL_MARK), F.lit(False))
+    return ((source == ARCHIVE_SOURCE) | has_past_days(params)
+            | F.coalesce(request_id.contains(BACKFILL_MARK), F.lit(False)))
 
 
 def final_attempts(payloads: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedwright.functions.columns import utc_date
+from feedwright.operators.merge import conform
 from feedwright.specs import ALL_TABLES, TableSpec
 
 
@@ -57,8 +58,11 @@ def with_partition(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def write_partitioned(df: DataFrame, spec: TableSpec, path: str, mode: str = "append") -> None:
-    """Write rows of ``spec`` (declared column order) partitioned by day."""
-    out = with_partition(df.select(*spec.columns), spec)
+    """Conform rows to ``spec`` and write them partitioned by day.
+
+    A null in a NOT NULL column fails the write (see :func:`conform`).
+    """
+    out = with_partition(conform(df, spec), spec)
     out.write.mode(mode).partitionBy(spec.partition_column).parquet(path)
 
 
