@@ -19,6 +19,8 @@ from feedwright.operators import decode as D
 from feedwright.operators import merge as M
 from feedwright.plans import checks, ingest, marts, monitoring, payload_checks, refresh, staging
 from feedwright.session import job_folder
+from feedwright.streaming import alerts as stream_alerts
+from feedwright.streaming import ingest as stream_ingest
 from feedwright.sources.tables import Warehouse, read_partitioned, read_table, write_partitioned
 from feedwright.specs import FEED_PAYLOADS, RAW_AIR_QUALITY, RAW_COUNTRIES, RAW_CRIME, RAW_TABLES, RAW_WEATHER
 
@@ -350,3 +352,32 @@ def air_quality_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{job_folder(spark, 'table_roundtrip')}/raw_air_quality"
     write_partitioned(read_table(spark, data_dir, RAW_AIR_QUALITY), RAW_AIR_QUALITY, path, "errorifexists")
     return read_partitioned(spark, path, RAW_AIR_QUALITY)
+
+
+# --- streams ------------------------------------------------------------------------------------
+
+def weather_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed payloads read as a stream and ingested into raw_weather; the inserted keys and their run."""
+    wh = _warehouse(spark, data_dir, "stream_ingest_weather")
+    q = stream_ingest.ingest_stream(spark, data_dir, wh, f"{wh.root}/_checkpoint", feeds=(D.WEATHER,),
+                                    glob="feed_payloads.parquet")
+    q.awaitTermination()
+    cols = ["location_city", "forecast_date", "request_id"]
+    return spark.read.parquet(f"{wh.root}/stream_inserted/raw_weather").select(*cols)
+
+
+def all_feeds_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed payloads read as a stream and ingested into all seven raw tables; outcomes per run."""
+    wh = _warehouse(spark, data_dir, "stream_ingest")
+    q = stream_ingest.ingest_stream(spark, data_dir, wh, f"{wh.root}/_checkpoint", glob="feed_payloads.parquet")
+    q.awaitTermination()
+    return spark.read.parquet(f"{wh.root}/stream_outcomes").select("table_name", *ingest.OUTCOME_COLUMNS)
+
+
+def error_alerts_from_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error alerts computed by a stream over the audit log; the final alert table."""
+    root = job_folder(spark, "stream_error_alerts")
+    q = stream_alerts.error_alert_stream(spark, data_dir, f"{root}/updates", f"{root}/_checkpoint",
+                                         glob="pipeline_runs.parquet")
+    q.awaitTermination()
+    return stream_alerts.current_alerts(spark, f"{root}/updates")

@@ -164,7 +164,7 @@ def _upsert(wh: Warehouse, spec: TableSpec, candidates: DataFrame, source: Colum
     kept = target.join(stamped.select(*spec.key), list(spec.key), "left_anti")
     wh.replace(spec, kept.unionByName(stamped.select(*spec.columns)))
     # every loading run counts its rows, whether they updated or inserted
-    return within_run.select("request_id")
+    return within_run.select("request_id", *spec.key)
 
 
 def append_audit(wh: Warehouse, result: DataFrame, table_name: str) -> None:

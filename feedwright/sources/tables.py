@@ -15,6 +15,7 @@ sees the rows appended before it.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -111,8 +112,8 @@ class Warehouse:
         parts = []
         if st.base is not None:
             parts.append(read_parquet(self.spark, st.base, spec.schema).select(*spec.columns))
-        if st.has_appends or st.version > 0:
-            parts.append(read_partitioned(self.spark, st.folder, spec).select(*spec.columns))
+        # the folder may hold appends of an earlier process (a restarted stream); missing reads as empty
+        parts.append(read_partitioned(self.spark, st.folder, spec).select(*spec.columns))
         if not parts:
             return empty_frame(self.spark, spec.schema)
         out = parts[0]
@@ -138,5 +139,9 @@ class Warehouse:
         return new_folder
 
     def staging(self, name: str) -> str:
-        """Path of a job-owned staging table (load buffer) below the warehouse root."""
-        return f"{self.root}/_staging/{name}"
+        """A new path for a job-owned staging table (load buffer) below the warehouse root.
+
+        Every call gives a fresh folder, so a retried step never meets the
+        output of an earlier attempt.
+        """
+        return f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
