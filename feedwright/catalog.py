@@ -259,6 +259,11 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_all(wh, _payloads(spark, data_dir), refresh=_refresher(spark))
 
 
+def landed_batch_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality report of every landed daily batch of the seven feeds, before any merge."""
+    return ingest.batch_reports(_payloads(spark, data_dir))
+
+
 def rebuild_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the staging views and mart tables from the raw tables; rows per model."""
     out = job_folder(spark, "refresh_marts")

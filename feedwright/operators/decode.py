@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.functions.columns import ascii_integer, first_or, nullif_empty, parse_utc_timestamp, utc_date
-from feedwright.sources.payloads import json_valid, param
+from feedwright.sources.payloads import fence, param, with_json_valid
 from feedwright.specs import (
     RAW_AIR_QUALITY, RAW_BANK_HOLIDAYS, RAW_COUNTRIES, RAW_CRIME, RAW_NEWS, RAW_TFL_BIKEPOINTS, RAW_WEATHER,
     TableSpec,
@@ -69,7 +69,7 @@ _WEATHER_MEASURES = ("temperature_2m", "windspeed_10m", "weathercode")
 
 
 def parse_weather(df: DataFrame) -> DataFrame:
-    doc = df.withColumn("doc", F.from_json("body", WEATHER_DOC))
+    doc = fence(df, F.from_json("body", WEATHER_DOC), "doc")
     time = F.col("doc.hourly.time")
     ok = body_is_object(F.col("body")) & time.isNotNull()
     for m in _WEATHER_MEASURES:
@@ -102,7 +102,7 @@ AIR_DOC = (
 
 
 def parse_air_quality(df: DataFrame) -> DataFrame:
-    doc = df.withColumn("doc", F.from_json("body", AIR_DOC))
+    doc = fence(df, F.from_json("body", AIR_DOC), "doc")
     time = F.col("doc.hourly.time")
     ok = body_is_object(F.col("body")) & time.isNotNull()
     for field, _ in POLLUTANTS:
@@ -143,7 +143,7 @@ NEWS_DOC = (
 def parse_news(df: DataFrame) -> DataFrame:
     """News has no failing rule; a body that is not an object simply has no articles."""
     doc = F.when(body_is_object(F.col("body")), F.from_json("body", NEWS_DOC))
-    return df.withColumn("doc", doc).withColumn("decode_ok", F.col("body").isNotNull())
+    return fence(df, doc, "doc").withColumn("decode_ok", F.col("body").isNotNull())
 
 
 def news_rows(parsed: DataFrame) -> DataFrame:
@@ -172,7 +172,7 @@ COUNTRY_DOC = (
 
 
 def parse_countries(df: DataFrame) -> DataFrame:
-    doc = df.withColumn("doc", F.from_json("body", COUNTRY_DOC))
+    doc = fence(df, F.from_json("body", COUNTRY_DOC), "doc")
     first = F.get(F.col("doc"), 0)
     ok = body_is_array(F.col("body")) & (F.coalesce(F.size("doc"), F.lit(0)) > 0) \
         & first.getField("cca2").isNotNull() \
@@ -208,7 +208,7 @@ BIKE_DOC = (
 
 
 def parse_bikepoints(df: DataFrame) -> DataFrame:
-    doc = df.withColumn("doc", F.from_json("body", BIKE_DOC))
+    doc = fence(df, F.from_json("body", BIKE_DOC), "doc")
     ok = body_is_array(F.col("body")) & F.col("doc").isNotNull() & ~F.exists("doc", lambda s: s.isNull() | s.getField("id").isNull())
     return doc.withColumn("decode_ok", F.coalesce(ok, F.lit(False)))
 
@@ -243,7 +243,7 @@ HOLIDAY_DOC = "map<string, struct<events: array<map<string,string>>>>"
 
 
 def parse_bank_holidays(df: DataFrame) -> DataFrame:
-    doc = df.withColumn("doc", F.from_json("body", HOLIDAY_DOC))
+    doc = fence(df, F.from_json("body", HOLIDAY_DOC), "doc")
 
     def event_ok(e: Column) -> Column:
         return e.isNotNull() & e.getItem("title").isNotNull() & e.getItem("date").isNotNull()
@@ -283,7 +283,7 @@ CRIME_DOC = (
 
 
 def parse_crime(df: DataFrame) -> DataFrame:
-    doc = df.withColumn("doc", F.from_json("body", CRIME_DOC))
+    doc = fence(df, F.from_json("body", CRIME_DOC), "doc")
     ok = body_is_array(F.col("body")) & F.col("doc").isNotNull() & ~F.exists("doc", lambda c: c.isNull() | c.getField("id").isNull())
     return doc.withColumn("decode_ok", F.coalesce(ok, F.lit(False)))
 
@@ -331,7 +331,8 @@ class Feed:
 
 def answered(payloads: DataFrame, sources: tuple[str, ...]) -> DataFrame:
     """Payload rows of the given sources with status 200 and one valid JSON body."""
-    return payloads.filter(F.col("source").isin(*sources) & (F.col("http_status") == 200) & json_valid(F.col("body")))
+    ok = payloads.filter(F.col("source").isin(*sources) & (F.col("http_status") == 200))
+    return with_json_valid(ok).filter("json_ok").drop("json_ok")
 
 
 WEATHER = Feed("weather", ("open-meteo", "open-meteo-archive"), RAW_WEATHER, parse_weather, weather_rows,

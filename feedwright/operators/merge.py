@@ -38,17 +38,22 @@ def last_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str | Column
 
 
 def absent_from(batch: DataFrame, target: DataFrame, key: Sequence[str], batch_rows: int | None = None,
-                broadcast_rows: int = BROADCAST_KEY_ROWS) -> DataFrame:
+                broadcast_rows: int = BROADCAST_KEY_ROWS, bounds: tuple | None = None) -> DataFrame:
     """Rows of ``batch`` whose key does not occur in ``target`` (keys compare with ``=``).
 
     When the batch is known to be small, its keys are broadcast to find the
     target keys it hits, so the large target is scanned once, key columns
     only, without a shuffle; the anti join then runs between two small sides.
     Larger batches use a shuffled anti join, where adaptive execution splits
-    skewed keys.
+    skewed keys.  ``bounds`` = (lo, hi) of the first key column over the
+    batch restricts the target scan to that range, so Parquet statistics
+    skip files and row groups that cannot match.
     """
     key = list(key)
     target_keys = target.select(*key)
+    if bounds is not None and bounds[0] is not None:
+        first = F.col(key[0])
+        target_keys = target_keys.filter((first >= F.lit(bounds[0])) & (first <= F.lit(bounds[1])))
     if batch_rows is not None and batch_rows <= broadcast_rows:
         probe = batch.select(*key).dropDuplicates(key)
         hits = target_keys.join(F.broadcast(probe), key, "left_semi").dropDuplicates(key)
@@ -57,7 +62,7 @@ def absent_from(batch: DataFrame, target: DataFrame, key: Sequence[str], batch_r
 
 
 def insert_if_absent(batch: DataFrame, target: DataFrame, key: Sequence[str], order: Sequence[str | Column],
-                     dedupe: bool = True, batch_rows: int | None = None) -> DataFrame:
+                     dedupe: bool = True, batch_rows: int | None = None, bounds: tuple | None = None) -> DataFrame:
     """The rows an insert-if-absent merge adds: first write wins.
 
     With ``dedupe`` the batch keeps one row per key, the first by ``order``
@@ -67,11 +72,11 @@ def insert_if_absent(batch: DataFrame, target: DataFrame, key: Sequence[str], or
     :func:`literal_insert`.
     """
     rows = first_per_key(batch, key, order) if dedupe else batch
-    return absent_from(rows, target, key, batch_rows)
+    return absent_from(rows, target, key, batch_rows, bounds=bounds)
 
 
 def literal_insert(batch: DataFrame, target: DataFrame, key: Sequence[str], run_order: Sequence[str],
-                   batch_rows: int | None = None) -> DataFrame:
+                   batch_rows: int | None = None, bounds: tuple | None = None) -> DataFrame:
     """Insert-only merge without in-batch dedupe, run after run.
 
     Each key is inserted by the first run (by ``run_order``) that holds it,
@@ -81,7 +86,21 @@ def literal_insert(batch: DataFrame, target: DataFrame, key: Sequence[str], run_
     first_run = batch.groupBy(*key).agg(F.min(_order(run_order)).alias("_first"))
     tagged = batch.withColumn("_run", _order(run_order))
     kept = tagged.join(first_run, key, "inner").filter(F.col("_run") == F.col("_first")).drop("_run", "_first")
-    return absent_from(kept, target, key, batch_rows)
+    return absent_from(kept, target, key, batch_rows, bounds=bounds)
+
+
+def key_profile(batch: DataFrame, key: Sequence[str]) -> tuple[int, tuple | None]:
+    """Row count of the batch and the (min, max) of its first key column, from one small aggregate.
+
+    The range is only taken for orderable key types (numbers, dates, times).
+    """
+    first = batch.schema[key[0]].dataType
+    orderable = first.typeName() in ("long", "integer", "short", "byte", "double", "float", "date", "timestamp")
+    aggs = [F.count(F.lit(1)).alias("n")]
+    if orderable:
+        aggs += [F.min(key[0]).alias("lo"), F.max(key[0]).alias("hi")]
+    row = batch.agg(*aggs).first()
+    return int(row["n"]), ((row["lo"], row["hi"]) if orderable else None)
 
 
 def upsert(target: DataFrame, batch: DataFrame, key: Sequence[str], order: Sequence[str | Column]) -> DataFrame:

@@ -24,6 +24,7 @@ import datetime as dt
 import logging
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -101,7 +102,8 @@ def ingest_runs(wh: Warehouse, payloads: DataFrame, feed: Feed, *, gate: bool =
     spec = feed.spec
     tag = tag or spec.name
     stage = wh.staging(f"{tag}")
-    runs = decoded_runs(daily_requests(payloads, feed), feed)
+    # the parsed runs feed both the batch and the run verdicts: keep them so each body is parsed once
+    runs = decoded_runs(daily_requests(payloads, feed), feed).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
     run_info = runs.select("request_id", "payload_id", "started_at", "run_at", "run_ok")
 
     # 1. land the decoded batch of every decodable run
@@ -125,11 +127,12 @@ def ingest_runs(wh: Warehouse, payloads: DataFrame, feed: Feed, *, gate: bool =
         .alias("range_violations"),
     )
     outcome = _land(outcome, f"{stage}/runs")
+    runs.unpersist()
 
     # 3. merge the rows of loading runs
     loading = outcome.filter(F.col("status") == "success").select("request_id")
     candidates = batch.join(loading, "request_id", "left_semi")
-    batch_rows = int(outcome.filter(F.col("status") == "success").agg(F.sum("rows_extracted")).first()[0] or 0)
+    batch_rows, bounds = M.key_profile(candidates, spec.key)
     source = F.lit(spec.source_tag)
     if spec.write_mode == "upsert":
         inserted = _upsert(wh, spec, candidates, source, stage)
@@ -137,9 +140,9 @@ def ingest_runs(wh: Warehouse, payloads: DataFrame, feed: Feed, *, gate: bool =
         target = wh.read(spec)
         order = [*RUN_ORDER, "position"]
         if dedupe:
-            new = M.insert_if_absent(candidates, target, spec.key, order, True, batch_rows)
+            new = M.insert_if_absent(candidates, target, spec.key, order, True, batch_rows, bounds)
         else:
-            new = M.literal_insert(candidates, target, spec.key, RUN_ORDER, batch_rows)
+            new = M.literal_insert(candidates, target, spec.key, RUN_ORDER, batch_rows, bounds)
         new = _stamp(new, spec, F.col("run_at"), source)
         inserted = _land(new, f"{stage}/inserted")
         # 4. append the landed rows
@@ -213,6 +216,34 @@ def ingest_all(wh: Warehouse, payloads: DataFrame, refresh=None) -> DataFrame:
     return out
 
 
+def batch_reports(payloads: DataFrame, feeds: tuple[Feed, ...] = DAILY_ORDER) -> DataFrame:
+    """The quality report of every decodable daily batch of ``feeds``, before any merge.
+
+    One row per run: table_name, request_id, passed, total_records,
+    null_violations, range_violations, duplicate_keys.  Runs whose answer
+    cannot be decoded have no batch and no report; an empty batch passes.
+    """
+    parts = []
+    for feed in feeds:
+        spec = feed.spec
+        runs = decoded_runs(daily_requests(payloads, feed), feed)
+        rows = feed.rows(runs.filter("run_ok")).select("request_id", *feed.row_columns)
+        reports = report_from_counts(rule_counts(rows, spec, by=("request_id",)), spec, by=("request_id",))
+        ran = runs.filter("run_ok").select("request_id")
+        parts.append(ran.join(reports, "request_id", "left").select(
+            F.lit(spec.name).alias("table_name"), "request_id",
+            F.coalesce("passed", F.lit(True)).alias("passed"),
+            F.coalesce("total_records", F.lit(0)).cast("bigint").alias("total_records"),
+            F.coalesce("null_violations", _empty_texts()).alias("null_violations"),
+            F.coalesce("range_violations", _empty_texts()).alias("range_violations"),
+            F.coalesce("duplicate_keys", F.lit(0)).cast("bigint").alias("duplicate_keys"),
+        ))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 # --- backfill ---------------------------------------------------------------------------------
 
 def backfill(wh: Warehouse, requests: DataFrame, feed: Feed, source_tag: str, ingested_at: dt.datetime | None = None,
@@ -226,15 +257,17 @@ def backfill(wh: Warehouse, requests: DataFrame, feed: Feed, source_tag: str, in
     """
     spec = feed.spec
     stage = wh.staging(f"backfill_{spec.name}")
-    runs = decoded_runs(requests, feed)
+    runs = decoded_runs(requests, feed).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
     skipped = F.col("final_status").isin(*skip_statuses) if skip_statuses else F.lit(False)
-    bad = runs.filter(~F.col("run_ok") & ~F.coalesce(skipped, F.lit(False))).select("request_id").limit(1).collect()
+    bad = runs.filter(~F.col("run_ok") & ~F.coalesce(skipped, F.lit(False))).select("request_id").take(1)
     if bad:
+        runs.unpersist()
         raise BackfillError(f"{feed.name} backfill request {bad[0]['request_id']} has no usable answer")
     batch_cols = ["request_id", "payload_id", "run_at", "position", *feed.row_columns]
     batch = _land(feed.rows(runs.filter("run_ok")).select(*batch_cols), f"{stage}/batch")
-    batch_rows = batch.count()
-    new = M.insert_if_absent(batch, wh.read(spec), spec.key, [*RUN_ORDER, "position"], True, batch_rows)
+    runs.unpersist()
+    batch_rows, bounds = M.key_profile(batch, spec.key)
+    new = M.insert_if_absent(batch, wh.read(spec), spec.key, [*RUN_ORDER, "position"], True, batch_rows, bounds)
     stamp_time = F.lit(ingested_at) if ingested_at is not None else F.current_timestamp()
     inserted = _land(_stamp(new, spec, stamp_time, F.lit(source_tag)), f"{stage}/inserted")
     wh.append(spec, inserted)

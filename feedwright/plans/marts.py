@@ -99,15 +99,14 @@ def mart_news_enriched(stg_news: DataFrame, stg_countries: DataFrame, country: s
     """Every article with the name, region and population of ``country``, newest first.
 
     Each article pairs with every country row of that code: none gives an
-    empty mart, two double it.  The pairing is an equi-join on the code, and
-    the one-code country side is small enough for the planner to broadcast.
+    empty mart, two double it.  The country table holds one row per code, so
+    the matching rows travel as one small array value (a scalar subquery)
+    that each article unpacks; there is no join and no pairing of tables.
     """
-    dim = stg_countries.filter(F.col("country_code") == country).select(
-        F.col("country_code").alias("_country"), "country_name", "region", "population"
-    )
-    news = stg_news.withColumn("_country", F.lit(country))
-    joined = news.join(dim, "_country", "inner")
-    return joined.select(
+    rows = stg_countries.filter(F.col("country_code") == country).agg(
+        F.collect_list(F.struct("country_name", "region", "population")).alias("rows")).scalar()
+    paired = stg_news.select("*", F.inline(rows))
+    return paired.select(
         "ingested_at", "article_id", "title", "description", "url", "published_at", "source_name", "is_recent",
         "_source", "country_name", "region", "population",
     ).orderBy(F.desc_nulls_last("published_at"))

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.sources.payloads import json_valid
+from feedwright.sources.payloads import with_json_valid
 
 MAX_ATTEMPTS = 3
 
 
 def malformed_payloads(payloads: DataFrame) -> DataFrame:
     """200 responses whose body is null or not one valid JSON text; such a run must fail."""
-    return payloads.filter((F.col("http_status") == 200) & ~json_valid(F.col("body"))).select(
+    answered = with_json_valid(payloads.filter(F.col("http_status") == 200))
+    return answered.filter(~F.col("json_ok")).select(
         "payload_id", "source", "request_id", F.char_length("body").cast("bigint").alias("body_chars"))
 
 

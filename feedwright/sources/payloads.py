@@ -18,18 +18,43 @@ BACKFILL_MARK = "-backfill-"
 ARCHIVE_SOURCE = "open-meteo-archive"
 
 
+def _wrapped(body: Column) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"' + _END_MARK + '"]')))
+
+
+def _is_whole_value(body: Column, wrapped: Column) -> Column:
+    closed = F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_END_VALUE)
+    nothing_after = F.try_variant_get(wrapped, "$[2]", "variant").isNull()
+    return F.coalesce(body.isNotNull() & closed & nothing_after, F.lit(False))
+
+
 def json_valid(body: Column) -> Column:
     """True when ``body`` is exactly one valid JSON text (RFC 8259), else false.
 
-    The body is parsed as the first element of a two-element array closed by
-    an end mark, so trailing content, a missing value or a second value all
-    fail.  Null or blank bodies are invalid.  Objects with a repeated member
-    name are treated as invalid, as Spark's JSON parser rejects them.
+    The body is parsed as the first element of an array closed by an end
+    mark; it is one whole value exactly when the parse succeeds, the second
+    element is the end mark and there is no third.  So trailing content, a
+    missing value or a second value all fail.  Null or blank bodies are
+    invalid.  Objects with a repeated member name are treated as invalid, as
+    Spark's JSON parser rejects them.  To filter on it, prefer
+    :func:`with_json_valid`, which parses each body once.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"' + _END_MARK + '"]')))
-    items = F.try_variant_get(wrapped, "$", "array<variant>")
-    last = F.try_variant_get(wrapped, "$[1]", "string")
-    return F.coalesce(body.isNotNull() & (F.size(items) == 2) & (last == F.lit(_END_VALUE)), F.lit(False))
+    return _is_whole_value(body, _wrapped(body))
+
+
+def fence(df: DataFrame, expr: Column, name: str) -> DataFrame:
+    """Add ``expr`` as column ``name``, evaluated exactly once per row.
+
+    A one-element generator keeps the optimizer from copying an expensive
+    expression (a JSON parse) into every filter and projection that uses it.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
+def with_json_valid(df: DataFrame, body: str = "body", name: str = "json_ok") -> DataFrame:
+    """Add ``name`` = :func:`json_valid` of ``body``, parsing each body once."""
+    fenced = fence(df, _wrapped(F.col(body)), "_wrapped")
+    return fenced.withColumn(name, _is_whole_value(F.col(body), F.col("_wrapped"))).drop("_wrapped")
 
 
 def params_map(params: Column) -> Column:
@@ -91,7 +116,7 @@ def answered_runs(payloads: DataFrame, requests: DataFrame) -> DataFrame:
     bodies = payloads.filter(F.col("http_status") == 200).select(
         F.col("payload_id").alias("final_payload_id"), "body", "fetched_at"
     )
-    joined = requests.join(bodies, "final_payload_id", "left")
+    joined = with_json_valid(requests.join(bodies, "final_payload_id", "left"))
     return joined.withColumn(
-        "answered", F.coalesce((F.col("final_status") == 200) & json_valid(F.col("body")), F.lit(False))
-    )
+        "answered", F.coalesce((F.col("final_status") == 200) & F.col("json_ok"), F.lit(False))
+    ).drop("json_ok")

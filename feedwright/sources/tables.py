@@ -64,6 +64,9 @@ def write_partitioned(df: DataFrame, spec: TableSpec, path: str, mode: str = "ap
     A null in a NOT NULL column fails the write (see :func:`conform`).
     """
     out = with_partition(conform(df, spec), spec)
+    # rebalance by day: adaptive execution merges small days and splits large ones before the write,
+    # so each day gets few, well-sized files
+    out = out.hint("rebalance", spec.partition_column)
     out.write.mode(mode).partitionBy(spec.partition_column).parquet(path)
 
 

@@ -169,3 +169,23 @@ def test_backfill(spark, tables, folder, feed, job, predicate, skip, cols):
             job(spark, d)
         return
     _assert_rows(_spark_rows(job(spark, d), cols), _py_rows(want, cols))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_batch_quality_reports(spark, tables, folder):
+    d, t = tables(folder)
+    want = {}
+    for feed, spec in B.SPECS.items():
+        daily_source = B.FEEDS[feed][0][0]
+        for run in B.requests_of(t["feed_payloads"], lambda r, s=daily_source: r["source"] == s
+                                 and not B.is_backfill(r)):
+            ok, rows = B.decode_payload(feed, run)
+            if ok:
+                rep = B.report(rows, spec)
+                want[(spec["table"], run["request_id"])] = tuple(_norm(rep[c]) for c in REPORT)
+    got = {(r["table_name"], r["request_id"]): tuple(_norm(r[c]) for c in REPORT)
+           for r in C.landed_batch_reports(spark, d).collect()}
+    assert got == want
+
+
+REPORT = ["passed", "total_records", "null_violations", "range_violations", "duplicate_keys"]
