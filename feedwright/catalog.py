@@ -359,6 +359,23 @@ def air_quality_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_partitioned(spark, path, RAW_AIR_QUALITY)
 
 
+# The compaction and the round trip in DuckDB SQL, over views named like the tables; the tests compare.
+
+COMPACT_AIR_QUALITY_SQL = """
+select location_id, parameter, measured_at, ingested_at, location_city, value, unit, _source from (
+  select *, row_number() over (
+    partition by location_id, parameter, measured_at
+    order by ingested_at, (value is null or isnan(value)), value nulls first, location_city nulls first,
+             unit nulls first, _source nulls first) as rn
+  from raw_air_quality)
+where rn = 1
+"""
+
+TABLE_ROUNDTRIP_SQL = """
+select *, (ingested_at at time zone 'UTC')::date as ingest_date from raw_air_quality
+"""
+
+
 # --- streams ------------------------------------------------------------------------------------
 
 def weather_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -176,3 +176,121 @@ select ingested_at, sum(n)::bigint as total_records, sum(nr)::bigint as null_row
        (sum(n) - count(*))::bigint as duplicate_keys, sum(nr) = 0 and sum(o) = 0 as passed
 from k group by ingested_at
 """
+
+QUALITY_NULLS_SQL = """
+select * from (
+  select 'raw_weather' as table_name, unnest(['forecast_date', 'location_city', 'temperature_2m']) as column_name,
+         unnest([count(*) - count(forecast_date), count(*) - count(location_city), count(*) - count(temperature_2m)])::bigint
+         as null_count from raw_weather
+  union all select 'raw_air_quality', unnest(['parameter', 'value', 'measured_at']),
+         unnest([count(*) - count(parameter), count(*) - count(value), count(*) - count(measured_at)]) from raw_air_quality
+  union all select 'raw_news', unnest(['article_id', 'title', 'url']),
+         unnest([count(*) - count(article_id), count(*) - count(title), count(*) - count(url)]) from raw_news
+  union all select 'raw_countries', unnest(['country_code', 'country_name']),
+         unnest([count(*) - count(country_code), count(*) - count(country_name)]) from raw_countries
+  union all select 'raw_tfl_bikepoints', unnest(['station_id', 'snapshot_date', 'nb_docks']),
+         unnest([count(*) - count(station_id), count(*) - count(snapshot_date), count(*) - count(nb_docks)])
+         from raw_tfl_bikepoints
+  union all select 'raw_bank_holidays', unnest(['division', 'title', 'holiday_date']),
+         unnest([count(*) - count(division), count(*) - count(title), count(*) - count(holiday_date)])
+         from raw_bank_holidays
+  union all select 'raw_crime', unnest(['crime_id', 'category', 'month']),
+         unnest([count(*) - count(crime_id), count(*) - count(category), count(*) - count(month)]) from raw_crime)
+"""
+
+_OUTSIDE = "count(*) filter (where {c} is not null and (isnan({c}::double) or {c} < {lo} or {c} > {hi}))"
+
+QUALITY_RANGES_SQL = "select * from (" + " union all ".join(
+    f"select '{t}' as table_name, '{c}' as column_name, {float(lo)}::double as lo, {float(hi)}::double as hi, "
+    f"({_OUTSIDE.format(c=c, lo=lo, hi=hi)})::bigint as out_of_range from {t}"
+    for t, c, lo, hi in (
+        ("raw_weather", "temperature_2m", -50, 60), ("raw_weather", "windspeed_10m", 0, 300),
+        ("raw_weather", "weathercode", 0, 99), ("raw_air_quality", "value", 0, 10000),
+        ("raw_tfl_bikepoints", "lat", 51, 52), ("raw_tfl_bikepoints", "lon", -1, 0.5),
+        ("raw_tfl_bikepoints", "nb_bikes", 0, 100), ("raw_tfl_bikepoints", "nb_docks", 1, 100))
+) + ")"
+
+
+def _report_sql(table: str, key: str, required: tuple[str, ...], ranges: tuple) -> str:
+    nulls = ", ".join(
+        f"case when count(*) - count({c}) > 0 then '{c}: ' || (count(*) - count({c})) || ' null(s)' end"
+        for c in required)
+    outs = ", ".join(
+        f"case when {_OUTSIDE.format(c=c, lo=lo, hi=hi)} > 0 then '{c}: ' || {_OUTSIDE.format(c=c, lo=lo, hi=hi)}"
+        f" || ' value(s) outside [{float(lo)}, {float(hi)}]' end" for c, lo, hi in ranges)
+    range_list = f"list_filter([{outs}], lambda x: x is not null)" if ranges else "[]::varchar[]"
+    return (f"select '{table}' as table_name, list_filter([{nulls}], lambda x: x is not null) as null_violations, "
+            f"{range_list} as range_violations, count(*)::bigint as total_records, "
+            f"(count(*) - count(distinct {key}))::bigint as duplicate_keys from {table}")
+
+
+QUALITY_REPORT_SQL = (
+    "select table_name, len(null_violations) = 0 and len(range_violations) = 0 as passed, total_records, "
+    "null_violations, range_violations, duplicate_keys from (" + " union all ".join([
+        _report_sql("raw_weather", "(forecast_date, location_city)", ("forecast_date", "location_city",
+                    "temperature_2m"), (("temperature_2m", -50, 60), ("windspeed_10m", 0, 300),
+                                        ("weathercode", 0, 99))),
+        _report_sql("raw_air_quality", "(location_id, parameter, measured_at)", ("parameter", "value",
+                    "measured_at"), (("value", 0, 10000),)),
+        _report_sql("raw_news", "row(article_id)", ("article_id", "title", "url"), ()),
+        _report_sql("raw_countries", "row(country_code)", ("country_code", "country_name"), ()),
+        _report_sql("raw_tfl_bikepoints", "(station_id, snapshot_date)", ("station_id", "snapshot_date", "nb_docks"),
+                    (("lat", 51, 52), ("lon", -1, 0.5), ("nb_bikes", 0, 100), ("nb_docks", 1, 100))),
+        _report_sql("raw_bank_holidays", "(division, holiday_date, title)", ("division", "title", "holiday_date"), ()),
+        _report_sql("raw_crime", "row(crime_id)", ("crime_id", "category", "month"), ()),
+    ]) + ")"
+)
+
+CONFORM_SCHEMA_SQL = "select *, required_null_rows = 0 as conforms from (" + " union all ".join(
+    f"select '{t}' as table_name, count(*)::bigint as rows, "
+    f"(count(*) filter (where {' or '.join(c + ' is null' for c in cols)}))::bigint as required_null_rows from {t}"
+    for t, cols in (
+        ("raw_weather", ("ingested_at", "location_city", "forecast_date", "_source")),
+        ("raw_air_quality", ("ingested_at", "location_city", "location_id", "parameter", "measured_at", "_source")),
+        ("raw_news", ("ingested_at", "article_id", "_source")),
+        ("raw_countries", ("ingested_at", "country_code", "_source")),
+        ("raw_tfl_bikepoints", ("ingested_at", "snapshot_date", "station_id", "_source")),
+        ("raw_bank_holidays", ("ingested_at", "division", "title", "holiday_date", "_source")),
+        ("raw_crime", ("ingested_at", "crime_id", "_source")))
+) + ")"
+
+MODEL_UNIQUE_FAILURES_SQL = """
+select 'stg_news' as model, 'article_id' as column_name, article_id as value, count(*)::bigint as occurrences
+from raw_news where article_id is not null group by article_id having count(*) > 1
+union all
+select 'stg_countries', 'country_code', country_code, count(*) from raw_countries
+where country_code is not null group by country_code having count(*) > 1
+union all
+select 'stg_crime', 'crime_id', crime_id::varchar, count(*) from raw_crime
+where crime_id is not null group by crime_id having count(*) > 1
+"""
+
+MODEL_NOT_NULL_FAILURES_SQL = """
+with w as (select count(*) - count(forecast_date) as fd, count(*) - count(location_city) as lc from raw_weather),
+a as (select count(*) - count(measured_at) as m, count(*) - count(parameter) as p from raw_air_quality
+      where value >= 0 and not isnan(value)),
+b as (select count(*) - count(station_id) as s, count(*) - count(snapshot_date) as d from raw_tfl_bikepoints
+      where nb_docks > 0),
+h as (select count(*) - count(division) as dv, count(*) - count(title) as t, count(*) - count(holiday_date) as hd
+      from raw_bank_holidays),
+g as (select count(*) as n from raw_countries where country_code = 'GB')
+select 'stg_weather' as model, 'forecast_at' as column_name, fd::bigint as failing_rows from w
+union all select 'stg_weather', 'location_city', lc from w
+union all select 'stg_air_quality', 'measured_at', m from a
+union all select 'stg_air_quality', 'parameter', p from a
+union all select 'stg_news', 'article_id', count(*) - count(article_id) from raw_news
+union all select 'stg_countries', 'country_code', count(*) - count(country_code) from raw_countries
+union all select 'stg_tfl_bikepoints', 'station_id', s from b
+union all select 'stg_tfl_bikepoints', 'snapshot_date', d from b
+union all select 'stg_bank_holidays', 'division', dv from h
+union all select 'stg_bank_holidays', 'title', t from h
+union all select 'stg_bank_holidays', 'holiday_date', hd from h
+union all select 'stg_crime', 'crime_id', count(*) - count(crime_id) from raw_crime
+union all select 'mart_city_conditions', 'date', case when count(*) > count(forecast_date) then 1 else 0 end
+  from raw_weather
+union all select 'mart_news_enriched', 'article_id', (select (count(*) - count(article_id)) * (select n from g)
+  from raw_news)
+union all select 'mart_safety_overview', 'month_date',
+  count(distinct category) + coalesce(max(case when category is null then 1 else 0 end), 0)
+  from raw_crime where month is null
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from feedwright import catalog as C
-from feedwright.plans import checks, marts, monitoring, staging
+from feedwright.plans import checks, marts, monitoring, payload_checks, staging
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -30,6 +30,15 @@ CASES = [
     ("run_health", C.run_health, monitoring.RUN_HEALTH_SQL),
     ("error_alerts", C.error_alerts, monitoring.ERROR_ALERTS_SQL),
     ("load_volume", C.load_volume, monitoring.INGEST_VOLUME_SQL),
+    ("null_check", C.null_check, checks.QUALITY_NULLS_SQL),
+    ("range_check", C.range_check, checks.QUALITY_RANGES_SQL),
+    ("table_quality_report", C.table_quality_report, checks.QUALITY_REPORT_SQL),
+    ("schema_conformance", C.schema_conformance, checks.CONFORM_SCHEMA_SQL),
+    ("unique_assertions", C.unique_assertions, checks.MODEL_UNIQUE_FAILURES_SQL),
+    ("not_null_assertions", C.not_null_assertions, checks.MODEL_NOT_NULL_FAILURES_SQL),
+    ("compact_air_quality", C.compact_air_quality, C.COMPACT_AIR_QUALITY_SQL),
+    ("air_quality_roundtrip", C.air_quality_roundtrip, C.TABLE_ROUNDTRIP_SQL),
+    ("fetch_outcomes", C.fetch_outcomes, payload_checks.FETCH_OUTCOMES_SQL),
 ]
 
 
