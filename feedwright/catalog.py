@@ -168,6 +168,14 @@ def error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.error_alerts(read_table(spark, data_dir, "pipeline_runs"))
 
 
+def freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.feed_freshness(_raw(spark, data_dir))
+
+
+def lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.late_loads(_raw(spark, data_dir))
+
+
 # --- landing zone ---------------------------------------------------------------------------
 
 def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -170,8 +170,12 @@ def _upsert(wh: Warehouse, spec: TableSpec, candidates: DataFrame, source: Colum
     return within_run.select("request_id", *spec.key)
 
 
-def append_audit(wh: Warehouse, result: DataFrame, table_name: str) -> None:
-    """One ``pipeline_runs`` row per run; run ids already logged are skipped."""
+def append_audit(wh: Warehouse, result: DataFrame, table_name: str) -> bool:
+    """One ``pipeline_runs`` row per run; run ids already logged are skipped.
+
+    Logging is best effort: a failure to write the audit rows is logged and
+    does not fail the load.  Returns whether the rows were written.
+    """
     rows = result.select(
         name_based_id(F.lit(table_name), F.col("request_id"), F.col("payload_id")).alias("run_id"),
         F.lit(table_name).alias("table_name"),
@@ -180,8 +184,13 @@ def append_audit(wh: Warehouse, result: DataFrame, table_name: str) -> None:
         F.col("run_at").alias("finished_at"),
         "status",
     )
-    logged = wh.read(PIPELINE_RUNS).select("run_id")
-    wh.append(PIPELINE_RUNS, rows.join(logged, "run_id", "left_anti"))
+    try:
+        logged = wh.read(PIPELINE_RUNS).select("run_id")
+        wh.append(PIPELINE_RUNS, rows.join(logged, "run_id", "left_anti"))
+        return True
+    except Exception:
+        log.exception("writing the %s audit rows failed", table_name)
+        return False
 
 
 def ingest_daily(wh: Warehouse, payloads: DataFrame, feed: Feed, refresh=None) -> DataFrame:

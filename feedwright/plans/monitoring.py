@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.functions.columns import utc_date
+from feedwright.functions.columns import month_start, parse_month, strict_date, utc_date
 from feedwright.specs import RAW_TABLES, TableSpec
 
 ERROR_STATUSES = ("warning", "failed")
@@ -62,6 +62,70 @@ def error_alerts(runs: DataFrame, window: str = "5 minutes", threshold: int = 0)
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "table_name", "error_count")
 
 
+def _event_times() -> dict:
+    """The time each raw table's rows describe; a crime month is complete at the start of the next month."""
+    return {
+        "raw_weather": F.col("forecast_date"),
+        "raw_air_quality": F.col("measured_at"),
+        "raw_news": F.col("published_at"),
+        "raw_tfl_bikepoints": F.col("snapshot_date").cast("timestamp"),
+        "raw_bank_holidays": strict_date(F.col("holiday_date")).cast("timestamp"),
+        "raw_crime": F.add_months(month_start(parse_month(F.col("month"))), 1).cast("timestamp"),
+    }
+
+
+_DAY_MICROS = 86_400_000_000
+
+# Tables whose dates are a calendar published ahead of (or long after) them, not events, so lateness means nothing.
+CALENDAR_TABLES = ("raw_bank_holidays",)
+
+
+def feed_freshness(tables: Mapping[str, DataFrame], specs: tuple[TableSpec, ...] = RAW_TABLES) -> DataFrame:
+    """Per raw table: rows, loads (distinct ``ingested_at``), first and last load, latest event time."""
+    events = _event_times()
+    parts = []
+    for s in specs:
+        event = events.get(s.name, F.lit(None).cast("timestamp"))
+        parts.append(tables[s.name].agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_distinct("ingested_at").alias("loads"),
+            F.min("ingested_at").alias("first_load"),
+            F.max("ingested_at").alias("last_load"),
+            F.max(event).alias("latest_event"),
+        ).select(F.lit(s.name).alias("table_name"), "*"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def late_loads(tables: Mapping[str, DataFrame], late_days: int = 7,
+               specs: tuple[TableSpec, ...] = RAW_TABLES) -> DataFrame:
+    """Per raw table and event month: rows, rows loaded more than ``late_days`` after their event, max lag.
+
+    Lags are whole days (floor) between the event time and ``ingested_at``;
+    a negative lag is a row loaded ahead of its event (a forecast).  Rows
+    without an event time, and calendar tables, are left out.
+    """
+    events = _event_times()
+    parts = []
+    for s in specs:
+        if s.name not in events or s.name in CALENDAR_TABLES:
+            continue
+        event = events[s.name]
+        lag = F.floor((F.unix_micros("ingested_at") - F.unix_micros(event)) / F.lit(_DAY_MICROS))
+        rows = tables[s.name].select(event.alias("event"), lag.alias("lag")).filter(F.col("event").isNotNull())
+        parts.append(rows.groupBy(month_start(utc_date(F.col("event"))).alias("month_date")).agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col("lag") > late_days).alias("late_rows"),
+            F.max("lag").cast("bigint").alias("max_lag_days"),
+        ).select(F.lit(s.name).alias("table_name"), "month_date", "rows", "late_rows", "max_lag_days"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 # The same results in DuckDB SQL, over views named like the tables; the tests compare the two.
 
 RUN_HEALTH_SQL = """
@@ -98,3 +162,28 @@ select * from (
   select 'raw_crime', (ingested_at at time zone 'UTC')::date, count(*) from raw_crime group by 2)
 order by ingest_date desc, table_name
 """
+
+_EVENTS_SQL = {
+    "raw_weather": "forecast_date",
+    "raw_air_quality": "measured_at",
+    "raw_news": "published_at",
+    "raw_tfl_bikepoints": "snapshot_date::timestamptz",
+    "raw_bank_holidays": "strptime(holiday_date, '%Y-%m-%d')::date::timestamptz",
+    "raw_crime": "(strptime(month || '-01', '%Y-%m-%d')::date + interval 1 month)::date::timestamptz",
+}
+
+FEED_FRESHNESS_SQL = " union all ".join(
+    f"select '{t}' as table_name, count(*)::bigint as rows, count(distinct ingested_at)::bigint as loads, "
+    f"min(ingested_at) as first_load, max(ingested_at) as last_load, "
+    f"max({_EVENTS_SQL.get(t, 'null::timestamptz')}) as latest_event from {t}"
+    for t in ("raw_weather", "raw_air_quality", "raw_news", "raw_countries", "raw_tfl_bikepoints",
+              "raw_bank_holidays", "raw_crime")
+)
+
+LATE_LOADS_SQL = " union all ".join(
+    f"select '{t}' as table_name, date_trunc('month', (e at time zone 'UTC')::date)::date as month_date, "
+    f"count(*)::bigint as rows, count(*) filter (where lag > 7)::bigint as late_rows, "
+    f"max(lag)::bigint as max_lag_days from (select {e} as e, "
+    f"floor((epoch_us(ingested_at) - epoch_us({e})) / 86400000000) as lag from {t}) where e is not null group by 2"
+    for t, e in _EVENTS_SQL.items() if t not in CALENDAR_TABLES
+)

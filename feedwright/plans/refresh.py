@@ -49,7 +49,15 @@ def register_views(models: Mapping[str, DataFrame]) -> None:
 
 
 def write_mart(df: DataFrame, path: str, partition_by: str | None) -> None:
-    """Replace a mart table in full, optionally partitioned."""
+    """Replace a mart table in full, optionally partitioned.
+
+    A partitioned mart is hash-partitioned by its partition column over the
+    cluster's cores first, so each partition is one file and the files are
+    written in parallel.  Marts hold one row per day or month, so this
+    shuffle is small.
+    """
+    if partition_by:
+        df = df.repartition(df.sparkSession.sparkContext.defaultParallelism, partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(partition_by)
@@ -60,6 +68,8 @@ def refresh_marts(spark: SparkSession, raw: Mapping[str, DataFrame], out_dir: st
                   as_of: dt.datetime | str | None = None, partitioned: bool = True) -> DataFrame:
     """Rebuild staging views and marts; returns (model, materialized, rows, path) per model.
 
+    Rows are counted for the written mart tables; views are listed with null rows.
+
     ``partitioned=False`` writes every mart unpartitioned (the date-partitioned
     city mart holds one row per folder).
     """
@@ -72,11 +82,8 @@ def refresh_marts(spark: SparkSession, raw: Mapping[str, DataFrame], out_dir: st
         report.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
                       .select(F.lit(name).alias("model"), F.lit("table").alias("materialized"), "rows",
                               F.lit(path).alias("path")))
-    for name in models:
-        if name.startswith("stg_"):
-            report.append(spark.table(name).agg(F.count(F.lit(1)).alias("rows"))
-                          .select(F.lit(name).alias("model"), F.lit("view").alias("materialized"), "rows",
-                                  F.lit(None).cast("string").alias("path")))
+    views = [(name, "view", None, None) for name in models if name.startswith("stg_")]
+    report.append(spark.createDataFrame(views, "model string, materialized string, rows bigint, path string"))
     out = report[0]
     for r in report[1:]:
         out = out.unionByName(r)

@@ -39,6 +39,8 @@ CASES = [
     ("compact_air_quality", C.compact_air_quality, C.COMPACT_AIR_QUALITY_SQL),
     ("air_quality_roundtrip", C.air_quality_roundtrip, C.TABLE_ROUNDTRIP_SQL),
     ("fetch_outcomes", C.fetch_outcomes, payload_checks.FETCH_OUTCOMES_SQL),
+    ("freshness", C.freshness, monitoring.FEED_FRESHNESS_SQL),
+    ("lateness", C.lateness, monitoring.LATE_LOADS_SQL),
 ]
 
 
