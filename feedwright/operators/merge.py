@@ -55,8 +55,8 @@ def absent_from(batch: DataFrame, target: DataFrame, key: Sequence[str], batch_r
         first = F.col(key[0])
         target_keys = target_keys.filter((first >= F.lit(bounds[0])) & (first <= F.lit(bounds[1])))
     if batch_rows is not None and batch_rows <= broadcast_rows:
-        probe = batch.select(*key).dropDuplicates(key)
-        hits = target_keys.join(F.broadcast(probe), key, "left_semi").dropDuplicates(key)
+        # repeated keys on the right change neither a semi nor an anti join, so no dedupe shuffle is needed
+        hits = target_keys.join(F.broadcast(batch.select(*key)), key, "left_semi")
         return batch.join(hits, key, "left_anti")
     return batch.join(target_keys, key, "left_anti")
 

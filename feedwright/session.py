@@ -61,3 +61,30 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, job_name: str) -> str:
     """A new, unique folder for one run of a job, below the checkpoint folder."""
     return f"{checkpoint_root(spark)}/{job_name}-{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[tuple[str, str]] = set()
+
+
+def ship_packages(spark: SparkSession, *modules) -> None:
+    """Make the packages of ``modules`` importable by Python workers (``SparkContext.addPyFile``).
+
+    Code that runs Python on executors (``mapInPandas``) refers to library
+    functions by module; where the library is not installed on the
+    executors, each package is zipped once per session and distributed by
+    Spark.  Where it is installed, this is harmless.
+    """
+    import importlib
+    import shutil
+    from pathlib import Path
+
+    for module in modules:
+        top = module.__name__.split(".")[0]
+        key = (spark.sparkContext.applicationId, top)
+        if key in _SHIPPED:
+            continue
+        package_dir = Path(importlib.import_module(top).__file__).resolve().parent
+        staging = Path(tempfile.mkdtemp(prefix=f"{top}-code-"))
+        archive = shutil.make_archive(str(staging / top), "zip", root_dir=package_dir.parent, base_dir=top)
+        spark.sparkContext.addPyFile(archive)
+        _SHIPPED.add(key)

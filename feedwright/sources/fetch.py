@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import sys
 import time
 import urllib.error
 import urllib.parse
@@ -27,6 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedwright.session import ship_packages
+
 # Public endpoints of the seven feeds and their request timeouts in seconds.
 FEED_ENDPOINTS: dict[str, tuple[str, float]] = {
     "open-meteo": ("https://api.open-meteo.com/v1/forecast", 30.0),
@@ -139,6 +142,7 @@ def fetch(requests: DataFrame, transport_factory: Callable[[], Transport] = http
     result (write it) before decoding, so decoding never re-fetches.
     """
     reqs = requests.repartition(partitions) if partitions else requests
+    ship_packages(requests.sparkSession, sys.modules[__name__], sys.modules[transport_factory.__module__])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = transport_factory()
