@@ -10,7 +10,7 @@ are carried along):
   ``position`` = the record's index in the response.
 
 Only built-in expressions are used, so decoding runs in the JVM, partitioned
-by payload row; no body ever reaches the driver.
+by payload row; no body ever reaches the Spark driver.
 """
 
 from __future__ import annotations

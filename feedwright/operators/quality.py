@@ -3,7 +3,7 @@
 All counts for a batch come from one aggregation.  Duplicate keys are counted
 as rows minus distinct key tuples (null equals null), with a first
 aggregation by key that Spark combines map-side, so a hot key does not land
-in one task.  Only a one-row report ever reaches the driver.
+in one task.  Only a one-row report ever reaches the Spark driver.
 """
 
 from __future__ import annotations
@@ -114,7 +114,7 @@ def validate(df: DataFrame, spec: TableSpec, by: tuple[str, ...] = ()) -> DataFr
 def gate(batch: DataFrame, report: DataFrame) -> DataFrame:
     """All or nothing: the batch when its one-row report passed, else no rows.
 
-    Only the verdict of the one-row report reaches the driver.
+    Only the verdict of the one-row report reaches the Spark driver.
     """
     row = report.select("passed").first()
     passed = bool(row["passed"]) if row is not None else True

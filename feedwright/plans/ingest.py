@@ -15,7 +15,7 @@ only on the run's own batch, the whole sequence is computed set-based:
 5. one audit row per run is appended, skipping run ids already logged, so a
    replay adds nothing.
 
-Only counts and verdicts reach the driver.
+Only counts and verdicts reach the Spark driver.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from feedwright.functions.columns import name_based_id
 from feedwright.operators import merge as M
 from feedwright.operators.decode import (
-    AIR_QUALITY, BANK_HOLIDAYS, BIKEPOINTS, COUNTRIES, CRIME, NEWS, WEATHER, Feed,
+    AIR_QUALITY, BANK_HOLIDAYS, BIKEPOINTS, COUNTRIES, CRIME, NEWS, WEATHER, Feed, stamp,
 )
 from feedwright.operators.quality import report_from_counts, rule_counts
 from feedwright.sources.payloads import BACKFILL_MARK, answered_runs, final_attempts, has_past_days, is_backfill
@@ -87,7 +87,7 @@ def _land(df: DataFrame, path: str) -> DataFrame:
 
 
 def _stamp(rows: DataFrame, spec: TableSpec, ingested_at: Column, source: Column) -> DataFrame:
-    return rows.withColumns({"ingested_at": ingested_at, "_source": source})
+    return stamp(rows, source, ingested_at)
 
 
 def ingest_runs(wh: Warehouse, payloads: DataFrame, feed: Feed, *, gate: bool = True, dedupe: bool = True,

@@ -70,21 +70,30 @@ def ship_packages(spark: SparkSession, *modules) -> None:
     """Make the packages of ``modules`` importable by Python workers (``SparkContext.addPyFile``).
 
     Code that runs Python on executors (``mapInPandas``) refers to library
-    functions by module; where the library is not installed on the
-    executors, each package is zipped once per session and distributed by
-    Spark.  Where it is installed, this is harmless.
+    functions by module.  Where the library is not installed on the
+    executors, each package is zipped once per session into the checkpoint
+    folder and distributed by Spark.  When the checkpoint folder is not a
+    plain file-system path (a cluster store), nothing is shipped: install
+    the library on the executors there.
     """
     import importlib
+    import logging
     import shutil
     from pathlib import Path
 
+    root = checkpoint_root(spark)
+    if "://" in root and not root.startswith("file:"):
+        logging.getLogger(__name__).info("not shipping %s: install it on the executors", modules)
+        return
+    local_root = Path(root[len("file:"):] if root.startswith("file:") else root)
     for module in modules:
         top = module.__name__.split(".")[0]
         key = (spark.sparkContext.applicationId, top)
         if key in _SHIPPED:
             continue
         package_dir = Path(importlib.import_module(top).__file__).resolve().parent
-        staging = Path(tempfile.mkdtemp(prefix=f"{top}-code-"))
+        staging = local_root / f"code-{uuid.uuid4().hex}"
+        staging.mkdir(parents=True)
         archive = shutil.make_archive(str(staging / top), "zip", root_dir=package_dir.parent, base_dir=top)
         spark.sparkContext.addPyFile(archive)
         _SHIPPED.add(key)

@@ -108,7 +108,8 @@ def http_transport() -> Transport:
 
 
 def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    """The current time as an aware UTC value, so it lands right whatever the session time zone."""
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def fetch_one(req: dict, transport: Transport, policy: RetryPolicy, sleep: Callable[[float], None],
@@ -156,6 +157,27 @@ def fetch(requests: DataFrame, transport_factory: Callable[[], Transport] = http
     return landed.select(F.xxhash64("request_id", "attempt").alias("payload_id"), *ATTEMPT_SCHEMA.fieldNames())
 
 
+def period_requests(spark, source: str, start: str, end: str, step: str = "1 month", fmt: str = "yyyy-MM",
+                    param: str = "date", extra_params: dict | None = None, request_prefix: str | None = None
+                    ) -> DataFrame:
+    """A request table with one request per period from ``start`` to ``end`` (dates, inclusive).
+
+    Each request carries the period, formatted with ``fmt``, as parameter
+    ``param`` (a crime month is ``date=yyyy-MM``), plus ``extra_params``.
+    Request ids are ``<prefix>-backfill-<period>``.
+    """
+    url, timeout = FEED_ENDPOINTS[source]
+    prefix = request_prefix or source
+    extra = F.lit(json.dumps(extra_params or {}))
+    periods = spark.range(1).select(F.explode(F.sequence(F.to_date(F.lit(start)), F.to_date(F.lit(end)),
+                                                         F.expr(f"INTERVAL {step}"))).alias("period"))
+    label = F.date_format("period", fmt)
+    params = F.to_json(F.map_concat(F.from_json(extra, "map<string,string>"), F.create_map(F.lit(param), label)))
+    return periods.select(
+        F.concat(F.lit(f"{prefix}-backfill-"), label).alias("request_id"), F.lit(source).alias("source"),
+        F.lit(url).alias("url"), params.alias("params"), F.lit(timeout).alias("timeout_s"))
+
+
 def no_wait(seconds: float) -> None:
     """A sleep that does not wait, for replays of recorded answers."""
     return None

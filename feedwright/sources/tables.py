@@ -76,12 +76,24 @@ def read_partitioned(spark: SparkSession, path: str, spec: TableSpec) -> DataFra
     return read_parquet(spark, path, schema)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, asked through Spark's own file listing."""
+    try:
+        spark.read.format("text").load(path)
+        return True
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return False
+        raise
+
+
 @dataclass
 class _TableState:
     spec: TableSpec
     base: str | None
     folder: str
     version: int = 0
+    next_version: int = 1
     has_appends: bool = False
 
 
@@ -106,9 +118,25 @@ class Warehouse:
 
     def _state(self, spec: TableSpec) -> _TableState:
         if spec.name not in self._tables:
-            self._tables[spec.name] = _TableState(spec, self.bases.get(spec.name), f"{self.root}/{spec.name}/v0")
+            self._tables[spec.name] = self._discover(spec)
         return self._tables[spec.name]
 
+    def _discover(self, spec: TableSpec) -> _TableState:
+        """Find rewrites left by an earlier run: the newest version folder marked complete wins.
+
+        Spark marks a successfully committed write with ``_SUCCESS``; a folder
+        without it is an interrupted rewrite and is skipped, and the next
+        rewrite takes the first unused version number.
+        """
+        st = _TableState(spec, self.bases.get(spec.name), f"{self.root}/{spec.name}/v0")
+        k = 1
+        while path_exists(self.spark, f"{self.root}/{spec.name}/v{k}"):
+            if path_exists(self.spark, f"{self.root}/{spec.name}/v{k}/_SUCCESS"):
+                st.version, st.folder, st.base = k, f"{self.root}/{spec.name}/v{k}", None
+            k += 1
+        st.next_version = k
+        return st
+
     def read(self, spec: TableSpec) -> DataFrame:
         """The table's current rows, in declared column order."""
         st = self._state(spec)
@@ -133,9 +161,10 @@ class Warehouse:
     def replace(self, spec: TableSpec, df: DataFrame) -> str:
         """Write ``df`` in full as a new version; switch to it once it is complete."""
         st = self._state(spec)
-        new_folder = f"{self.root}/{spec.name}/v{st.version + 1}"
+        new_folder = f"{self.root}/{spec.name}/v{st.next_version}"
+        st.next_version += 1
         write_partitioned(df, spec, new_folder, "errorifexists")
-        st.version += 1
+        st.version = st.next_version - 1
         st.folder = new_folder
         st.base = None
         st.has_appends = True

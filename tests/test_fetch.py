@@ -80,3 +80,11 @@ def test_partitioned_fetch_lands_every_attempt(spark):
                     ("b", 1, 500, None), ("b", 2, 500, None), ("b", 3, 500, None),
                     ("c", 1, 429, None)]
     assert landed.select("payload_id").distinct().count() == 6
+
+
+def test_period_requests_cover_each_month(spark):
+    from feedwright.sources.fetch import period_requests
+    rows = period_requests(spark, "uk-police", "2025-09-01", "2025-12-01", extra_params={"area": "0"}).collect()
+    assert [r["request_id"] for r in rows] == [f"uk-police-backfill-2025-{m:02d}" for m in (9, 10, 11, 12)]
+    assert rows[0]["params"] == '{"area":"0","date":"2025-09"}'
+    assert rows[0]["timeout_s"] == 60.0

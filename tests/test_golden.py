@@ -252,3 +252,17 @@ def test_invalid_month_text_fails_the_job(spark):
         ("outcome_status", "string"))], "month", F.lit("x").alias("_source"))
     with pytest.raises((PySparkException, Py4JJavaError)):
         staging.stg_crime(raw).collect()
+
+
+def test_warehouse_finds_rewrites_after_a_restart(spark, tmp_path):
+    from feedwright.sources.tables import Warehouse
+    from feedwright.specs import RAW_COUNTRIES
+    rows = [(T0, "GB", "Albion", "", 1, 2.0, "Europe", ["a"], ["b"], "restcountries")]
+    df = spark.createDataFrame(rows, RAW_COUNTRIES.schema)
+    first = Warehouse(spark, str(tmp_path / "wh"))
+    first.replace(RAW_COUNTRIES, df)
+    first.replace(RAW_COUNTRIES, df.withColumn("country_name", F.lit("Albion Union")))
+    again = Warehouse(spark, str(tmp_path / "wh"))
+    assert [r["country_name"] for r in again.read(RAW_COUNTRIES).collect()] == ["Albion Union"]
+    again.replace(RAW_COUNTRIES, df)
+    assert (tmp_path / "wh" / "raw_countries" / "v3" / "_SUCCESS").exists()

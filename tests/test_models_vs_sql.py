@@ -1,4 +1,4 @@
-"""Staging models, marts, checks and monitoring compared with their reference SQL."""
+"""Staging models, marts, checks and monitoring compared with the same results stated in DuckDB SQL."""
 
 from __future__ import annotations
 
@@ -46,6 +46,6 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, request, folder, name, job, sql):
+def test_matches_duckdb_sql(spark, request, folder, name, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same(job(spark, data_dir), duck(data_dir), sql)

@@ -91,3 +91,25 @@ def test_error_alert_stream_restart_equals_batch(spark, sf001):
     want = Counter(tuple(r) for r in batch.select("window_start", "window_end", "table_name", "error_count")
                    .collect())
     assert got == want
+
+
+def test_all_feeds_stream_equals_daily_run(spark, sf0001):
+    cols = ["table_name", "request_id", "status", "rows_extracted", "rows_inserted", "duplicate_keys",
+            "quality_passed"]
+    batch = Counter(tuple(r) for r in C.daily_run(spark, sf0001).select(*cols).collect())
+    stream = Counter(tuple(r) for r in C.all_feeds_stream_ingest(spark, sf0001).select(*cols).collect())
+    assert batch == stream and sum(batch.values()) > 0
+
+
+def test_rebuilt_marts_equal_the_models(spark, sf0001):
+    report = {r["model"]: r for r in C.rebuild_marts(spark, sf0001).collect()}
+    for model, direct in (("mart_city_conditions", C.city_conditions), ("mart_news_enriched", C.news_enriched),
+                          ("mart_safety_overview", C.safety_overview)):
+        written = spark.read.parquet(report[model]["path"])
+        want = direct(spark, sf0001)
+        assert written.select(*want.columns).exceptAll(want).count() == 0
+        assert want.exceptAll(written.select(*want.columns)).count() == 0
+        assert report[model]["rows"] == want.count()
+    assert {m for m, r in report.items() if r["materialized"] == "view"} == {
+        "stg_weather", "stg_air_quality", "stg_news", "stg_countries", "stg_tfl_bikepoints", "stg_bank_holidays",
+        "stg_crime"}
