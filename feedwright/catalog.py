@@ -22,7 +22,7 @@ from feedwright.session import job_folder
 from feedwright.streaming import alerts as stream_alerts
 from feedwright.streaming import ingest as stream_ingest
 from feedwright.sources.tables import Warehouse, read_partitioned, read_table, write_partitioned
-from feedwright.specs import FEED_PAYLOADS, RAW_AIR_QUALITY, RAW_COUNTRIES, RAW_CRIME, RAW_TABLES, RAW_WEATHER
+from feedwright.specs import FEED_PAYLOADS, RAW_AIR_QUALITY, RAW_COUNTRIES, RAW_CRIME, RAW_TABLES
 
 # Reference time of the news recency flag in the packaged jobs.
 NEWS_AS_OF = dt.datetime(2026, 1, 1, 0, 0, 0)
