@@ -229,6 +229,12 @@ def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return payload_checks.fetch_outcomes(_payloads(spark, data_dir))
 
 
+def landing_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the landed requests of each feed ended, per UTC day of their final attempt."""
+    payloads = _payloads(spark, data_dir)
+    return payload_checks.landing_health(payloads, D.decode_failures(payloads))
+
+
 # --- loads ------------------------------------------------------------------------------------
 
 def _warehouse(spark: SparkSession, data_dir: str, job: str) -> Warehouse:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedwright.functions.columns import utc_date
 from feedwright.sources.payloads import with_json_valid
 
 MAX_ATTEMPTS = 3
@@ -56,6 +57,37 @@ def fetch_outcomes(payloads: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> Dat
     )
 
 
+def landing_health(payloads: DataFrame, undecodable: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """Per feed source and UTC day of the final attempt: how the landed requests ended.
+
+    Columns: source, fetch_date, requests, succeeded, retried (more than one
+    attempt), exhausted (retries used up on a retryable answer), client_errors
+    (final 4xx), network_errors (no status), malformed (final 200 without one
+    valid JSON body), undecodable (final 200 with valid JSON that breaks the
+    feed's rule, given as ``undecodable`` payload ids) and policy_violations.
+    """
+    outcomes = fetch_outcomes(payloads, max_attempts)
+    finals = payloads.select(F.col("payload_id").alias("final_payload_id"), "fetched_at", "http_status", "body")
+    bad_json = malformed_payloads(payloads).select(F.col("payload_id").alias("final_payload_id"),
+                                                   F.lit(True).alias("is_malformed"))
+    bad_rule = undecodable.select(F.col("payload_id").alias("final_payload_id"),
+                                  F.lit(True).alias("is_undecodable"))
+    joined = (outcomes.join(finals.drop("body"), "final_payload_id", "left")
+              .join(bad_json, "final_payload_id", "left").join(bad_rule, "final_payload_id", "left"))
+    status = F.col("final_status")
+    return joined.groupBy("source", utc_date(F.col("fetched_at")).alias("fetch_date")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("succeeded")).alias("succeeded"),
+        F.count_if(F.col("attempts") > 1).alias("retried"),
+        F.count_if((F.col("attempts") >= max_attempts) & retryable(status)).alias("exhausted"),
+        F.count_if((status >= 400) & (status < 500)).alias("client_errors"),
+        F.count_if(status.isNull()).alias("network_errors"),
+        F.count_if(F.coalesce(F.col("is_malformed"), F.lit(False))).alias("malformed"),
+        F.count_if(F.coalesce(F.col("is_undecodable"), F.lit(False))).alias("undecodable"),
+        F.count_if(~F.col("policy_ok")).alias("policy_violations"),
+    )
+
+
 FETCH_OUTCOMES_SQL = """
 with a as (
   select request_id, count(*) as attempts, count(distinct attempt) as da, min(attempt) as fa, max(attempt) as la,

@@ -189,3 +189,43 @@ def test_batch_quality_reports(spark, tables, folder):
 
 
 REPORT = ["passed", "total_records", "null_violations", "range_violations", "duplicate_keys"]
+
+
+def _retryable(status):
+    return status is None or status >= 500
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_landing_health(spark, tables, folder):
+    d, t = tables(folder)
+    by_request = {}
+    for r in t["feed_payloads"]:
+        by_request.setdefault(r["request_id"], []).append(r)
+    want = Counter()
+    for rid, rows in by_request.items():
+        rows.sort(key=lambda r: (r["attempt"], B.naive_utc(r["fetched_at"]), r["payload_id"]))
+        final, n = rows[-1], len(rows)
+        attempts = [r["attempt"] for r in rows]
+        policy = (sorted(attempts) == list(range(1, n + 1)) and n <= 3
+                  and all(_retryable(r["http_status"]) for r in rows[:-1])
+                  and (not _retryable(final["http_status"]) or n == 3))
+        status = final["http_status"]
+        malformed = status == 200 and not B.is_valid_json(final["body"])
+        undecodable = (status == 200 and not malformed and any(
+            final["source"] in srcs and not B.decode_payload(feed, final)[0] for feed, (srcs, _) in B.FEEDS.items()))
+        key = (final["source"], B.naive_utc(final["fetched_at"]).date())
+        want[key + ("requests",)] += 1
+        want[key + ("succeeded",)] += status == 200
+        want[key + ("retried",)] += n > 1
+        want[key + ("exhausted",)] += n >= 3 and _retryable(status)
+        want[key + ("client_errors",)] += status is not None and 400 <= status < 500
+        want[key + ("network_errors",)] += status is None
+        want[key + ("malformed",)] += malformed
+        want[key + ("undecodable",)] += undecodable
+        want[key + ("policy_violations",)] += not policy
+    got = Counter()
+    for r in C.landing_health(spark, d).collect():
+        for c in ("requests", "succeeded", "retried", "exhausted", "client_errors", "network_errors", "malformed",
+                  "undecodable", "policy_violations"):
+            got[(r["source"], r["fetch_date"], c)] += r[c]
+    assert +got == +want
