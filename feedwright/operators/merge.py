@@ -54,11 +54,13 @@ def absent_from(batch: DataFrame, target: DataFrame, key: Sequence[str], batch_r
     if bounds is not None and bounds[0] is not None:
         first = F.col(key[0])
         target_keys = target_keys.filter((first >= F.lit(bounds[0])) & (first <= F.lit(bounds[1])))
+    # Target keys are deduplicated before any shuffle: a key repeated in a large share of the target
+    # collapses map-side instead of landing in one task.  Repeats in the broadcast batch keys need no
+    # dedupe: they change neither the semi nor the anti join.
     if batch_rows is not None and batch_rows <= broadcast_rows:
-        # repeated keys on the right change neither a semi nor an anti join, so no dedupe shuffle is needed
-        hits = target_keys.join(F.broadcast(batch.select(*key)), key, "left_semi")
+        hits = target_keys.join(F.broadcast(batch.select(*key)), key, "left_semi").dropDuplicates(key)
         return batch.join(hits, key, "left_anti")
-    return batch.join(target_keys, key, "left_anti")
+    return batch.join(target_keys.dropDuplicates(key), key, "left_anti")
 
 
 def insert_if_absent(batch: DataFrame, target: DataFrame, key: Sequence[str], order: Sequence[str | Column],
