@@ -134,7 +134,10 @@ def ingest_runs(wh: Warehouse, payloads: DataFrame, feed: Feed, *, gate: bool =
     candidates = batch.join(loading, "request_id", "left_semi")
     batch_rows, bounds = M.key_profile(candidates, spec.key)
     source = F.lit(spec.source_tag)
-    if spec.write_mode == "upsert":
+    if batch_rows == 0:
+        # nothing loads: leave the table as it is, with no rewrite and no empty append
+        inserted = _stamp(candidates.filter(F.lit(False)), spec, F.col("run_at"), source)
+    elif spec.write_mode == "upsert":
         inserted = _upsert(wh, spec, candidates, source, stage)
     else:
         target = wh.read(spec)
