@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,13 +76,18 @@ def refresh_marts(spark: SparkSession, raw: Mapping[str, DataFrame], out_dir: st
     """
     models = build_models(raw, as_of)
     register_views(models)
-    report = []
-    for name, partition in MART_PARTITIONS.items():
-        path = f"{out_dir.rstrip('/')}/{name}"
-        write_mart(models[name], path, partition if partitioned else None)
-        report.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
-                      .select(F.lit(name).alias("model"), F.lit("table").alias("materialized"), "rows",
-                              F.lit(path).alias("path")))
+    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in MART_PARTITIONS}
+    # the marts do not depend on each other: submit their writes as concurrent Spark jobs
+    with ThreadPoolExecutor(max_workers=len(MART_PARTITIONS)) as pool:
+        writes = [pool.submit(write_mart, models[name], paths[name], partition if partitioned else None)
+                  for name, partition in MART_PARTITIONS.items()]
+        for w in writes:
+            w.result()
+    report = [
+        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(name).alias("model"), F.lit("table").alias("materialized"), "rows", F.lit(path).alias("path"))
+        for name, path in paths.items()
+    ]
     views = [(name, "view", None, None) for name in models if name.startswith("stg_")]
     report.append(spark.createDataFrame(views, "model string, materialized string, rows bigint, path string"))
     out = report[0]
