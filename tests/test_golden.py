@@ -266,3 +266,28 @@ def test_warehouse_finds_rewrites_after_a_restart(spark, tmp_path):
     assert [r["country_name"] for r in again.read(RAW_COUNTRIES).collect()] == ["Albion Union"]
     again.replace(RAW_COUNTRIES, df)
     assert (tmp_path / "wh" / "raw_countries" / "v3" / "_SUCCESS").exists()
+
+
+def test_write_fails_on_null_in_not_null_column(spark, tmp_path):
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+    from feedwright.sources.tables import Warehouse
+    from feedwright.specs import RAW_CRIME
+    rows = [(T0, 1, None, "burglary", None, None, None, None, None, "2026-01", "uk-police"),
+            (T0, None, None, "burglary", None, None, None, None, None, "2026-01", "uk-police")]
+    df = spark.createDataFrame(rows, "ingested_at timestamp, crime_id bigint, persistent_id string, category string, "
+                               "location_type string, lat double, lon double, street_name string, "
+                               "outcome_status string, month string, _source string")
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        wh.append(RAW_CRIME, df)
+    wh.append(RAW_CRIME, df.filter("crime_id is not null"))
+    assert wh.read(RAW_CRIME).count() == 1
+
+
+def test_missing_table_reads_as_empty_with_its_schema(spark, tmp_path):
+    from feedwright.sources.tables import read_partitioned
+    from feedwright.specs import RAW_AIR_QUALITY
+    df = read_partitioned(spark, str(tmp_path / "nowhere"), RAW_AIR_QUALITY)
+    assert df.count() == 0
+    assert df.columns == RAW_AIR_QUALITY.columns + ["ingest_date"]
