@@ -54,68 +54,84 @@ def all_models(spark: SparkSession, data_dir: str, as_of=NEWS_AS_OF) -> dict[str
 # --- staging models ---------------------------------------------------------------
 
 def stg_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weather staging model: renamed columns and the weather-code description."""
     return staging.stg_weather(read_table(spark, data_dir, "raw_weather"))
 
 
 def stg_air_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Air-quality staging model: readings of zero or more (sensor errors dropped)."""
     return staging.stg_air_quality(read_table(spark, data_dir, "raw_air_quality"))
 
 
 def stg_news(spark: SparkSession, data_dir: str) -> DataFrame:
+    """News staging model with the seven-day recency flag, as of the packaged reference time."""
     return staging.stg_news(read_table(spark, data_dir, "raw_news"), NEWS_AS_OF)
 
 
 def stg_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country staging model: typed pass-through."""
     return staging.stg_countries(read_table(spark, data_dir, "raw_countries"))
 
 
 def stg_tfl_bikepoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dock-station staging model: stations with docks, plus the occupancy ratio."""
     return staging.stg_tfl_bikepoints(read_table(spark, data_dir, "raw_tfl_bikepoints"))
 
 
 def stg_bank_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holiday staging model: typed date, trimmed notes, England-and-Wales flag."""
     return staging.stg_bank_holidays(read_table(spark, data_dir, "raw_bank_holidays"))
 
 
 def stg_crime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crime staging model: month as a date, resolved and bicycle-theft flags."""
     return staging.stg_crime(read_table(spark, data_dir, "raw_crime"))
 
 
 # --- aggregates and marts -----------------------------------------------------------
 
 def daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily mean temperature and peak wind over all cities, not rounded."""
     return marts.daily_weather(stg_weather(spark, data_dir))
 
 
 def daily_air_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct pollutants measured per UTC day."""
     return marts.daily_air_quality(stg_air_quality(spark, data_dir))
 
 
 def monthly_crime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly crime counts per category with the resolution rate."""
     return marts.monthly_crime(stg_crime(spark, data_dir))
 
 
 def monthly_bikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly dock-station figures: distinct stations, mean bikes, docks and occupancy."""
     return marts.monthly_bikes(stg_tfl_bikepoints(spark, data_dir))
 
 
 def holiday_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months with an England-and-Wales holiday and the number of holiday dates."""
     return marts.holiday_months(stg_bank_holidays(spark, data_dir))
 
 
 def city_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily city-conditions mart."""
     return marts.mart_city_conditions(stg_weather(spark, data_dir), stg_air_quality(spark, data_dir))
 
 
 def conditions_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The city-conditions mart split by city."""
     return marts.daily_conditions_by_city(stg_weather(spark, data_dir), stg_air_quality(spark, data_dir))
 
 
 def news_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enriched news mart, newest first."""
     return marts.mart_news_enriched(stg_news(spark, data_dir), stg_countries(spark, data_dir))
 
 
 def safety_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly safety-overview mart."""
     return marts.mart_safety_overview(stg_crime(spark, data_dir), stg_tfl_bikepoints(spark, data_dir),
                                       stg_bank_holidays(spark, data_dir))
 
@@ -123,56 +139,69 @@ def safety_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- quality -------------------------------------------------------------------------
 
 def null_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls per gated column of each raw table."""
     return checks.quality_nulls(_raw(spark, data_dir))
 
 
 def range_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values outside each inclusive quality range."""
     return checks.quality_ranges(_raw(spark, data_dir))
 
 
 def duplicate_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated key tuples per raw table."""
     return checks.quality_duplicates(_raw(spark, data_dir))
 
 
 def table_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality report of each raw table taken as one batch."""
     return checks.quality_report(_raw(spark, data_dir))
 
 
 def air_batch_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The all-or-nothing gate re-run on every loaded air-quality batch."""
     return checks.batch_gate_verdicts(read_table(spark, data_dir, RAW_AIR_QUALITY))
 
 
 def schema_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows with a null in a NOT NULL column, per raw table."""
     return checks.conform_report(_raw(spark, data_dir))
 
 
 def not_null_assertions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failing rows of the fifteen declared not-null model assertions."""
     return checks.model_not_null_failures(all_models(spark, data_dir))
 
 
 def unique_assertions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values seen more than once for the four declared unique assertions."""
     return checks.model_unique_failures(all_models(spark, data_dir))
 
 
 # --- monitoring --------------------------------------------------------------------------
 
 def load_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows loaded per raw table and UTC day, newest first."""
     return monitoring.ingest_volume(_raw(spark, data_dir))
 
 
 def run_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs by status and summed row counts per raw table and day, from the audit log."""
     return monitoring.run_health(read_table(spark, data_dir, "pipeline_runs"))
 
 
 def error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error runs per raw table in 5-minute windows, windows above zero."""
     return monitoring.error_alerts(read_table(spark, data_dir, "pipeline_runs"))
 
 
 def freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, loads, first and last load and latest event time per raw table."""
     return monitoring.feed_freshness(_raw(spark, data_dir))
 
 
 def lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows loaded more than a week after their event, per raw table and event month."""
     return monitoring.late_loads(_raw(spark, data_dir))
 
 
@@ -218,14 +247,17 @@ decode_crime = _decode(D.CRIME)
 
 
 def undecodable_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answered payloads with valid JSON that break their feed's decoding rule."""
     return D.decode_failures(_payloads(spark, data_dir))
 
 
 def malformed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """200 answers whose body is not one valid JSON text."""
     return payload_checks.malformed_payloads(_payloads(spark, data_dir))
 
 
 def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed request's final outcome and whether its attempts obey the retry policy."""
     return payload_checks.fetch_outcomes(_payloads(spark, data_dir))
 
 
