@@ -77,6 +77,33 @@ def is_backfill(source: Column, params: Column, request_id: Column) -> Column:
             | F.coalesce(request_id.contains(BACKFILL_MARK), F.lit(False)))
 
 
+def read_payload_files(spark, path: str, source: str, params: str = "{}") -> DataFrame:
+    """Landed responses stored as one JSON file each, as payload rows.
+
+    Each file is one answered attempt: its whole text is the body (status
+    200), its name without extension the request id, and its modification
+    time the fetch time; ``payload_id`` is a hash of the file path.  The
+    rows feed the same decoders and ingests as ``feed_payloads``.
+    """
+    files = spark.read.option("wholetext", True).text(path).select(
+        F.col("value").alias("body"),
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+    )
+    return files.select(
+        F.xxhash64("file_path").alias("payload_id"),
+        F.lit(source).alias("source"),
+        F.regexp_replace("file_name", r"\.[^.]*$", "").alias("request_id"),
+        F.lit(1).cast("bigint").alias("attempt"),
+        F.lit(params).alias("params"),
+        F.lit(200).cast("bigint").alias("http_status"),
+        "body",
+        F.lit(None).cast("string").alias("error"),
+        "fetched_at",
+    )
+
+
 def final_attempts(payloads: DataFrame) -> DataFrame:
     """One row per request: its latest attempt and the run times derived from its attempts.
 

@@ -291,3 +291,16 @@ def test_missing_table_reads_as_empty_with_its_schema(spark, tmp_path):
     df = read_partitioned(spark, str(tmp_path / "nowhere"), RAW_AIR_QUALITY)
     assert df.count() == 0
     assert df.columns == RAW_AIR_QUALITY.columns + ["ingest_date"]
+
+
+def test_payload_files_decode_like_landed_rows(spark, tmp_path):
+    from feedwright.sources.payloads import read_payload_files
+    # made-up responses written for the test; the second is deliberately truncated
+    (tmp_path / "wx-1.json").write_text('{"hourly":{"time":["2026-01-01T00:00"],"temperature_2m":[1.5],'
+                                        '"windspeed_10m":[2.0],"weathercode":[3]}}')
+    (tmp_path / "wx-2.json").write_text('{"hourly":{"time":["2026-01-01T00:00"]')
+    payloads = read_payload_files(spark, str(tmp_path), "open-meteo", '{"city": "L"}')
+    assert sorted(r["request_id"] for r in payloads.collect()) == ["wx-1", "wx-2"]
+    rows = D.WEATHER.decode(payloads).collect()
+    assert [(r["request_id"], r["location_city"], r["temperature_2m"], r["weathercode"]) for r in rows] == [
+        ("wx-1", "L", 1.5, 3)]
