@@ -91,13 +91,21 @@ def literal_insert(batch: DataFrame, target: DataFrame, key: Sequence[str], run_
     return absent_from(kept, target, key, batch_rows, bounds=bounds)
 
 
+ORDERABLE = ("long", "integer", "short", "byte", "double", "float", "date", "timestamp")
+
+
+def orderable(df: DataFrame, column: str) -> bool:
+    """Whether a column's type has a meaningful range for Parquet statistics (numbers, dates, times)."""
+    return df.schema[column].dataType.typeName() in ORDERABLE
+
+
 def key_profile(batch: DataFrame, key: Sequence[str]) -> tuple[int, tuple | None]:
     """Row count of the batch and the (min, max) of its first key column, from one small aggregate.
 
     The range is only taken for orderable key types (numbers, dates, times).
     """
     first = batch.schema[key[0]].dataType
-    orderable = first.typeName() in ("long", "integer", "short", "byte", "double", "float", "date", "timestamp")
+    orderable = first.typeName() in ORDERABLE
     aggs = [F.count(F.lit(1)).alias("n")]
     if orderable:
         aggs += [F.min(key[0]).alias("lo"), F.max(key[0]).alias("hi")]

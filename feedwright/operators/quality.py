@@ -49,10 +49,11 @@ def duplicate_count(df: DataFrame, key: list[str] | tuple[str, ...]) -> DataFram
     ).withColumn("duplicate_keys", F.col("total_records") - F.col("distinct_keys"))
 
 
-def rule_counts(df: DataFrame, spec: TableSpec, by: tuple[str, ...] = ()) -> DataFrame:
+def rule_counts(df: DataFrame, spec: TableSpec, by: tuple[str, ...] = (), key_bounds: bool = False) -> DataFrame:
     """All rule counts of ``spec`` per group ``by`` (or for the whole frame), in one pass.
 
-    Columns: ``*by, total_records, distinct_keys, null__<col>..., range__<col>...``.
+    Columns: ``*by, total_records, distinct_keys, null__<col>..., range__<col>...``;
+    with ``key_bounds`` also ``key_lo`` and ``key_hi``, the range of the first key column.
     """
     key = list(spec.key) if spec.key else list(spec.columns)
     first = df.groupBy(*by, *key).agg(
@@ -68,6 +69,8 @@ def rule_counts(df: DataFrame, spec: TableSpec, by: tuple[str, ...] = ()) -> Dat
         F.count(F.lit(1)).alias("distinct_keys"),
         *sums,
     ]
+    if key_bounds:
+        aggs += [F.min(key[0]).alias("key_lo"), F.max(key[0]).alias("key_hi")]
     return first.groupBy(*by).agg(*aggs) if by else first.agg(*aggs)
 
 
@@ -88,11 +91,12 @@ def range_messages(spec: TableSpec) -> Column:
     return F.array_compact(F.array(*items)) if items else F.array().cast("array<string>")
 
 
-def report_from_counts(counts: DataFrame, spec: TableSpec, by: tuple[str, ...] = ()) -> DataFrame:
-    """Turn rule counts into the quality report: verdict, total, messages, duplicate count."""
+def report_from_counts(counts: DataFrame, spec: TableSpec, by: tuple[str, ...] = (),
+                       keep: tuple[str, ...] = ()) -> DataFrame:
+    """Turn rule counts into the quality report: verdict, total, messages, duplicate count (plus ``keep``)."""
     with_msgs = counts.withColumns({"null_violations": null_messages(spec), "range_violations": range_messages(spec)})
     return with_msgs.select(
-        *by,
+        *by, *keep,
         ((F.size("null_violations") == 0) & (F.size("range_violations") == 0)).alias("passed"),
         "total_records",
         "null_violations",

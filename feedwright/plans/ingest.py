@@ -110,8 +110,11 @@ def ingest_runs(wh: Warehouse, payloads: DataFrame, feed: Feed, *, gate: bool =
     batch_cols = ["request_id", "payload_id", "run_at", "position", *feed.row_columns]
     batch = _land(feed.rows(runs.filter("run_ok")).select(*batch_cols), f"{stage}/batch")
 
-    # 2. every run's report, from one grouped aggregate
-    reports = report_from_counts(rule_counts(batch, spec, by=("request_id",)), spec, by=("request_id",))
+    # 2. every run's report, from one grouped aggregate; it also gives each run's key range for the merge
+    bounded = M.orderable(batch, spec.key[0])
+    keep = ("key_lo", "key_hi") if bounded else ()
+    reports = report_from_counts(rule_counts(batch, spec, by=("request_id",), key_bounds=bounded), spec,
+                                 by=("request_id",), keep=keep)
     judged = run_info.join(reports, "request_id", "left")
     ok = F.col("run_ok")
     passed = F.coalesce(F.col("passed"), F.lit(True))
@@ -125,6 +128,7 @@ def ingest_runs(wh: Warehouse, payloads: DataFrame, feed: Feed, *, gate: bool =
         F.when(ok, F.coalesce("null_violations", _empty_texts())).otherwise(_empty_texts()).alias("null_violations"),
         F.when(ok, F.coalesce("range_violations", _empty_texts())).otherwise(_empty_texts())
         .alias("range_violations"),
+        *keep,
     )
     outcome = _land(outcome, f"{stage}/runs")
     runs.unpersist()
@@ -132,7 +136,12 @@ def ingest_runs(wh: Warehouse, payloads: DataFrame, feed: Feed, *, gate: bool =
     # 3. merge the rows of loading runs
     loading = outcome.filter(F.col("status") == "success").select("request_id")
     candidates = batch.join(loading, "request_id", "left_semi")
-    batch_rows, bounds = M.key_profile(candidates, spec.key)
+    # the loading batch's size and key range, read from the small verdict table instead of the batch
+    loaded = outcome.filter(F.col("status") == "success").agg(
+        F.coalesce(F.sum("rows_extracted"), F.lit(0)).alias("n"),
+        *([F.min("key_lo").alias("lo"), F.max("key_hi").alias("hi")] if bounded else [])).first()
+    batch_rows = int(loaded["n"])
+    bounds = (loaded["lo"], loaded["hi"]) if bounded else None
     source = F.lit(spec.source_tag)
     if batch_rows == 0:
         # nothing loads: leave the table as it is, with no rewrite and no empty append
