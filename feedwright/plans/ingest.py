@@ -212,7 +212,7 @@ def ingest_daily(wh: Warehouse, payloads: DataFrame, feed: Feed, refresh=None) -
     one successful run; its failure is logged and does not fail the ingest.
     """
     result = ingest_runs(wh, payloads, feed)
-    if refresh is not None and result.outcomes.filter(F.col("status") == "success").limit(1).count() > 0:
+    if refresh is not None and not result.outcomes.filter(F.col("status") == "success").isEmpty():
         try:
             refresh(wh)
         except Exception:
