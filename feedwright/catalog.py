@@ -110,6 +110,11 @@ def monthly_bikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.monthly_bikes(stg_tfl_bikepoints(spark, data_dir))
 
 
+def station_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dock station and day: snapshots, mean bikes and empty docks, docks, and whether it ran dry."""
+    return marts.station_daily_availability(stg_tfl_bikepoints(spark, data_dir))
+
+
 def holiday_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months with an England-and-Wales holiday and the number of holiday dates."""
     return marts.holiday_months(stg_bank_holidays(spark, data_dir))

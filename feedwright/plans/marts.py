@@ -74,6 +74,20 @@ def monthly_bikes(stg_bikes: DataFrame) -> DataFrame:
     )
 
 
+def station_daily_availability(stg_bikes: DataFrame) -> DataFrame:
+    """Per dock station and snapshot day: snapshots, mean bikes and empty docks, docks, and whether it ran dry.
+
+    ``had_no_bike`` is true when a snapshot that day showed zero bikes; means skip nulls.
+    """
+    return stg_bikes.groupBy("station_id", "snapshot_date").agg(
+        F.count(F.lit(1)).alias("snapshots"),
+        F.avg("nb_bikes").alias("mean_bikes"),
+        F.avg("nb_empty_docks").alias("mean_empty_docks"),
+        F.max("nb_docks").alias("docks"),
+        F.coalesce(F.max(F.col("nb_bikes") == 0), F.lit(False)).alias("had_no_bike"),
+    )
+
+
 def holiday_months(stg_holidays: DataFrame, division: str = ENGLAND_AND_WALES) -> DataFrame:
     """Months with at least one holiday of ``division``, with the number of distinct holiday dates."""
     return (stg_holidays.filter(F.col("division") == division)
@@ -198,3 +212,10 @@ select n.ingested_at, n.article_id, n.title, n.description, n.url, n.published_a
 from raw_news n join raw_countries c on c.country_code = 'GB'
 order by n.published_at desc nulls last
 """
+
+STATION_DAILY_AVAILABILITY_SQL = """
+select station_id, snapshot_date, count(*)::bigint as snapshots, avg(nb_bikes) as mean_bikes,
+       avg(nb_empty_docks) as mean_empty_docks, max(nb_docks) as docks,
+       coalesce(bool_or(nb_bikes = 0), false) as had_no_bike
+from raw_tfl_bikepoints where nb_docks > 0 group by 1, 2
+"""

@@ -41,6 +41,7 @@ CASES = [
     ("fetch_outcomes", C.fetch_outcomes, payload_checks.FETCH_OUTCOMES_SQL),
     ("freshness", C.freshness, monitoring.FEED_FRESHNESS_SQL),
     ("lateness", C.lateness, monitoring.LATE_LOADS_SQL),
+    ("station_availability", C.station_availability, marts.STATION_DAILY_AVAILABILITY_SQL),
 ]
 
 
