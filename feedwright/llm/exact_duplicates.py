@@ -33,7 +33,9 @@ def exact_duplicates(docs: DataFrame, keep: str = "smallest",
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     digests = staged(texts.select("doc_id", content_hash(F.col("text")).alias("content_hash"),
                                   F.sha2("text", 256).alias("text_sha256")), "content-digests")
-    shared = digests.groupBy("content_hash").agg(F.count("*").alias("n")).filter("n > 1").select("content_hash")
+    # Staged, so that the join below can split a hash that very many documents share.
+    shared = staged(digests.groupBy("content_hash").agg(F.count("*").alias("n")).filter("n > 1").select("content_hash"),
+                    "shared-hashes")
     copies = digests.join(shared, "content_hash").select("doc_id").distinct()
     # Grouped by the text itself, not by its hash: this is the comparison of bytes.
     groups = (texts.join(copies, texts.doc_id.eqNullSafe(copies.doc_id), "left_semi")
