@@ -111,7 +111,8 @@ def fingerprint_with_next(docs: DataFrame) -> DataFrame:
     with_python(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     ids = docs.select("doc_id").filter("doc_id is not null").repartitionByRange(shuffle_partitions(spark), "doc_id")
-    tops = np.array(sorted(r[0] for r in ids.groupBy(F.spark_partition_id()).agg(F.max("doc_id")).collect()), dtype=np.int64)
+    tops = np.array(sorted(r["top"] for r in ids.groupBy(F.spark_partition_id()).agg(F.max("doc_id").alias("top")).collect()),
+                    dtype=np.int64)
 
     @F.pandas_udf("int")
     def range_of(doc_id: pd.Series) -> pd.Series:
