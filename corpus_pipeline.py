@@ -17,6 +17,7 @@ from feedwright.llm.exact_duplicates import without_exact_duplicates
 from feedwright.llm.mixing import mixed_documents
 from feedwright.llm.pieces import encode_documents
 from feedwright.llm.quality import good_documents
+from feedwright.llm.similar_documents import without_similar_documents
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -29,6 +30,11 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     return without_exact_duplicates(docs)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep one document of each group that similar texts link."""
+    return without_similar_documents(docs)
+
+
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat and thin documents so that the sources reach their target weights."""
     return mixed_documents(docs)
@@ -42,6 +48,7 @@ def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 STAGES = [
     ("quality classifier", keep_good),
     ("exact dedup", drop_copies),
+    ("n-gram Jaccard join", drop_near_copies),
     ("mixing sources to target weights", mix),
     ("SentencePiece encoding and decoding", encode),
 ]

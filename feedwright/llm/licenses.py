@@ -32,17 +32,17 @@ NOTICES = {
 
 
 def word_runs(text: Column) -> Column:
-    """Hashes of all runs of five words, letters and digits only, lower-cased; empty for shorter texts."""
+    """Hashes of all runs of five words, letters and digits only, lower-cased; a shorter text is one run."""
     words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
     # Bound to a variable, so that the text is cut into words once and not for every run.
     return F.flatten(F.transform(F.array(words), lambda w: F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(w) - WORDS + 1, F.lit(1))), lambda k: F.xxhash64(F.slice(w, k, WORDS)))))
+        F.sequence(F.lit(0), F.greatest(F.size(w) - WORDS, F.lit(0))), lambda k: F.xxhash64(*[F.get(w, k + i) for i in range(WORDS)]))))
 
 
 def bands(runs: Column) -> Column:
     """One minimum per band, with the band's number."""
-    return F.array(*[F.struct(F.lit(b).alias("band"), F.array_min(F.transform(runs, lambda r, b=b: F.xxhash64(r, F.lit(b)))).alias("least"))
-                     for b in range(BANDS)])
+    return F.transform(F.sequence(F.lit(1), F.lit(BANDS)), lambda b: F.struct(
+        b.alias("band"), F.array_min(F.transform(runs, lambda r: F.xxhash64(r, b))).alias("least")))
 
 
 def find_licenses(docs: DataFrame, notices: dict[str, str], least: float = 0.8) -> DataFrame:

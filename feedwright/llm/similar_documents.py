@@ -27,8 +27,10 @@ from pyspark.sql import functions as F
 from feedwright.llm.common import mix, read, shingles, staged, text_bytes, with_python, word_hashes
 from feedwright.llm.components import components
 
-#: One of so many tokens is ranked by frequency under each order.
-RANKED = 8
+
+def _ranked(percent: int) -> int:
+    """One of so many tokens is ranked by frequency under each order: a few more than may have to be shared."""
+    return max(1, 80 // (100 - percent)) if percent < 100 else 80
 
 
 def _first(n: int, percent: int) -> int:
@@ -40,10 +42,11 @@ def _set_id(tokens: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(tokens.tobytes(), digest_size=8).digest(), "big", signed=True)
 
 
-def _order(tokens: np.ndarray, order: int, first: int) -> tuple[np.ndarray, np.ndarray]:
+def _order(tokens: np.ndarray, order: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """The tokens that an order ranks by frequency, and as many of the others as may be needed after them."""
     place = mix(tokens + np.uint64(order + 1))
-    ranked = place % np.uint64(RANKED) == 0
+    ranked = place % np.uint64(_ranked(percent)) == 0
+    first = _first(len(tokens), percent)
     rest = tokens[~ranked][np.argsort(place[~ranked])[:max(0, first - int(ranked.sum()))]]
     return tokens[ranked], rest
 
@@ -66,7 +69,7 @@ def _sets(docs: DataFrame, size: int, percent: int, orders: tuple[int, ...], who
                     tokens = shingles(word_hashes(text, lower=True), size)
                     row = [doc_id, _set_id(tokens), len(tokens)]
                     for k in orders:
-                        row += [x.view(np.int64) for x in _order(tokens, k, _first(len(tokens), percent))]
+                        row += [x.view(np.int64) for x in _order(tokens, k, percent)]
                     rows.append(row + [tokens.view(np.int64)] * whole)
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
