@@ -82,9 +82,9 @@ def _needed(percent: int) -> Column:
     return F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
 
 
-def _own_tokens(sets: DataFrame, order: int) -> tuple[DataFrame, DataFrame]:
-    """How many sets have each token that an order ranks, and how many tokens each set has alone."""
-    counts = (sets.select("set_id", F.explode(f"ranked{order}").alias("token"))
+def _own_tokens(sets: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """How many sets have each token of a column, and how many of those tokens each set has alone."""
+    counts = (sets.select("set_id", F.explode(column).alias("token"))
               .groupBy("token").agg(F.count("*").alias("sets"), F.min("set_id").alias("low"), F.max("set_id").alias("high")))
     own = counts.filter("low = high").groupBy(F.col("low").alias("set_id")).agg(F.count("*").alias("own"))
     return counts.filter("low < high").select("token", "sets"), own
@@ -92,7 +92,7 @@ def _own_tokens(sets: DataFrame, order: int) -> tuple[DataFrame, DataFrame]:
 
 def _first_tokens(sets: DataFrame, order: int, percent: int) -> DataFrame:
     """The first tokens of each set under an order, without those that no other set has: ``set_id, n, first``."""
-    counts, own = _own_tokens(sets, order)
+    counts, own = _own_tokens(sets, f"ranked{order}")
     counts = staged(counts, "token-counts")
     ranked = (sets.select("set_id", F.explode(f"ranked{order}").alias("token")).join(counts, "token")
               .groupBy("set_id").agg(F.array_sort(F.collect_list(F.struct("sets", "token"))).alias("shared")))
@@ -117,7 +117,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, firsts: DataFrame, percent: int
 
 
 def _possible(percent: int) -> Column:
-    """Whether two sets can still be alike enough, given their sizes and where the shared token stands in each."""
+    """Whether two sets can still be alike enough, given their sizes and how many tokens of each the other lacks."""
     both = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
     return both * 100 >= (F.col("x.n") + F.col("y.n") - both) * percent
 
@@ -137,7 +137,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     """
     with_python(docs.sparkSession)
     nodes = staged(_sets(docs, size, percent, (0,), False), "sets")
-    _, own = _own_tokens(nodes, 0)
+    _, own = _own_tokens(nodes, "ranked0")
     # A set whose first tokens under the first order are all its own has no partner.
     alone = staged(own, "own-tokens")
     members = nodes.filter("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.min("n").alias("n"))
@@ -148,9 +148,12 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
 
     firsts = staged(_first_tokens(sets, 1, percent), "first-tokens")
     others = staged(_first_tokens(sets.join(firsts, "set_id", "left_semi"), 2, percent), "first-tokens")
-    index = staged(firsts.join(others, "set_id", "left_semi")
-                   .select("set_id", "n", "own", F.posexplode("first").alias("at", "token"))
-                   .select("token", "set_id", "n", (F.col("own") + F.col("at")).alias("place")), "token-index")
+    # Of the few sets left, all tokens are counted: what a set has alone, no partner shares.
+    _, alone = _own_tokens(sets.join(others, "set_id", "left_semi"), "tokens")
+    firsts = (firsts.join(others, "set_id", "left_semi").join(alone.withColumnRenamed("own", "alone"), "set_id", "left")
+              .withColumn("alone", F.coalesce("alone", F.lit(0))).filter(F.col("alone") < _needed(percent)))
+    index = staged(firsts.select("set_id", "n", "own", "alone", F.posexplode("first").alias("at", "token"))
+                   .select("token", "set_id", "n", F.greatest("alone", F.col("own") + F.col("at")).alias("place")), "token-index")
 
     heads = staged(index.groupBy("token").agg(F.min(F.struct("place", "set_id", "n")).alias("head"), F.count("*").alias("sets"))
                    .filter("sets > 1").select("token", "head.*"), "token-heads")
