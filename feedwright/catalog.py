@@ -120,9 +120,17 @@ def holiday_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.holiday_months(stg_bank_holidays(spark, data_dir))
 
 
+def _written_mart(df: DataFrame, name: str) -> DataFrame:
+    """Write a mart as a table, replaced in full, and read it back."""
+    path = f"{job_folder(df.sparkSession, name)}/{name}"
+    refresh.write_mart(df, path, refresh.MART_PARTITIONS[name])
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def city_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily city-conditions mart."""
-    return marts.mart_city_conditions(stg_weather(spark, data_dir), stg_air_quality(spark, data_dir))
+    """The daily city-conditions mart, written as a table partitioned by date."""
+    return _written_mart(marts.mart_city_conditions(stg_weather(spark, data_dir), stg_air_quality(spark, data_dir)),
+                         "mart_city_conditions")
 
 
 def conditions_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,14 +139,15 @@ def conditions_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def news_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The enriched news mart, newest first."""
-    return marts.mart_news_enriched(stg_news(spark, data_dir), stg_countries(spark, data_dir))
+    """The enriched news mart, written as a table; newest first."""
+    mart = marts.mart_news_enriched(stg_news(spark, data_dir), stg_countries(spark, data_dir))
+    return marts.newest_first(_written_mart(mart, "mart_news_enriched"))
 
 
 def safety_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly safety-overview mart."""
-    return marts.mart_safety_overview(stg_crime(spark, data_dir), stg_tfl_bikepoints(spark, data_dir),
-                                      stg_bank_holidays(spark, data_dir))
+    """The monthly safety-overview mart, written as a table partitioned by month."""
+    return _written_mart(marts.mart_safety_overview(stg_crime(spark, data_dir), stg_tfl_bikepoints(spark, data_dir),
+                                                    stg_bank_holidays(spark, data_dir)), "mart_safety_overview")
 
 
 # --- quality -------------------------------------------------------------------------
@@ -429,11 +438,19 @@ select *, (ingested_at at time zone 'UTC')::date as ingest_date from raw_air_qua
 
 # --- streams ------------------------------------------------------------------------------------
 
+def _streamed(data_dir: str, table: str) -> str:
+    """The path from which a table is streamed, be it one file or a folder of part files.
+
+    A stream needs a folder or a pattern; the braces make the table's own name a pattern.
+    """
+    return f"{data_dir}/{{{table}.parquet}}"
+
+
 def weather_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed payloads read as a stream and ingested into raw_weather; the inserted keys and their run."""
     wh = _warehouse(spark, data_dir, "stream_ingest_weather")
-    q = stream_ingest.ingest_stream(spark, data_dir, wh, f"{wh.root}/_checkpoint", feeds=(D.WEATHER,),
-                                    glob="feed_payloads.parquet")
+    q = stream_ingest.ingest_stream(spark, _streamed(data_dir, "feed_payloads"), wh, f"{wh.root}/_checkpoint",
+                                    feeds=(D.WEATHER,))
     q.awaitTermination()
     cols = ["location_city", "forecast_date", "request_id"]
     return spark.read.parquet(f"{wh.root}/stream_inserted/raw_weather").select(*cols)
@@ -442,7 +459,7 @@ def weather_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def all_feeds_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed payloads read as a stream and ingested into all seven raw tables; outcomes per run."""
     wh = _warehouse(spark, data_dir, "stream_ingest")
-    q = stream_ingest.ingest_stream(spark, data_dir, wh, f"{wh.root}/_checkpoint", glob="feed_payloads.parquet")
+    q = stream_ingest.ingest_stream(spark, _streamed(data_dir, "feed_payloads"), wh, f"{wh.root}/_checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{wh.root}/stream_outcomes").select("table_name", *ingest.OUTCOME_COLUMNS)
 
@@ -450,7 +467,7 @@ def all_feeds_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_alerts_from_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error alerts computed by a stream over the audit log; the final alert table."""
     root = job_folder(spark, "stream_error_alerts")
-    q = stream_alerts.error_alert_stream(spark, data_dir, f"{root}/updates", f"{root}/_checkpoint",
-                                         glob="pipeline_runs.parquet")
+    q = stream_alerts.error_alert_stream(spark, _streamed(data_dir, "pipeline_runs"), f"{root}/updates",
+                                         f"{root}/_checkpoint")
     q.awaitTermination()
     return stream_alerts.current_alerts(spark, f"{root}/updates")

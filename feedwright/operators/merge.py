@@ -47,13 +47,14 @@ def absent_from(batch: DataFrame, target: DataFrame, key: Sequence[str], batch_r
     Larger batches use a shuffled anti join, where adaptive execution splits
     skewed keys.  ``bounds`` = (lo, hi) of the first key column over the
     batch restricts the target scan to that range, so Parquet statistics
-    skip files and row groups that cannot match.
+    skip files and row groups that cannot match; see :func:`bound` for times.
     """
     key = list(key)
     target_keys = target.select(*key)
     if bounds is not None and bounds[0] is not None:
-        first = F.col(key[0])
-        target_keys = target_keys.filter((first >= F.lit(bounds[0])) & (first <= F.lit(bounds[1])))
+        first, is_time = F.col(key[0]), target.schema[key[0]].dataType.typeName() == "timestamp"
+        lo, hi = (F.timestamp_micros(F.lit(b)) if is_time else F.lit(b) for b in bounds)
+        target_keys = target_keys.filter((first >= lo) & (first <= hi))
     # Target keys are deduplicated before any shuffle: a key repeated in a large share of the target
     # collapses map-side instead of landing in one task.  Repeats in the broadcast batch keys need no
     # dedupe: they change neither the semi nor the anti join.
@@ -99,6 +100,15 @@ def orderable(df: DataFrame, column: str) -> bool:
     return df.schema[column].dataType.typeName() in ORDERABLE
 
 
+def bound(value: Column, key_type: str) -> Column:
+    """A bound of a key column in a form that Python can hold exactly.
+
+    Times travel as microseconds since 1970: as Python datetimes they would
+    pass through the local zone, in which an hour of each autumn is ambiguous.
+    """
+    return F.unix_micros(value) if key_type == "timestamp" else value
+
+
 def key_profile(batch: DataFrame, key: Sequence[str]) -> tuple[int, tuple | None]:
     """Row count of the batch and the (min, max) of its first key column, from one small aggregate.
 
@@ -108,7 +118,7 @@ def key_profile(batch: DataFrame, key: Sequence[str]) -> tuple[int, tuple | None
     orderable = first.typeName() in ORDERABLE
     aggs = [F.count(F.lit(1)).alias("n")]
     if orderable:
-        aggs += [F.min(key[0]).alias("lo"), F.max(key[0]).alias("hi")]
+        aggs += [bound(F.min(key[0]), first.typeName()).alias("lo"), bound(F.max(key[0]), first.typeName()).alias("hi")]
     row = batch.agg(*aggs).first()
     return int(row["n"]), ((row["lo"], row["hi"]) if orderable else None)
 

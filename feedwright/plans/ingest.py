@@ -112,6 +112,7 @@ def ingest_runs(wh: Warehouse, payloads: DataFrame, feed: Feed, *, gate: bool =
 
     # 2. every run's report, from one grouped aggregate; it also gives each run's key range for the merge
     bounded = M.orderable(batch, spec.key[0])
+    key_type = batch.schema[spec.key[0]].dataType.typeName()
     keep = ("key_lo", "key_hi") if bounded else ()
     reports = report_from_counts(rule_counts(batch, spec, by=("request_id",), key_bounds=bounded), spec,
                                  by=("request_id",), keep=keep)
@@ -139,7 +140,8 @@ def ingest_runs(wh: Warehouse, payloads: DataFrame, feed: Feed, *, gate: bool =
     # the loading batch's size and key range, read from the small verdict table instead of the batch
     loaded = outcome.filter(F.col("status") == "success").agg(
         F.coalesce(F.sum("rows_extracted"), F.lit(0)).alias("n"),
-        *([F.min("key_lo").alias("lo"), F.max("key_hi").alias("hi")] if bounded else [])).first()
+        *([M.bound(F.min("key_lo"), key_type).alias("lo"), M.bound(F.max("key_hi"), key_type).alias("hi")]
+          if bounded else [])).first()
     batch_rows = int(loaded["n"])
     bounds = (loaded["lo"], loaded["hi"]) if bounded else None
     source = F.lit(spec.source_tag)

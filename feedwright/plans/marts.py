@@ -109,6 +109,14 @@ def mart_safety_overview(stg_crime: DataFrame, stg_bikes: DataFrame, stg_holiday
     )
 
 
+def newest_first(articles: DataFrame) -> DataFrame:
+    """Sort articles by publication time, newest first and unknown last.
+
+    The further columns split articles of one time, or without one, over many tasks.
+    """
+    return articles.orderBy(F.desc_nulls_last("published_at"), "article_id", "url")
+
+
 def mart_news_enriched(stg_news: DataFrame, stg_countries: DataFrame, country: str = "GB") -> DataFrame:
     """Every article with the name, region and population of ``country``, newest first.
 
@@ -120,10 +128,10 @@ def mart_news_enriched(stg_news: DataFrame, stg_countries: DataFrame, country: s
     rows = stg_countries.filter(F.col("country_code") == country).agg(
         F.collect_list(F.struct("country_name", "region", "population")).alias("rows")).scalar()
     paired = stg_news.select("*", F.inline(rows))
-    return paired.select(
+    return newest_first(paired.select(
         "ingested_at", "article_id", "title", "description", "url", "published_at", "source_name", "is_recent",
         "_source", "country_name", "region", "population",
-    ).orderBy(F.desc_nulls_last("published_at"))
+    ))
 
 
 # The same results in DuckDB SQL, over views named like the raw tables; the tests compare the two.

@@ -18,14 +18,18 @@ BACKFILL_MARK = "-backfill-"
 ARCHIVE_SOURCE = "open-meteo-archive"
 
 
+# Strict JSON, with the parser's own size limits lifted; nesting is limited by its stack.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1),
+           "maxNumLen": str(2**31 - 1), "maxNestingDepth": "10000"}
+
+
 def _wrapped(body: Column) -> Column:
-    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"' + _END_MARK + '"]')))
+    return F.from_json(F.concat(F.lit("["), body, F.lit(',"' + _END_MARK + '"]')), "array<string>", _STRICT)
 
 
 def _is_whole_value(body: Column, wrapped: Column) -> Column:
-    closed = F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_END_VALUE)
-    nothing_after = F.try_variant_get(wrapped, "$[2]", "variant").isNull()
-    return F.coalesce(body.isNotNull() & closed & nothing_after, F.lit(False))
+    whole = (F.size(wrapped) == 2) & (F.get(wrapped, F.lit(1)) == F.lit(_END_VALUE))
+    return F.coalesce(body.isNotNull() & whole, F.lit(False))
 
 
 def json_valid(body: Column) -> Column:
@@ -35,8 +39,8 @@ def json_valid(body: Column) -> Column:
     mark; it is one whole value exactly when the parse succeeds, the second
     element is the end mark and there is no third.  So trailing content, a
     missing value or a second value all fail.  Null or blank bodies are
-    invalid.  Objects with a repeated member name are treated as invalid, as
-    Spark's JSON parser rejects them.  To filter on it, prefer
+    invalid.  Repeated member names are valid.  Bodies nested more than about
+    a thousand levels deep are not recognised.  To filter on it, prefer
     :func:`with_json_valid`, which parses each body once.
     """
     return _is_whole_value(body, _wrapped(body))

@@ -27,18 +27,11 @@ def _no_constants(name):
     raise _Invalid(name)
 
 
-def _unique_pairs(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise _Invalid("repeated member name")
-    return dict(pairs)
-
-
 def parse_json(body):
     """The JSON value of ``body``, or raise when it is not exactly one strict JSON text."""
     if body is None:
         raise _Invalid("no body")
-    return json.loads(body, parse_constant=_no_constants, object_pairs_hook=_unique_pairs)
+    return json.loads(body, parse_constant=_no_constants)
 
 
 def is_valid_json(body) -> bool:

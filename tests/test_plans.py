@@ -8,6 +8,7 @@ import io
 from feedwright import catalog as C
 from feedwright.operators import merge as M
 from feedwright.operators.decode import FEEDS
+from feedwright.plans import marts
 from feedwright.sources.tables import read_table
 
 
@@ -38,7 +39,7 @@ def test_decoders_run_without_python(spark, sf001):
 def test_body_is_parsed_once(spark, sf001):
     payloads = read_table(spark, sf001, "feed_payloads")
     p = plan(FEEDS[1].decode(payloads))
-    assert p.count("parseJson(") == 1
+    assert p.count("from_json(ArrayType(StringType") == 1
     assert p.count("from_json(StructField(hourly") == 1
 
 
@@ -52,6 +53,6 @@ def test_small_batch_probes_target_by_broadcast(spark, sf001):
 
 
 def test_news_mart_pairs_without_a_join(spark, sf001):
-    p = plan(C.news_enriched(spark, sf001))
+    p = plan(marts.mart_news_enriched(C.stg_news(spark, sf001), C.stg_countries(spark, sf001)))
     assert "NestedLoop" not in p and "Cartesian" not in p and "Join" not in p
     assert "Generate inline(Subquery" in p or "inline(Subquery" in p
