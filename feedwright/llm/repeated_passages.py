@@ -15,18 +15,18 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwright.llm.common import mix, read, staged, text_bytes, with_python, word_hashes
+from feedwright.llm.common import read, staged, text_bytes, with_python
 
 
 def line_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Hash and number of words of each line; lines that differ in white space alone are equal."""
-    words = [word_hashes(line) for line in text.split(b"\n")]
-    order = np.arange(1, max(map(len, words)) + 1, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    return (np.array([mix((w * order[:len(w)]).sum(keepdims=True, dtype=np.uint64))[0] for w in words]).view(np.int64),
-            np.array([len(w) for w in words]))
+    lines = [line.split() for line in text.split(b"\n")]
+    return (np.array([xxhash.xxh64_intdigest(b" ".join(words)) for words in lines], np.uint64).view(np.int64),
+            np.array([len(words) for words in lines]))
 
 
 def fingerprints(lines: np.ndarray, words: np.ndarray, least_words: int, window: int) -> list[tuple[int, int, int]]:
