@@ -51,13 +51,23 @@ def _order(tokens: np.ndarray, order: int, percent: int) -> tuple[np.ndarray, np
     return tokens[ranked], rest
 
 
+def _parity(tokens: np.ndarray) -> np.ndarray:
+    """For each of 512 bins whether an odd number of tokens falls into it, as eight 64-bit numbers.
+
+    Each token that only one of two sets has changes one bit at most, so
+    the bits that differ are a lower bound for how many such tokens there are.
+    """
+    odd = np.bincount((tokens >> np.uint64(40)).astype(np.int64) % 512, minlength=512) % 2
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _sets(docs: DataFrame, size: int, percent: int, orders: tuple[int, ...], whole: bool) -> DataFrame:
-    """Each document's set: its id, its size, its tokens under some orders and, if ``whole``, all tokens."""
+    """Each document's set: its id, its size, its tokens under some orders and, if ``whole``, all tokens and their parity."""
     kinds = {"doc_id": pa.int64(), "set_id": pa.int64(), "n": pa.int32()}
     for k in orders:
         kinds |= {f"ranked{k}": pa.list_(pa.int64()), f"rest{k}": pa.list_(pa.int64())}
     if whole:
-        kinds["tokens"] = pa.list_(pa.int64())
+        kinds |= {"tokens": pa.list_(pa.int64()), "parity": pa.list_(pa.int64())}
     schema = pa.schema(list(kinds.items()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,7 +80,7 @@ def _sets(docs: DataFrame, size: int, percent: int, orders: tuple[int, ...], who
                     row = [doc_id, _set_id(tokens), len(tokens)]
                     for k in orders:
                         row += [x.view(np.int64) for x in _order(tokens, k, percent)]
-                    rows.append(row + [tokens.view(np.int64)] * whole)
+                    rows.append(row + [tokens.view(np.int64), _parity(tokens)] * whole)
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
     types = {pa.int64(): "long", pa.int32(): "int", pa.list_(pa.int64()): "array<long>"}
@@ -104,15 +114,17 @@ def _first_tokens(sets: DataFrame, order: int, percent: int) -> DataFrame:
             .filter(F.size("first") > 0))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` that also share a first token under the other order, and whose sets are alike enough."""
-    for side in "ab":
-        pairs = pairs.join(firsts.select(F.col("set_id").alias(side), F.col("first").alias(f"first_{side}")), side)
-    pairs = pairs.filter(F.arrays_overlap("first_a", "first_b")).select("a", "b")
-    for side in "ab":
-        pairs = pairs.join(sets.select(F.col("set_id").alias(side), F.col("tokens").alias(f"tokens_{side}")), side)
-    both = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    return (pairs.select("a", "b", both.alias("both"), (F.size("tokens_a") + F.size("tokens_b") - both).alias("either"))
+def _with_both(pairs: DataFrame, lists: DataFrame, column: str) -> DataFrame:
+    """Add a column of the sets ``a`` and ``b`` to their pairs, as ``x`` and ``y``."""
+    for side, name in zip("ab", "xy"):
+        pairs = pairs.join(lists.select(F.col("set_id").alias(side), F.col(column).alias(name)), side)
+    return pairs
+
+
+def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose sets are alike enough."""
+    both = F.size(F.array_intersect("x", "y"))
+    return (_with_both(pairs, sets, "tokens").select("a", "b", both.alias("both"), (F.size("x") + F.size("y") - both).alias("either"))
             .filter(F.col("both") * 100 >= F.col("either") * percent).select("a", "b"))
 
 
@@ -122,6 +134,13 @@ def _possible(percent: int) -> Column:
     return both * 100 >= (F.col("x.n") + F.col("y.n") - both) * percent
 
 
+def _near(percent: int) -> Column:
+    """Whether two sets can still be alike enough, given the bits in which their parities differ."""
+    apart = sum(F.bit_count(F.get("x.parity", F.lit(k)).bitwiseXOR(F.get("y.parity", F.lit(k)))) for k in range(8))
+    size = F.col("x.n") + F.col("y.n")
+    return (size - apart) * 100 >= (size + apart) * percent
+
+
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Group documents that are linked by alike sets of word n-grams.
 
@@ -160,18 +179,24 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     pairs = staged(index.alias("x").join(heads.alias("y"), "token").filter("x.set_id <> y.set_id").filter(_possible(percent))
                    .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"))
                    .distinct(), "head-pairs")
-    links = staged(_verified(pairs, sets, others, percent), "head-links")
+    links = _with_both(pairs, others, "first").filter(F.arrays_overlap("x", "y")).select("a", "b")
+    links = staged(_alike(links, sets, percent), "head-links")
 
     groups = components(links)
     index = (index.join(groups, index.set_id == groups.node, "left")
              .select("token", "set_id", "n", "place", F.coalesce("label", "set_id").alias("label")))
     mixed = staged(index.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high"))
                    .filter("low < high").select("token"), "open-tokens")
-    open_index = staged(index.join(mixed, "token", "left_semi"), "open-index")
-    rest = (open_index.alias("x").join(open_index.alias("y"), "token").filter("x.label < y.label").filter(_possible(percent))
+    # With both orders' first tokens at hand, the join itself emits a pair once, and only if all filters let it pass.
+    lists = firsts.select("set_id", "first").join(others.select("set_id", F.col("first").alias("other")), "set_id").join(
+        sets.select("set_id", "parity"), "set_id")
+    open_index = staged(index.join(mixed, "token", "left_semi").join(lists, "set_id"), "open-index")
+    once = F.get(F.array_intersect("x.first", "y.first"), F.lit(0)) == F.col("x.token")
+    rest = (open_index.alias("x").join(open_index.alias("y"), (F.col("x.token") == F.col("y.token")) & (F.col("x.label") < F.col("y.label"))
+                                       & _possible(percent) & _near(percent) & F.arrays_overlap("x.other", "y.other") & once)
             .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"))
-            .distinct().join(pairs, ["a", "b"], "left_anti"))
-    more = staged(_verified(rest, sets, others, percent), "open-links")
+            .join(pairs, ["a", "b"], "left_anti"))
+    more = staged(_alike(staged(rest, "open-pairs"), sets, percent), "open-links")
     if not more.isEmpty():
         groups = components(links.unionByName(more))
 
