@@ -115,6 +115,16 @@ def station_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.station_daily_availability(stg_tfl_bikepoints(spark, data_dir))
 
 
+def air_quality_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city, day and pollutant: number, mean, lowest and highest of the valid readings."""
+    return marts.air_quality_daily_stats(read_table(spark, data_dir, "raw_air_quality"))
+
+
+def missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date ranges whose hourly weather or air readings are incomplete, for a backfill to request."""
+    return marts.backfill_gaps(read_table(spark, data_dir, "raw_weather"), read_table(spark, data_dir, "raw_air_quality"))
+
+
 def holiday_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months with an England-and-Wales holiday and the number of holiday dates."""
     return marts.holiday_months(stg_bank_holidays(spark, data_dir))

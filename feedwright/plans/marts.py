@@ -8,7 +8,7 @@ measured size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwright.functions.columns import month_start, utc_date
@@ -136,6 +136,51 @@ def mart_news_enriched(stg_news: DataFrame, stg_countries: DataFrame, country: s
 
 # The same results in DuckDB SQL, over views named like the raw tables; the tests compare the two.
 
+def air_quality_daily_stats(raw: DataFrame, low: float = 0.0, high: float = 10_000.0) -> DataFrame:
+    """Per city, UTC day and pollutant the number, mean, lowest and highest of the valid readings."""
+    return (raw.filter(F.col("value").between(low, high))
+            .groupBy("location_city", utc_date("measured_at").alias("date"), "parameter")
+            .agg(F.count("*").alias("readings"), F.avg("value").alias("avg_value"),
+                 F.min("value").alias("min_value"), F.max("value").alias("max_value")))
+
+
+def hourly_gaps(rows: DataFrame, series: str, time: str, per_hour: int = 1, kind: str | None = None) -> DataFrame:
+    """Ranges of days on which a series lacks hourly rows: ``series, start_date, end_date, missing_rows``.
+
+    Each hour of a day needs ``per_hour`` rows that differ in ``kind``; what
+    the rows hold doesn't matter.  Only the days between a series' first and
+    last are looked at.  Days without any row are never spelled out: they are
+    the steps between one day with rows and the next.
+    """
+    due = 24 * per_hour
+    slot = F.floor(F.unix_seconds(time) / 3600)
+    present = (rows.select(series, utc_date(time).alias("date"), slot.alias("slot"), *([kind] if kind else [])).distinct()
+               .groupBy(series, "date").agg((F.lit(due) - F.count("*")).alias("missing")))
+    days = Window.partitionBy(series).orderBy("date")
+    empty = F.datediff("date", F.lag("date").over(days)) - 1
+    # A range starts after a complete day: at the day itself, or at the first of the empty days before it.
+    stepped = present.withColumn("empty", F.coalesce(empty, F.lit(0))).withColumn("before", F.lag("missing").over(days))
+    starts = F.col("before").isNull() | (F.col("before") == 0) | ((F.col("missing") == 0) & (F.col("empty") == 0))
+    parts = (stepped.withColumn("range", F.sum(starts.cast("int")).over(days)).filter("missing > 0 or empty > 0")
+             .select(series, "range", F.date_sub("date", F.col("empty")).alias("start"),
+                     F.when(F.col("missing") > 0, F.col("date")).otherwise(F.date_sub("date", 1)).alias("end"),
+                     (F.col("missing") + F.col("empty") * due).alias("missing")))
+    return (parts.groupBy(series, "range")
+            .agg(F.min("start").alias("start_date"), F.max("end").alias("end_date"), F.sum("missing").alias("missing_rows"))
+            .drop("range"))
+
+
+def backfill_gaps(weather: DataFrame, air: DataFrame) -> DataFrame:
+    """Date ranges that a backfill should request again: hours without weather, or without one of four pollutants."""
+    air = air.filter(F.col("parameter").isin("pm10", "pm25", "no2", "o3"))
+    rest = ["start_date", "end_date", "missing_rows"]
+    return (hourly_gaps(weather, "location_city", "forecast_date")
+            .select(F.lit("raw_weather").alias("table_name"), "location_city", F.lit(None).cast("long").alias("location_id"), *rest)
+            .unionByName(hourly_gaps(air, "location_id", "measured_at", 4, "parameter")
+                         .select(F.lit("raw_air_quality").alias("table_name"), F.lit(None).cast("string").alias("location_city"),
+                                 "location_id", *rest)))
+
+
 DAILY_WEATHER_SQL = """
 select (forecast_date at time zone 'UTC')::date as date, avg(temperature_2m) as avg_temperature_celsius,
        max(windspeed_10m) as max_windspeed_kmh
@@ -227,3 +272,31 @@ select station_id, snapshot_date, count(*)::bigint as snapshots, avg(nb_bikes) a
        coalesce(bool_or(nb_bikes = 0), false) as had_no_bike
 from raw_tfl_bikepoints where nb_docks > 0 group by 1, 2
 """
+
+AIR_QUALITY_DAILY_STATS_SQL = """
+select location_city, (measured_at at time zone 'UTC')::date as date, parameter, count(*)::bigint as readings,
+       avg(value) as avg_value, min(value) as min_value, max(value) as max_value
+from raw_air_quality where value between 0 and 10000 group by 1, 2, 3
+"""
+
+BACKFILL_GAPS_SQL = """
+with rows_due as (
+  select 'raw_weather' as table_name, location_city, null::bigint as location_id, 24 as due,
+         date_trunc('hour', forecast_date at time zone 'UTC') as hour, '' as parameter from raw_weather
+  union all
+  select 'raw_air_quality', null, location_id, 96, date_trunc('hour', measured_at at time zone 'UTC'), parameter
+  from raw_air_quality where parameter in ('pm10', 'pm25', 'no2', 'o3')),
+series as (
+  select table_name, location_city, location_id, due, unnest(generate_series(min(hour)::date, max(hour)::date, interval 1 day))::date as date
+  from rows_due group by 1, 2, 3, 4),
+present as (
+  select table_name, location_city, location_id, hour::date as date, count(distinct (hour, parameter)) as n from rows_due group by 1, 2, 3, 4),
+short as (
+  select s.*, due - coalesce(n, 0) as missing,
+         s.date - row_number() over (partition by s.table_name, s.location_city, s.location_id order by s.date)::int as run
+  from series s left join present p on s.table_name = p.table_name and s.date = p.date
+    and s.location_city is not distinct from p.location_city and s.location_id is not distinct from p.location_id
+  where coalesce(n, 0) < due)
+select table_name, location_city, location_id, min(date) as start_date, max(date) as end_date, sum(missing)::bigint as missing_rows
+from short group by table_name, location_city, location_id, run
+"""

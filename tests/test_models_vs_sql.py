@@ -42,6 +42,8 @@ CASES = [
     ("freshness", C.freshness, monitoring.FEED_FRESHNESS_SQL),
     ("lateness", C.lateness, monitoring.LATE_LOADS_SQL),
     ("station_availability", C.station_availability, marts.STATION_DAILY_AVAILABILITY_SQL),
+    ("air_quality_exposure", C.air_quality_exposure, marts.AIR_QUALITY_DAILY_STATS_SQL),
+    ("missing_hours", C.missing_hours, marts.BACKFILL_GAPS_SQL),
 ]
 
 
