@@ -57,6 +57,16 @@ def test_similar_documents(docs, empty):
     assert similar_documents.similar_documents(empty).count() == 0
 
 
+def test_parity_never_overstates_the_difference():
+    draw = np.random.default_rng(5)
+    for size in (1, 20, 400, 5000):
+        a = np.unique(draw.integers(1, 1 << 63, size, dtype=np.uint64))
+        b = np.unique(np.concatenate([a[size // 5:], draw.integers(1, 1 << 63, size // 7, dtype=np.uint64)]))
+        apart = (similar_documents._parity(a) ^ similar_documents._parity(b)).view(np.uint64)
+        assert int(np.bitwise_count(apart).sum()) <= len(np.setxor1d(a, b))
+        assert len(apart) == 8
+
+
 def test_similar_documents_against_all_pairs(spark):
     """Families of near copies whose links are partly missing."""
     rng = np.random.default_rng(3)
