@@ -79,7 +79,8 @@ def repeated_lines(docs: DataFrame, least_words: int = 50, window: int = 1) -> D
     origin = (pairs.filter("doc_id = first_id").groupBy("run").agg(F.min("at").alias("first_at")))
     pairs = (pairs.join(staged(origin, "first-places"), "run").filter("doc_id <> first_id or at <> first_at")
              .select("doc_id", "at", "first_id", "first_at").distinct())
-    lines = texts.select("doc_id", "lines").dropDuplicates(["doc_id"])
+    # Staged, so that the joins below can split a document whose passages very many others repeat.
+    lines = staged(texts.select("doc_id", "lines").dropDuplicates(["doc_id"]), "unique-lines")
     both = (pairs.join(lines, "doc_id")
             .join(lines.select(F.col("doc_id").alias("first_id"), F.col("lines").alias("first_lines")), "first_id"))
 
