@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from feedwright.operators import decode as D
 from feedwright.operators import merge as M
-from feedwright.plans import checks, ingest, marts, monitoring, payload_checks, refresh, staging
+from feedwright.plans import checks, histories, ingest, marts, monitoring, payload_checks, refresh, staging, thefts
 from feedwright.session import job_folder
 from feedwright.streaming import alerts as stream_alerts
 from feedwright.streaming import ingest as stream_ingest
+from feedwright.sources.requests import build_feed_requests
 from feedwright.sources.tables import Warehouse, read_partitioned, read_table, write_partitioned
 from feedwright.specs import FEED_PAYLOADS, RAW_AIR_QUALITY, RAW_COUNTRIES, RAW_CRIME, RAW_TABLES
 
@@ -125,6 +126,11 @@ def missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.backfill_gaps(read_table(spark, data_dir, "raw_weather"), read_table(spark, data_dir, "raw_air_quality"))
 
 
+def bike_thefts_near_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bicycle thefts within 500 m of each dock station, per month."""
+    return thefts.station_bike_thefts(read_table(spark, data_dir, RAW_CRIME), read_table(spark, data_dir, "raw_tfl_bikepoints"))
+
+
 def holiday_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months with an England-and-Wales holiday and the number of holiday dates."""
     return marts.holiday_months(stg_bank_holidays(spark, data_dir))
@@ -291,6 +297,21 @@ def landing_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return payload_checks.landing_health(payloads, D.decode_failures(payloads))
 
 
+def crime_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each crime's outcome changed from response to response."""
+    return histories.crime_outcome_history(_payloads(spark, data_dir))
+
+
+def forecast_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far early forecasts lie from the newest one, per city and days ahead."""
+    return histories.forecast_drift(_payloads(spark, data_dir))
+
+
+def feed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ready requests for every wanted place, period and search."""
+    return build_feed_requests(read_table(spark, data_dir, "feed_requests"))
+
+
 # --- loads ------------------------------------------------------------------------------------
 
 def _warehouse(spark: SparkSession, data_dir: str, job: str) -> Warehouse:

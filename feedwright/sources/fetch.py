@@ -1,7 +1,8 @@
 """Fetching a table of feed requests over HTTP, with bounded retries, into the landing zone.
 
 Each row of the request table is one request (``request_id, source, url,
-params, timeout_s`` and optional ``headers``).  Requests are spread over
+params, timeout_s`` and optional ``headers`` and ``query``).  ``query`` holds
+the fields to send as ``name=value`` texts; without it ``params`` are sent.  Requests are spread over
 partitions and every task makes its own client, so the partition count
 bounds the number of concurrent requests against a feed.  Every attempt
 becomes one landed row, in the ``feed_payloads`` layout; bodies are landed
@@ -33,7 +34,7 @@ from feedwright.session import ship_packages
 # Public endpoints of the seven feeds and their request timeouts in seconds.
 FEED_ENDPOINTS: dict[str, tuple[str, float]] = {
     "open-meteo": ("https://api.open-meteo.com/v1/forecast", 30.0),
-    "open-meteo-archive": ("https://archive-api.open-meteo.com/v1/archive", 30.0),
+    "open-meteo-archive": ("https://archive-api.open-meteo.com/v1/archive", 60.0),
     "open-meteo-aq": ("https://air-quality-api.open-meteo.com/v1/air-quality", 30.0),
     "newsapi": ("https://newsapi.org/v2/everything", 30.0),
     "restcountries": ("https://restcountries.com/v3.1/alpha", 30.0),
@@ -92,8 +93,12 @@ Transport = Callable[[dict], Response]
 def http_transport() -> Transport:
     """A GET transport on the standard library; non-2xx answers are returned, not raised."""
     def get(req: dict) -> Response:
-        params = json.loads(req.get("params") or "{}")
-        query = urllib.parse.urlencode({k: v for k, v in params.items()}, doseq=True)
+        fields = req.get("query")
+        if fields is None:
+            fields = json.loads(req.get("params") or "{}")
+        else:
+            fields = [tuple(f.split("=", 1)) for f in fields]
+        query = urllib.parse.urlencode(fields, doseq=True)
         url = req["url"] + (("&" if "?" in req["url"] else "?") + query if query else "")
         headers = json.loads(req.get("headers") or "{}")
         request = urllib.request.Request(url, headers=headers)

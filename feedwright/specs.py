@@ -177,8 +177,17 @@ FEED_PAYLOADS = TableSpec(
     partition_column="fetch_date",
 )
 
+FEED_REQUESTS = TableSpec(
+    name="feed_requests",
+    schema=_schema(
+        "request_id bigint NOT NULL, source string NOT NULL, city string, location_id bigint, latitude double, "
+        "longitude double, start_date date, end_date date, past_days bigint, keywords string, country_code string"
+    ),
+    key=("request_id",),
+)
+
 RAW_TABLES: tuple[TableSpec, ...] = (
     RAW_WEATHER, RAW_AIR_QUALITY, RAW_NEWS, RAW_COUNTRIES, RAW_TFL_BIKEPOINTS, RAW_BANK_HOLIDAYS, RAW_CRIME,
 )
 
-ALL_TABLES: dict[str, TableSpec] = {s.name: s for s in RAW_TABLES + (PIPELINE_RUNS, FEED_PAYLOADS)}
+ALL_TABLES: dict[str, TableSpec] = {s.name: s for s in RAW_TABLES + (PIPELINE_RUNS, FEED_PAYLOADS, FEED_REQUESTS)}

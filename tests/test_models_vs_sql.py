@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from feedwright import catalog as C
-from feedwright.plans import checks, marts, monitoring, payload_checks, staging
+from feedwright.plans import checks, marts, monitoring, payload_checks, staging, thefts
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -44,6 +44,7 @@ CASES = [
     ("station_availability", C.station_availability, marts.STATION_DAILY_AVAILABILITY_SQL),
     ("air_quality_exposure", C.air_quality_exposure, marts.AIR_QUALITY_DAILY_STATS_SQL),
     ("missing_hours", C.missing_hours, marts.BACKFILL_GAPS_SQL),
+    ("bike_thefts_near_stations", C.bike_thefts_near_stations, thefts.STATION_BIKE_THEFTS_SQL),
 ]
 
 
