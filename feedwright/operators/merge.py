@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from feedwright.specs import TableSpec
 
-# Largest batch, in rows, whose keys are broadcast to probe the target.
-BROADCAST_KEY_ROWS = 2_000_000
+
+#: The range of a batch's key columns, by column.
+Bounds = dict[str, tuple]
 
 
 def _order(order: Sequence[str | Column]) -> Column:
@@ -37,35 +38,31 @@ def last_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str | Column
     return picked.select(*key, "_row.*").select(*df.columns)
 
 
-def absent_from(batch: DataFrame, target: DataFrame, key: Sequence[str], batch_rows: int | None = None,
-                broadcast_rows: int = BROADCAST_KEY_ROWS, bounds: tuple | None = None) -> DataFrame:
+def absent_from(batch: DataFrame, target: DataFrame, key: Sequence[str], bounds: Bounds | None = None) -> DataFrame:
     """Rows of ``batch`` whose key does not occur in ``target`` (keys compare with ``=``).
 
-    When the batch is known to be small, its keys are broadcast to find the
-    target keys it hits, so the large target is scanned once, key columns
-    only, without a shuffle; the anti join then runs between two small sides.
-    Larger batches use a shuffled anti join, where adaptive execution splits
-    skewed keys.  ``bounds`` = (lo, hi) of the first key column over the
-    batch restricts the target scan to that range, so Parquet statistics
-    skip files and row groups that cannot match; see :func:`bound` for times.
+    First the target keys that the batch hits are found, then the batch loses
+    those.  So the large target is scanned once, key columns only, and Spark
+    broadcasts the batch's keys where their size allows it and splits skewed
+    keys where not.  ``bounds`` gives the range of key columns over the batch
+    (see :func:`key_bounds`) and restricts the target scan, so that Parquet
+    statistics skip files and row groups that cannot match.
     """
     key = list(key)
     target_keys = target.select(*key)
-    if bounds is not None and bounds[0] is not None:
-        first, is_time = F.col(key[0]), target.schema[key[0]].dataType.typeName() == "timestamp"
-        lo, hi = (F.timestamp_micros(F.lit(b)) if is_time else F.lit(b) for b in bounds)
-        target_keys = target_keys.filter((first >= lo) & (first <= hi))
-    # Target keys are deduplicated before any shuffle: a key repeated in a large share of the target
-    # collapses map-side instead of landing in one task.  Repeats in the broadcast batch keys need no
-    # dedupe: they change neither the semi nor the anti join.
-    if batch_rows is not None and batch_rows <= broadcast_rows:
-        hits = target_keys.join(F.broadcast(batch.select(*key)), key, "left_semi").dropDuplicates(key)
-        return batch.join(hits, key, "left_anti")
-    return batch.join(target_keys.dropDuplicates(key), key, "left_anti")
+    for column, (lo, hi) in (bounds or {}).items():
+        if lo is not None:
+            is_time = target.schema[column].dataType.typeName() == "timestamp"
+            lo, hi = (F.timestamp_micros(F.lit(b)) if is_time else F.lit(b) for b in (lo, hi))
+            target_keys = target_keys.filter((F.col(column) >= lo) & (F.col(column) <= hi))
+    # Deduplicated before any further shuffle: a key repeated in a large share of the target
+    # collapses map-side instead of landing in one task.
+    hits = target_keys.join(batch.select(*key), key, "left_semi").dropDuplicates(key)
+    return batch.join(hits, key, "left_anti")
 
 
 def insert_if_absent(batch: DataFrame, target: DataFrame, key: Sequence[str], order: Sequence[str | Column],
-                     dedupe: bool = True, batch_rows: int | None = None, bounds: tuple | None = None) -> DataFrame:
+                     dedupe: bool = True, bounds: Bounds | None = None) -> DataFrame:
     """The rows an insert-if-absent merge adds: first write wins.
 
     With ``dedupe`` the batch keeps one row per key, the first by ``order``
@@ -75,11 +72,11 @@ def insert_if_absent(batch: DataFrame, target: DataFrame, key: Sequence[str], or
     :func:`literal_insert`.
     """
     rows = first_per_key(batch, key, order) if dedupe else batch
-    return absent_from(rows, target, key, batch_rows, bounds=bounds)
+    return absent_from(rows, target, key, bounds)
 
 
 def literal_insert(batch: DataFrame, target: DataFrame, key: Sequence[str], run_order: Sequence[str],
-                   batch_rows: int | None = None, bounds: tuple | None = None) -> DataFrame:
+                   bounds: Bounds | None = None) -> DataFrame:
     """Insert-only merge without in-batch dedupe, run after run.
 
     Each key is inserted by the first run (by ``run_order``) that holds it,
@@ -89,38 +86,24 @@ def literal_insert(batch: DataFrame, target: DataFrame, key: Sequence[str], run_
     first_run = batch.groupBy(*key).agg(F.min(_order(run_order)).alias("_first"))
     tagged = batch.withColumn("_run", _order(run_order))
     kept = tagged.join(first_run, key, "inner").filter(F.col("_run") == F.col("_first")).drop("_run", "_first")
-    return absent_from(kept, target, key, batch_rows, bounds=bounds)
+    return absent_from(kept, target, key, bounds)
 
 
 ORDERABLE = ("long", "integer", "short", "byte", "double", "float", "date", "timestamp")
 
 
-def orderable(df: DataFrame, column: str) -> bool:
-    """Whether a column's type has a meaningful range for Parquet statistics (numbers, dates, times)."""
-    return df.schema[column].dataType.typeName() in ORDERABLE
-
-
-def bound(value: Column, key_type: str) -> Column:
-    """A bound of a key column in a form that Python can hold exactly.
+def key_bounds(batch: DataFrame, key: Sequence[str]) -> Bounds:
+    """The smallest and largest value of each key column that holds numbers, dates or times.
 
     Times travel as microseconds since 1970: as Python datetimes they would
     pass through the local zone, in which an hour of each autumn is ambiguous.
     """
-    return F.unix_micros(value) if key_type == "timestamp" else value
-
-
-def key_profile(batch: DataFrame, key: Sequence[str]) -> tuple[int, tuple | None]:
-    """Row count of the batch and the (min, max) of its first key column, from one small aggregate.
-
-    The range is only taken for orderable key types (numbers, dates, times).
-    """
-    first = batch.schema[key[0]].dataType
-    orderable = first.typeName() in ORDERABLE
-    aggs = [F.count(F.lit(1)).alias("n")]
-    if orderable:
-        aggs += [bound(F.min(key[0]), first.typeName()).alias("lo"), bound(F.max(key[0]), first.typeName()).alias("hi")]
-    row = batch.agg(*aggs).first()
-    return int(row["n"]), ((row["lo"], row["hi"]) if orderable else None)
+    kinds = {c: batch.schema[c].dataType.typeName() for c in key}
+    bounded = {c: F.unix_micros(c) if kind == "timestamp" else F.col(c) for c, kind in kinds.items() if kind in ORDERABLE}
+    if not bounded:
+        return {}
+    row = batch.agg(*[f(c) for c in bounded.values() for f in (F.min, F.max)]).first()
+    return {c: (row[2 * k], row[2 * k + 1]) for k, c in enumerate(bounded)}
 
 
 def upsert(target: DataFrame, batch: DataFrame, key: Sequence[str], order: Sequence[str | Column]) -> DataFrame:

@@ -110,12 +110,8 @@ def ingest_runs(wh: Warehouse, payloads: DataFrame, feed: Feed, *, gate: bool =
     batch_cols = ["request_id", "payload_id", "run_at", "position", *feed.row_columns]
     batch = _land(feed.rows(runs.filter("run_ok")).select(*batch_cols), f"{stage}/batch")
 
-    # 2. every run's report, from one grouped aggregate; it also gives each run's key range for the merge
-    bounded = M.orderable(batch, spec.key[0])
-    key_type = batch.schema[spec.key[0]].dataType.typeName()
-    keep = ("key_lo", "key_hi") if bounded else ()
-    reports = report_from_counts(rule_counts(batch, spec, by=("request_id",), key_bounds=bounded), spec,
-                                 by=("request_id",), keep=keep)
+    # 2. every run's report, from one grouped aggregate
+    reports = report_from_counts(rule_counts(batch, spec, by=("request_id",)), spec, by=("request_id",))
     judged = run_info.join(reports, "request_id", "left")
     ok = F.col("run_ok")
     passed = F.coalesce(F.col("passed"), F.lit(True))
@@ -129,7 +125,6 @@ def ingest_runs(wh: Warehouse, payloads: DataFrame, feed: Feed, *, gate: bool =
         F.when(ok, F.coalesce("null_violations", _empty_texts())).otherwise(_empty_texts()).alias("null_violations"),
         F.when(ok, F.coalesce("range_violations", _empty_texts())).otherwise(_empty_texts())
         .alias("range_violations"),
-        *keep,
     )
     outcome = _land(outcome, f"{stage}/runs")
     runs.unpersist()
@@ -137,15 +132,8 @@ def ingest_runs(wh: Warehouse, payloads: DataFrame, feed: Feed, *, gate: bool =
     # 3. merge the rows of loading runs
     loading = outcome.filter(F.col("status") == "success").select("request_id")
     candidates = batch.join(loading, "request_id", "left_semi")
-    # the loading batch's size and key range, read from the small verdict table instead of the batch
-    loaded = outcome.filter(F.col("status") == "success").agg(
-        F.coalesce(F.sum("rows_extracted"), F.lit(0)).alias("n"),
-        *([M.bound(F.min("key_lo"), key_type).alias("lo"), M.bound(F.max("key_hi"), key_type).alias("hi")]
-          if bounded else [])).first()
-    batch_rows = int(loaded["n"])
-    bounds = (loaded["lo"], loaded["hi"]) if bounded else None
     source = F.lit(spec.source_tag)
-    if batch_rows == 0:
+    if outcome.filter("status = 'success' and rows_extracted > 0").isEmpty():
         # nothing loads: leave the table as it is, with no rewrite and no empty append
         inserted = _stamp(candidates.filter(F.lit(False)), spec, F.col("run_at"), source)
     elif spec.write_mode == "upsert":
@@ -153,10 +141,11 @@ def ingest_runs(wh: Warehouse, payloads: DataFrame, feed: Feed, *, gate: bool =
     else:
         target = wh.read(spec)
         order = [*RUN_ORDER, "position"]
+        bounds = M.key_bounds(candidates, spec.key)
         if dedupe:
-            new = M.insert_if_absent(candidates, target, spec.key, order, True, batch_rows, bounds)
+            new = M.insert_if_absent(candidates, target, spec.key, order, True, bounds)
         else:
-            new = M.literal_insert(candidates, target, spec.key, RUN_ORDER, batch_rows, bounds)
+            new = M.literal_insert(candidates, target, spec.key, RUN_ORDER, bounds)
         new = _stamp(new, spec, F.col("run_at"), source)
         inserted = _land(new, f"{stage}/inserted")
         # 4. append the landed rows
@@ -289,8 +278,7 @@ def backfill(wh: Warehouse, requests: DataFrame, feed: Feed, source_tag: str, in
     batch_cols = ["request_id", "payload_id", "run_at", "position", *feed.row_columns]
     batch = _land(feed.rows(runs.filter("run_ok")).select(*batch_cols), f"{stage}/batch")
     runs.unpersist()
-    batch_rows, bounds = M.key_profile(batch, spec.key)
-    new = M.insert_if_absent(batch, wh.read(spec), spec.key, [*RUN_ORDER, "position"], True, batch_rows, bounds)
+    new = M.insert_if_absent(batch, wh.read(spec), spec.key, [*RUN_ORDER, "position"], True, M.key_bounds(batch, spec.key))
     stamp_time = F.lit(ingested_at) if ingested_at is not None else F.current_timestamp()
     inserted = _land(_stamp(new, spec, stamp_time, F.lit(source_tag)), f"{stage}/inserted")
     wh.append(spec, inserted)

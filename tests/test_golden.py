@@ -66,22 +66,21 @@ def _kv(spark, rows):
 def test_merges_first_write_wins_and_upsert(spark):
     target = _kv(spark, [(1, "a", 0), (2, "b", 1)])
     batch = _kv(spark, [(2, "x", 0), (3, "c", 1), (3, "d", 2)])
-    ins = M.insert_if_absent(batch, target, ["k"], ["pos"], batch_rows=3)
+    ins = M.insert_if_absent(batch, target, ["k"], ["pos"])
     assert sorted(map(tuple, ins.select("k", "v").collect())) == [(3, "c")]
-    literal = M.literal_insert(batch.withColumn("run", F.lit(1)), target, ["k"], ["run"], batch_rows=3)
+    literal = M.literal_insert(batch.withColumn("run", F.lit(1)), target, ["k"], ["run"])
     assert sorted(map(tuple, literal.select("k", "v").collect())) == [(3, "c"), (3, "d")]
     within = M.first_per_key(batch, ["k"], ["pos"])
     up = M.upsert(target, within, ["k"], ["pos"])
     assert sorted(map(tuple, up.select("k", "v").collect())) == [(1, "a"), (2, "x"), (3, "c")]
     # a replay of the insert finds every key present
     after = target.unionByName(ins)
-    assert M.insert_if_absent(batch, after, ["k"], ["pos"], batch_rows=3).count() == 0
+    assert M.insert_if_absent(batch, after, ["k"], ["pos"]).count() == 0
 
 
 def test_null_keys_never_match_the_target(spark):
     target = _kv(spark, [(None, "a", 0)])
     batch = _kv(spark, [(None, "b", 0)])
-    assert M.insert_if_absent(batch, target, ["k"], ["pos"], batch_rows=1).count() == 1
     assert M.insert_if_absent(batch, target, ["k"], ["pos"]).count() == 1
 
 

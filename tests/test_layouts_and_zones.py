@@ -23,8 +23,8 @@ def test_merge_bounds_in_the_autumn_hour(spark, monkeypatch):
     time.tzset()
     try:
         rows = spark.sql("select timestamp'2026-10-25 00:30:00' as hour, 'London' as city")
-        count, bounds = merge.key_profile(rows, ["hour", "city"])
-        assert merge.absent_from(rows, rows, ["hour", "city"], count, bounds=bounds).count() == 0
+        bounds = merge.key_bounds(rows, ["hour", "city"])
+        assert merge.absent_from(rows, rows, ["hour", "city"], bounds).count() == 0
     finally:
         monkeypatch.undo()
         time.tzset()

@@ -46,7 +46,7 @@ def test_body_is_parsed_once(spark, sf001):
 def test_small_batch_probes_target_by_broadcast(spark, sf001):
     target = read_table(spark, sf001, "raw_crime")
     batch = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "crime_id bigint, category string")
-    p = plan(M.absent_from(batch, target, ["crime_id"], batch_rows=3, bounds=(1, 2)))
+    p = plan(M.absent_from(batch, target, ["crime_id"], bounds={"crime_id": (1, 2)}))
     assert "BroadcastHashJoin" in p
     assert "ReadSchema: struct<crime_id:bigint>" in p
     assert "GreaterThanOrEqual(crime_id,1), LessThanOrEqual(crime_id,2)" in p

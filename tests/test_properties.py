@@ -53,11 +53,11 @@ def test_insert_is_idempotent_and_keeps_keys_unique(spark, old, new):
     batch = spark.createDataFrame([(T0 + dt.timedelta(hours=h), c, t, i) for i, (h, c, t) in enumerate(new)],
                                   schema).repartition(2)
     key = ["forecast_date", "location_city"]
-    once = M.insert_if_absent(batch, target, key, ["pos"], batch_rows=len(new)).drop("pos")
+    once = M.insert_if_absent(batch, target, key, ["pos"]).drop("pos")
     keys = [tuple(r) for r in once.select(*key).collect()]
     assert len(keys) == len(set(keys))
     merged = target.unionByName(once)
-    assert M.insert_if_absent(batch, merged, key, ["pos"], batch_rows=len(new)).count() == 0
+    assert M.insert_if_absent(batch, merged, key, ["pos"]).count() == 0
     assert M.insert_if_absent(batch, target, key, ["pos"]).count() == once.count()
 
 
