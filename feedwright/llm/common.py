@@ -101,6 +101,14 @@ def word_hashes(text: bytes, lower: bool = False) -> np.ndarray:
     return np.concatenate(parts) if parts else np.zeros(0, np.uint64)
 
 
+def run_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run of words from a start up to an end."""
+    total = np.zeros(len(words) + 1, dtype=np.uint64)
+    np.cumsum(words * _power("up", _BASE, len(words))[:len(words)], out=total[1:])
+    back = _power("down", pow(_BASE, -1, 1 << 64), len(words))
+    return mix((total[ends] - total[starts]) * back[starts] + (ends - starts).astype(np.uint64))
+
+
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
     """The distinct hashes, sorted, of all runs of ``size`` words; of the whole sequence if it is shorter."""
     size = min(size, len(words))

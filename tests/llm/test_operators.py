@@ -198,5 +198,40 @@ def test_repeated_passages(spark, docs, empty):
     for window in (1, 2):
         got = by_id(repeated_passages.without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), window=window))
         assert {i: r["text"] for i, r in got.items()} == {1: rows[0][1], 2: "begin\nend", 3: rows[2][1], 4: None}
-    assert {i for i, r in by_id(repeated_passages.without_repeated_passages(docs)).items() if r["lines_removed"]} == {2}
+    # Text 3 lacks one word in the middle of its line; the runs before and after it repeat text 1.
+    assert {i: (r["words_removed"], r["lines_removed"]) for i, r in by_id(repeated_passages.without_repeated_passages(docs)).items()
+            if r["words_removed"]} == {2: (120, 1), 3: (119, 1)}
     assert repeated_passages.without_repeated_passages(empty).count() == 0
+
+
+def test_repeated_passages_against_plain_comparison(spark):
+    """Passages that begin and end within lines, overlap themselves, or have their first copy in different documents."""
+    rng = np.random.default_rng(11)
+    parts = [[f"{p}{k}" for k in range(70)] for p in "abcde"] + [["ha", "ho"] * 45]
+    texts = []
+    for _ in range(60):
+        words = []
+        for p in rng.integers(0, len(parts), 3):
+            start = rng.integers(0, 30)
+            words += [f"own{rng.integers(1 << 30)}" for _ in range(rng.integers(0, 4))] + parts[p][start:start + rng.integers(20, 90)]
+        texts.append("".join(w + ("\n" if rng.random() < 0.1 else " ") for w in words))
+    seen, left = {}, []
+    for i, text in enumerate(texts):
+        words = text.split()
+        gone = set()
+        for k in range(len(words) - 49):
+            of, first = seen.setdefault(tuple(words[k:k + 50]), (i, k))
+            if (of, first) != (i, k):
+                gone |= set(range(max(k, first + 50) if of == i else k, k + 50))
+        left.append([w for k, w in enumerate(words) if k not in gone])
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    for window in (1, 25):
+        got = by_id(repeated_passages.without_repeated_passages(rows, window=window))
+        assert [got[i]["text"].split() for i in range(len(texts))] == left
+        assert all(got[i]["words_removed"] == len(texts[i].split()) - len(left[i]) for i in got)
+
+
+def test_gaps_keep_line_breaks():
+    for text, start, end, left in (("a b\nc d", 1, 3, "a d"), ("a b c\nd", 1, 3, "a\nd"), ("a\nb c d", 1, 3, "a\nd"), ("a\nb", 1, 2, "a"),
+                                   ("a\nb\n", 1, 2, "a\n"), ("a\nb", 0, 1, "b"), ("a b", 0, 2, "")):
+        assert repeated_passages.without_words(text, [start], [end])[0] == left, text
