@@ -7,6 +7,7 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -165,6 +166,23 @@ def test_language_model(spark, docs, empty):
     assert language_model.score_texts(empty, F.lit(True), model).count() == 0
 
 
+def test_language_model_learns_from_whole_texts(spark):
+    """All tokens of a long text count, in the table of class pairs as in the windows."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    texts = ["the cat sat on the mat " * 300, "a dog", ""]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    classes, logits, _ = language_model.fit_model(rows, model)
+    x, y, lengths = classes.sequences(language_model.subwords([t.encode() for t in texts], model))
+    size = language_model.CLASSES
+    pairs = np.bincount(x * size + y, minlength=(size + 1) * size).reshape(size + 1, size)
+    single = (pairs.sum(axis=0) + 0.5) / (pairs.sum() + 0.5 * size)
+    assert np.allclose(logits, np.log((pairs + 20 * single) / (pairs.sum(axis=1, keepdims=True) + 20)), atol=1e-4)
+    staged = pa.RecordBatch.from_pydict({"classes": [y.astype(np.uint8).tobytes()]})
+    steps = list(language_model._training_steps([staged]))
+    assert sum(scored.sum() for _, _, scored in steps) == len(y) == lengths.sum() > 1800
+    assert sorted(np.concatenate([b[s] for _, b, s in steps])) == sorted(y)
+
+
 def test_pseudonyms(spark, docs, empty):
     # Made up for the test: no real person, card or machine.
     text = "ann@mail.example.com +1 (212) 555-0101 4111111111111111 10.1.2.3 1999-12-31 password=tr0ub4dor v2.0."
