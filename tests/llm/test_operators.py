@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from feedwright.llm import exact_duplicates, fingerprints, language_model, licenses, mixing, pieces, pseudonyms, quality
+from feedwright.llm import attention, exact_duplicates, fingerprints, language_model, licenses, mixing, pieces, pseudonyms, quality
 from feedwright.llm import repeated_passages, similar_documents
 
 SCHEMA = "doc_id long, text string, source string, run string, n long"
@@ -183,6 +183,16 @@ def test_language_model_learns_from_whole_texts(spark):
     assert sorted(np.concatenate([b[s] for _, b, s in steps])) == sorted(y)
 
 
+def test_language_model_keeps_context_and_frequent_subwords():
+    """Each token is scored once, with 16 tokens before it if there are as many; 125 subwords have classes of their own."""
+    at, scored = attention.windows(np.array([500, 3]))
+    assert sorted(at[scored]) == list(range(503))
+    row, column = np.nonzero(scored)
+    assert all(c >= 16 or at[r, 0] in (0, 500) for r, c in zip(row, column))
+    classes = language_model.TokenClasses(np.arange(1000, 0, -1), np.arange(1000) % 2 == 0)
+    assert len(set(classes.of[:125])) == 125
+
+
 def test_pseudonyms(spark, docs, empty):
     # Made up for the test: no real person, card or machine.
     text = "ann@mail.example.com +1 (212) 555-0101 4111111111111111 10.1.2.3 1999-12-31 password=tr0ub4dor v2.0."
