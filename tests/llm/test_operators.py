@@ -219,6 +219,16 @@ def test_licenses(spark, docs, empty):
     assert licenses.find_licenses(docs.unionByName(empty), licenses.NOTICES).count() == 0
 
 
+def test_each_common_license_is_told_from_the_others(spark):
+    rows = [(i, f"{BASE} {notice} {BASE}") for i, notice in enumerate(licenses.NOTICES.values())]
+    got = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string"), licenses.NOTICES).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in got) == list(enumerate(licenses.NOTICES))
+    header = ("This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License "
+              "as published by\nthe Free Software Foundation, either version 3 of the License, or\n(at your option) any later version.")
+    got = licenses.find_licenses(spark.createDataFrame([(1, header)], "doc_id long, text string"), licenses.NOTICES)
+    assert [r["license"] for r in got.collect()] == ["GPL-3.0 header"]
+
+
 def test_repeated_passages(spark, docs, empty):
     lines = [" ".join(f"{p}{k}" for k in range(30)) for p in "pqrs"]
     passage = "\n".join(lines)
