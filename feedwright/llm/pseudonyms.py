@@ -19,10 +19,15 @@ ROUNDS = 8
 PATTERNS = {
     "mail": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     "secret": r"(?<=password=)\S++|\bAKIA[0-9A-Z]{16}\b|\b(?=[0-9]*[a-f])(?=[a-f]*[0-9])[0-9a-f]{32,64}\b",
-    "phone": r"\+\d{1,3} \(\d{3}\) \d{3}-\d{4}(?!\d)",
-    "date": r"(?<!\d)\d{4}-\d\d-\d\d(?!\d)",
+    "account": r"\b(?=(?:[A-Z ]*\d){8})[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
+    "long address": r"(?<![\w:.])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?=[A-Fa-f:]*\d)(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6}"
+                    r"|(?=[A-Fa-f:]*\d)(?:[0-9A-Fa-f]{1,4}:){2,7}:)(?![\w:])",
+    "card": r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{1,3})?|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)",
+    "phone": r"\+\d{1,3}(?:[ .-]?\(\d{1,4}\)|[ .-]?\d{2,4}|[ .-]\d)(?:[ .-]?\d{2,4}){2,4}(?!\d)"
+             r"|(?<![\d.-])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\d]|[.-]\d)",
+    "date": r"(?<!\d)\d{4}-\d\d-\d\d(?!\d)|(?<![\d./])(?:\d{4}[./]\d\d?[./]\d\d?|\d\d?[./-]\d\d?[./-]\d{4})(?![\d]|[./]\d)",
+    "social security number": r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d]|-\d)",
     "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
-    "card": r"(?<!\d)\d{13,19}(?!\d)",
 }
 #: Dates are permuted among the 146,000 days from this one on; others stay as they are.
 FIRST_DAY = "1800-01-01"
@@ -67,26 +72,50 @@ def _sum(digits: Column, doubled: int) -> Column:
     return F.aggregate(F.sequence(F.lit(1), size), F.lit(0), lambda total, k: total + F.floor(value(k) / 10).cast("int") + value(k) % 10)
 
 
+def _in_place(value: Column, digits: Column) -> Column:
+    """``value`` with its digits replaced in turn by ``digits``; all other characters stay."""
+    return _bound(digits, lambda new: F.array_join(F.transform(F.sequence(F.lit(1), F.length(value)), lambda k: F.when(
+        F.substring(value, k, F.lit(1)).rlike("[0-9]"),
+        F.substring(new, F.length(F.regexp_replace(F.substring(value, F.lit(1), k), "[^0-9]", "")), F.lit(1)))
+        .otherwise(F.substring(value, k, F.lit(1)))), ""))
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one found value."""
     digits = F.regexp_replace(value, r"\D", "")
-    body = _bound(permuted_digits(F.substring(value, F.lit(1), F.length(value) - 1), key),
+    body = _bound(permuted_digits(F.substring(digits, F.lit(1), F.length(digits) - 1), key),
                   lambda b: F.concat(b, ((10 - _sum(b, 0) % 10) % 10).cast("string")))
-    card = F.when(_sum(value, 1) % 10 == 0, body).otherwise(permuted_digits(value, key))
-    phone = _bound(permuted_digits(F.substring(digits, F.length(digits) - 9, F.lit(10)), key), lambda p: F.concat(
-        F.substring_index(value, "(", 1), F.lit("("), F.substring(p, 1, 3), F.lit(") "), F.substring(p, 4, 3), F.lit("-"), F.substring(p, 7, 4)))
+    card = _in_place(value, F.when(_sum(digits, 1) % 10 == 0, body).otherwise(permuted_digits(digits, key)))
+    # The country code stays.
+    code = F.greatest(F.length(digits) - 10, F.length(F.regexp_extract(value, r"^\+(\d{1,3})(?!\d)", 1)))
+    phone = _in_place(value, F.concat(F.substring(digits, F.lit(1), code), permuted_digits(F.substring(digits, code + 1, F.length(digits)), key)))
     part = lambda k: F.get(F.split(value, r"\."), F.lit(k)).cast("long")
     address = _bound(feistel(part(0) * 256 + part(1), part(2) * 256 + part(3), F.lit(65536), F.lit(65536), key), lambda p: F.concat_ws(
         ".", F.floor(p["high"] / 256), p["high"] % 256, F.floor(p["low"] / 256), p["low"] % 256))
-    day = F.datediff(F.try_to_timestamp(value, F.lit("yyyy-MM-dd")).cast("date"), F.lit(FIRST_DAY).cast("date"))
+    # The day comes first, unless only the month can.
+    number = lambda k: F.get(F.split(value, "[./-]"), F.lit(k))
+    year_first, month_first = value.rlike(r"^\d{4}"), number(1).try_cast("int") > 12
+    order = lambda year, month, day: F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
+    iso = (F.when(year_first, order(number(0), number(1), number(2))).when(month_first, order(number(2), number(0), number(1)))
+           .otherwise(order(number(2), number(1), number(0))))
+    day = F.datediff(F.try_to_timestamp(iso, F.lit("yyyy-MM-dd")).cast("date"), F.lit(FIRST_DAY).cast("date"))
     moved = _bound(feistel(F.floor(day / DAYS[1]), day % DAYS[1], F.lit(DAYS[0]), F.lit(DAYS[1]), key),
                    lambda p: F.date_add(F.lit(FIRST_DAY).cast("date"), (p["high"] * DAYS[1] + p["low"]).cast("int")).cast("string"))
+    mark = F.regexp_extract(value, "[./-]", 0)
+    moved = _bound(moved, lambda d: F.when(
+        year_first, F.concat_ws("", F.substring(d, 1, 4), mark, F.substring(d, 6, 2), mark, F.substring(d, 9, 2)))
+                   .when(month_first, F.concat_ws("", F.substring(d, 6, 2), mark, F.substring(d, 9, 2), mark, F.substring(d, 1, 4)))
+                   .otherwise(F.concat_ws("", F.substring(d, 9, 2), mark, F.substring(d, 6, 2), mark, F.substring(d, 1, 4))))
     digest = F.sha2(F.concat_ws("|", F.lit(key), value), 256)
     return (F.when(value.contains("@"), F.concat(F.lit("user-"), F.substring(digest, 1, 16), F.lit("@example.org")))
-            .when(value.rlike(r"^\+\d+ \("), phone)
-            .when(value.rlike(r"^\d{4}-\d\d-\d\d$"), F.when(day.between(0, DAYS[0] * DAYS[1] - 1), moved).otherwise(value))
+            .when(value.rlike(f"^{PATTERNS['account']}$"), _in_place(value, permuted_digits(digits, key)))
+            .when(value.rlike(r"^[0-9A-Fa-f:]*:[0-9A-Fa-f:]*:[0-9A-Fa-f:]*$"), F.regexp_replace(F.substring(digest, 1, 32), "(.{4})(?=.)", "$1:"))
+            .when(value.rlike(r"^(\d{4}[./-]\d\d?[./-]\d\d?|\d\d?[./-]\d\d?[./-]\d{4})$"),
+                  F.when(day.between(0, DAYS[0] * DAYS[1] - 1), moved).otherwise(value))
             .when(value.rlike(r"^\d+(\.\d+){3}$"), address)
-            .when(value.rlike(r"^\d{13,19}$"), card)
+            .when(value.rlike(r"^\d{3}-\d\d-\d{4}$"), _in_place(value, permuted_digits(digits, key)))
+            .when(value.rlike(r"^(\+\d[\d ().-]{5,}$|\(?\d{3}\)?[ .-]?\d{3}[ .-]\d{4}$)"), phone)
+            .when(value.rlike(r"^\d[\d -]+$") & F.length(digits).between(13, 19), card)
             .otherwise(F.substring(digest, F.lit(1), F.least(F.length(value), F.lit(64)))))
 
 

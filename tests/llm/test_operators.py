@@ -206,6 +206,21 @@ def test_pseudonyms(spark, docs, empty):
     assert pseudonyms.pseudonymize(docs, "k").filter("replaced > 0").count() == 0 and pseudonyms.pseudonymize(empty, "k").count() == 0
 
 
+def test_pseudonyms_keep_usual_formats(spark):
+    # Made up for the test: no real person, card, account or machine.
+    values = ["4111 1111 1111 1111", "4111-1111-1111-1111", "(212) 555-0101", "212-555-0101", "+44 20 7946 0958", "31/12/1999", "12.31.1999",
+              "078-05-1120", "GB29 NWBK 6016 1331 9268 19", "2001:db8::8a2e:370:7334", "+1 (212) 555-0101", "1999/12/31"]
+    rows = spark.createDataFrame([(i, f"a {v}, b") for i, v in enumerate(values)], "doc_id long, text string")
+    got = by_id(pseudonyms.pseudonymize(rows, "k"))
+    new = [got[i]["text"][2:-3] for i in range(len(values))]
+    assert all(got[i]["replaced"] == 1 and new[i] != v for i, v in enumerate(values)), new
+    assert all(re.sub(r"\d", "0", n) == re.sub(r"\d", "0", v) for n, v in zip(new, values) if "::" not in v), new
+    assert new[0].replace(" ", "-") == new[1] and new[2][-8:] == new[3][-8:] == new[10][-8:] and new[4].startswith("+44 ")
+    assert re.fullmatch("([0-9a-f]{4}:){7}[0-9a-f]{4}", new[9])
+    secret = spark.createDataFrame([(1, "password=AB12CDEF"), (2, "password=+hunter")], "doc_id long, text string")
+    assert not any(part in r["text"] for r in pseudonyms.pseudonymize(secret, "k").collect() for part in ("CDEF", "hunter"))
+
+
 def test_permutation_is_one_to_one(spark):
     numbers = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("d"))
     new = {r[0] for r in numbers.select(pseudonyms.permuted_digits(F.col("d"), "k")).collect()}
