@@ -318,18 +318,16 @@ def _warehouse(spark: SparkSession, data_dir: str, job: str) -> Warehouse:
     return Warehouse.over_folder(spark, data_dir, job_folder(spark, job))
 
 
-def _refresher(spark: SparkSession, as_of=NEWS_AS_OF):
-    def run(wh: Warehouse) -> DataFrame:
-        raw = {s.name: wh.read(s) for s in RAW_TABLES}
-        return refresh.refresh_marts(spark, raw, f"{wh.root}/marts", as_of)
-    return run
+def mart_refresh(wh: Warehouse) -> DataFrame:
+    """Rebuild the staging views and marts from the warehouse's tables, after a load."""
+    return refresh.refresh_marts(wh.spark, {s.name: wh.read(s) for s in RAW_TABLES}, f"{wh.root}/marts", NEWS_AS_OF)
 
 
 def _daily(feed: D.Feed, with_refresh: bool = False):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
         wh = _warehouse(spark, data_dir, f"ingest_{feed.name}")
         return ingest.ingest_daily(wh, _payloads(spark, data_dir), feed,
-                                   refresh=_refresher(spark) if with_refresh else None)
+                                   refresh=mart_refresh if with_refresh else None)
     job.__name__ = f"ingest_{feed.name}"
     job.__doc__ = f"Gated, audited daily ingest of landed {feed.name} responses; one outcome row per run."
     return job
@@ -347,7 +345,7 @@ ingest_crime = _daily(D.CRIME, with_refresh=True)
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All seven daily ingests in schedule order, then the mart refresh; outcomes per table and run."""
     wh = _warehouse(spark, data_dir, "daily_run")
-    return ingest.ingest_all(wh, _payloads(spark, data_dir), refresh=_refresher(spark))
+    return ingest.ingest_all(wh, _payloads(spark, data_dir), refresh=mart_refresh)
 
 
 def landed_batch_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -34,6 +35,7 @@ from feedwright.operators.decode import (
     AIR_QUALITY, BANK_HOLIDAYS, BIKEPOINTS, COUNTRIES, CRIME, NEWS, WEATHER, Feed, stamp,
 )
 from feedwright.operators.quality import report_from_counts, rule_counts
+from feedwright.sources.fetch import fetch_into
 from feedwright.sources.payloads import BACKFILL_MARK, answered_runs, final_attempts, has_past_days, is_backfill
 from feedwright.sources.tables import Warehouse
 from feedwright.specs import PIPELINE_RUNS, TableSpec
@@ -91,13 +93,14 @@ def _stamp(rows: DataFrame, spec: TableSpec, ingested_at: Column, source: Column
 
 
 def ingest_runs(wh: Warehouse, payloads: DataFrame, feed: Feed, *, gate: bool = True, dedupe: bool = True,
-                audit: bool = True, tag: str | None = None) -> IngestResult:
+                audit: bool = True, tag: str | None = None, run_order: Sequence[str | Column] = RUN_ORDER) -> IngestResult:
     """Ingest every daily run of ``feed`` found in ``payloads`` into the warehouse.
 
     ``gate`` applies the quality gate (off: every decodable run loads);
     ``dedupe`` keeps one row per key within the loaded rows (off: the
     literal insert-only merge, every unmatched copy of the first run holding
-    a key); ``audit`` appends one ``pipeline_runs`` row per run.
+    a key); ``audit`` appends one ``pipeline_runs`` row per run; ``run_order``
+    says which of several runs with the same key comes first.
     """
     spec = feed.spec
     tag = tag or spec.name
@@ -137,15 +140,15 @@ def ingest_runs(wh: Warehouse, payloads: DataFrame, feed: Feed, *, gate: bool =
         # nothing loads: leave the table as it is, with no rewrite and no empty append
         inserted = _stamp(candidates.filter(F.lit(False)), spec, F.col("run_at"), source)
     elif spec.write_mode == "upsert":
-        inserted = _upsert(wh, spec, candidates, source, stage)
+        inserted = _upsert(wh, spec, candidates, source, stage, run_order)
     else:
         target = wh.read(spec)
-        order = [*RUN_ORDER, "position"]
+        order = [*run_order, "position"]
         bounds = M.key_bounds(candidates, spec.key)
         if dedupe:
             new = M.insert_if_absent(candidates, target, spec.key, order, True, bounds)
         else:
-            new = M.literal_insert(candidates, target, spec.key, RUN_ORDER, bounds)
+            new = M.literal_insert(candidates, target, spec.key, run_order, bounds)
         new = _stamp(new, spec, F.col("run_at"), source)
         inserted = _land(new, f"{stage}/inserted")
         # 4. append the landed rows
@@ -161,10 +164,11 @@ def ingest_runs(wh: Warehouse, payloads: DataFrame, feed: Feed, *, gate: bool =
     return IngestResult(result.select(*OUTCOME_COLUMNS), inserted)
 
 
-def _upsert(wh: Warehouse, spec: TableSpec, candidates: DataFrame, source: Column, stage: str) -> DataFrame:
+def _upsert(wh: Warehouse, spec: TableSpec, candidates: DataFrame, source: Column, stage: str,
+            run_order: Sequence[str | Column]) -> DataFrame:
     """Replace matching keys with the latest loading run's row (first within a run), else insert."""
     within_run = M.first_per_key(candidates, ["request_id", *spec.key], ["position"])
-    winners = M.last_per_key(within_run, spec.key, list(RUN_ORDER))
+    winners = M.last_per_key(within_run, spec.key, list(run_order))
     stamped = _land(_stamp(winners, spec, F.col("run_at"), source), f"{stage}/upserted")
     target = wh.read(spec)
     kept = target.join(stamped.select(*spec.key), list(spec.key), "left_anti")
@@ -211,11 +215,11 @@ def ingest_daily(wh: Warehouse, payloads: DataFrame, feed: Feed, refresh=None) -
     return result.outcomes
 
 
-def ingest_all(wh: Warehouse, payloads: DataFrame, refresh=None) -> DataFrame:
+def ingest_all(wh: Warehouse, payloads: DataFrame, refresh=None, run_order: Sequence[str | Column] = RUN_ORDER) -> DataFrame:
     """The daily run: every feed in schedule order, then one mart refresh; outcomes with table_name."""
     parts = []
     for feed in DAILY_ORDER:
-        out = ingest_runs(wh, payloads, feed).outcomes
+        out = ingest_runs(wh, payloads, feed, run_order=run_order).outcomes
         parts.append(out.select(F.lit(feed.spec.name).alias("table_name"), *OUTCOME_COLUMNS))
     if refresh is not None:
         try:
@@ -228,6 +232,24 @@ def ingest_all(wh: Warehouse, payloads: DataFrame, refresh=None) -> DataFrame:
     return out
 
 
+def fetch_and_ingest(wh: Warehouse, requests: DataFrame, landing: str, refresh: Callable[[Warehouse], object] | None = None,
+                     **fetching) -> DataFrame:
+    """The daily job from request to raw table: fetch, land, decode, check, load and log.
+
+    ``requests`` are ready to fetch (see :func:`feedwright.sources.requests.to_fetch`)
+    and have whole numbers as ids; each is one run, in the order of those.
+    ``landing`` is the folder for the attempts of this one job: a job that was
+    stopped goes on from there.  ``fetching`` is passed to
+    :func:`feedwright.sources.fetch.fetch_into`.  All loads carry the time of the
+    job's first attempt.  Returns the outcomes as :func:`ingest_all` does.
+    """
+    landed = fetch_into(landing, requests, **fetching)
+    job = landed.agg(F.unix_micros(F.min("fetched_at")).alias("start")).first()
+    payloads = landed.withColumn("fetched_at", F.timestamp_micros(F.lit(job["start"]).cast("long")))
+    outcomes = ingest_all(wh, payloads, refresh, [F.col("request_id").cast("bigint")])
+    return outcomes.withColumn("request_id", F.col("request_id").cast("bigint"))
+
+
 def batch_reports(payloads: DataFrame, feeds: tuple[Feed, ...] = DAILY_ORDER) -> DataFrame:
     """The quality report of every decodable daily batch of ``feeds``, before any merge.
 

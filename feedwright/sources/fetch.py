@@ -8,13 +8,16 @@ bounds the number of concurrent requests against a feed.  Every attempt
 becomes one landed row, in the ``feed_payloads`` layout; bodies are landed
 as text and decoded later by the Spark decoders.
 
-This is the one place where Python runs row by row on the executors: each
-row is a network call.
+:func:`fetch_into` lands the attempts a part at a time and can be stopped and
+started again: it asks only for what has no final answer yet.
+
+Python runs row by row on the executors here, as each row is a network call.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import json
 import sys
 import time
@@ -30,6 +33,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedwright.session import ship_packages
+from feedwright.sources.tables import read_parquet
+from feedwright.specs import FEED_PAYLOADS
 
 # Public endpoints of the seven feeds and their request timeouts in seconds.
 FEED_ENDPOINTS: dict[str, tuple[str, float]] = {
@@ -55,6 +60,10 @@ ATTEMPT_SCHEMA = T.StructType([
 ])
 
 
+# Characters of response bodies that a task holds before it passes them on.
+HELD_CHARS = 16_000_000
+
+
 @dataclass(frozen=True)
 class Response:
     status: int | None
@@ -107,7 +116,7 @@ def http_transport() -> Transport:
                 return Response(resp.status, resp.read().decode("utf-8", errors="replace"), None)
         except urllib.error.HTTPError as exc:
             return Response(exc.code, None, f"HTTP {exc.code}")
-        except (urllib.error.URLError, TimeoutError, ConnectionError, OSError) as exc:
+        except (OSError, http.client.HTTPException) as exc:  # no connection, no answer in time, or a broken answer
             raise NetworkError(f"{type(exc).__name__}: {exc}") from exc
     return get
 
@@ -119,12 +128,16 @@ def _now() -> dt.datetime:
 
 def fetch_one(req: dict, transport: Transport, policy: RetryPolicy, sleep: Callable[[float], None],
               clock: Callable[[], dt.datetime] = _now) -> list[dict]:
-    """All attempts of one request under the retry policy, as landed rows."""
+    """All attempts of one request under the retry policy, as landed rows.
+
+    Attempts go on after the ``tried`` ones that the request may already have;
+    the transport is told the number of the ``attempt``.
+    """
     rows = []
-    for attempt in range(1, policy.max_attempts + 1):
+    for attempt in range(int(req.get("tried") or 0) + 1, policy.max_attempts + 1):
         fetched_at = clock()
         try:
-            resp = transport(req)
+            resp = transport(req | {"attempt": attempt})
             status, body, error = resp.status, resp.body, resp.error
             if status is not None and status != 200 and error is None:
                 error = f"HTTP {status}"
@@ -152,16 +165,52 @@ def fetch(requests: DataFrame, transport_factory: Callable[[], Transport] = http
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = transport_factory()
+        columns = ATTEMPT_SCHEMA.fieldNames()
         for pdf in batches:
-            out = []
+            out, held = [], 0
             for req in pdf.to_dict("records"):
-                out.extend(fetch_one(req, transport, policy, sleep))
-            yield pd.DataFrame(out, columns=[f.name for f in ATTEMPT_SCHEMA.fields])
+                rows = fetch_one(req, transport, policy, sleep)
+                out.extend(rows)
+                held += sum(len(r["body"] or "") for r in rows)
+                if held > HELD_CHARS:
+                    yield pd.DataFrame(out, columns=columns)
+                    out, held = [], 0
+            yield pd.DataFrame(out, columns=columns)
 
     landed = reqs.mapInPandas(run, ATTEMPT_SCHEMA)
     return landed.select(F.xxhash64("request_id", "attempt").alias("payload_id"), *ATTEMPT_SCHEMA.fieldNames())
 
 
+def unanswered(requests: DataFrame, landed: DataFrame, policy: RetryPolicy = RetryPolicy()) -> DataFrame:
+    """The requests without a final answer among the landed attempts, with the number of attempts ``tried``.
+
+    An answer is final unless it is a server or network error that the policy still retries.
+    """
+    last = landed.groupBy("request_id").agg(F.max("attempt").alias("tried"), F.max_by("http_status", "attempt").alias("status"))
+    retried = (F.col("status").isNull() | (F.col("status") >= 500)) & (F.col("tried") < policy.max_attempts)
+    return (requests.join(last, "request_id", "left").filter(F.col("tried").isNull() | retried)
+            .withColumn("tried", F.coalesce("tried", F.lit(0))).drop("status"))
+
+
+def fetch_into(landing: str, requests: DataFrame, transport_factory: Callable[[], Transport] = http_transport,
+               policy: RetryPolicy = RetryPolicy(), partitions: int | None = None,
+               sleep: Callable[[float], None] = time.sleep, requests_per_write: int = 10_000) -> DataFrame:
+    """Fetch the requests into the folder ``landing`` and return all attempts landed there.
+
+    Answers land ``requests_per_write`` requests at a time.  After a stop, the
+    same call asks only for requests without a final answer, and attempts that
+    landed before count towards the policy's limit.
+    """
+    spark = requests.sparkSession
+    landed = read_parquet(spark, landing, FEED_PAYLOADS.schema)
+    pending = unanswered(requests, landed.select("request_id", "attempt", "http_status"), policy)
+    parts = -(-pending.count() // requests_per_write)
+    for part in range(parts):
+        some = pending.filter(F.pmod(F.xxhash64("request_id"), F.lit(parts)) == part)
+        fetch(some, transport_factory, policy, partitions, sleep).write.mode("append").parquet(landing)
+    return read_parquet(spark, landing, FEED_PAYLOADS.schema)
+
+
 def period_requests(spark, source: str, start: str, end: str, step: str = "1 month", fmt: str = "yyyy-MM",
                     param: str = "date", extra_params: dict | None = None, request_prefix: str | None = None
                     ) -> DataFrame:

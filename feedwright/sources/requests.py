@@ -55,6 +55,11 @@ def _field(text: str) -> Column:
     return F.concat(F.lit(f"{name}="), F.col(value[1:-1]).cast("string")) if value.startswith("{") else F.lit(text)
 
 
+def daily(wanted: DataFrame) -> DataFrame:
+    """The wanted requests that aren't backfills of archived weather or of past days."""
+    return wanted.filter((F.col("source") != "open-meteo-archive") & F.col("past_days").isNull())
+
+
 def build_feed_requests(wanted: DataFrame) -> DataFrame:
     """One request per row: its url, place, unencoded query fields (``name=value``, sorted) and timeout.
 

@@ -3,8 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
+import http.client
+import urllib.request
+from collections import Counter
 
-from feedwright.sources.fetch import NetworkError, Response, RetryPolicy, fetch, fetch_one
+import pytest
+
+from feedwright.sources.fetch import NetworkError, Response, RetryPolicy, fetch, fetch_into, fetch_one, http_transport
 
 
 class Scripted:
@@ -82,6 +88,60 @@ def test_partitioned_fetch_lands_every_attempt(spark):
     assert landed.select("payload_id").distinct().count() == 6
 
 
+def _logging_transport(folder, req):
+    """Notes each call in ``folder``; while a file named ``crash`` is there, request r7 takes the whole task down."""
+    if req["request_id"] == "r7" and (folder / "crash").exists():
+        raise RuntimeError("made-up crash")
+    with open(folder / "calls", "a") as calls:
+        calls.write(f"{req['request_id']} {req['attempt']}\n")
+    return Response(503 if req["request_id"] == "r3" else 200, "{}")
+
+
+class _In:
+    """A transport factory for one folder."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def __call__(self):
+        return functools.partial(_logging_transport, self.folder)
+
+
+def test_fetch_goes_on_after_a_stop(spark, tmp_path):
+    reqs = spark.createDataFrame([(f"r{k}", "src", "http://example.invalid", "{}", 1.0) for k in range(12)],
+                                 "request_id string, source string, url string, params string, timeout_s double")
+    landing = str(tmp_path / "landing")
+    # r5 was asked twice before, and r6 once with a final answer.
+    spark.createDataFrame([("r5", 1, 503), ("r5", 2, None), ("r6", 1, 404)], "request_id string, attempt long, http_status long").write.parquet(landing)
+    (tmp_path / "crash").touch()
+
+    def go():
+        return fetch_into(landing, reqs, _In(tmp_path), sleep=lambda s: None, requests_per_write=2, partitions=1)
+
+    with pytest.raises(Exception, match="made-up crash"):
+        go()
+    before = {(r["request_id"], r["attempt"]) for r in spark.read.parquet(landing).select("request_id", "attempt").collect()}
+    (tmp_path / "crash").unlink()
+    landed = Counter((r["request_id"], r["attempt"]) for r in go().collect())
+    want = {(f"r{k}", 1) for k in range(12)} | {("r3", 2), ("r3", 3), ("r5", 2), ("r5", 3)}
+    assert landed == Counter(want)
+    calls = (tmp_path / "calls").read_text().splitlines()
+    asked_twice = {tuple(c.split()) for c, n in Counter(calls).items() if n > 1}
+    assert not {(i, int(a)) for i, a in asked_twice} & before
+    go()
+    assert (tmp_path / "calls").read_text().splitlines() == calls
+
+
+@pytest.mark.parametrize("error", [http.client.IncompleteRead(b"{"), http.client.BadStatusLine("x"), TimeoutError(), ConnectionResetError()])
+def test_broken_answers_are_network_errors(monkeypatch, error):
+    def urlopen(*args, **kwargs):
+        raise error
+
+    monkeypatch.setattr(urllib.request, "urlopen", urlopen)
+    with pytest.raises(NetworkError):
+        http_transport()({"url": "http://example.invalid"})
+
+
 def test_period_requests_cover_each_month(spark):
     from feedwright.sources.fetch import period_requests
     rows = period_requests(spark, "uk-police", "2025-09-01", "2025-12-01", extra_params={"area": "0"}).collect()
