@@ -481,6 +481,7 @@ def weather_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     q = stream_ingest.ingest_stream(spark, _streamed(data_dir, "feed_payloads"), wh, f"{wh.root}/_checkpoint",
                                     feeds=(D.WEATHER,))
     q.awaitTermination()
+    stream_ingest.ingest_held(wh, _streamed(data_dir, "feed_payloads"), (D.WEATHER,))
     cols = ["location_city", "forecast_date", "request_id"]
     return spark.read.parquet(f"{wh.root}/stream_inserted/raw_weather").select(*cols)
 
@@ -490,6 +491,7 @@ def all_feeds_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _warehouse(spark, data_dir, "stream_ingest")
     q = stream_ingest.ingest_stream(spark, _streamed(data_dir, "feed_payloads"), wh, f"{wh.root}/_checkpoint")
     q.awaitTermination()
+    stream_ingest.ingest_held(wh, _streamed(data_dir, "feed_payloads"))
     return spark.read.parquet(f"{wh.root}/stream_outcomes").select("table_name", *ingest.OUTCOME_COLUMNS)
 
 

@@ -37,7 +37,7 @@ from feedwright.operators.decode import (
 from feedwright.operators.quality import report_from_counts, rule_counts
 from feedwright.sources.fetch import fetch_into
 from feedwright.sources.payloads import BACKFILL_MARK, answered_runs, final_attempts, has_past_days, is_backfill
-from feedwright.sources.tables import Warehouse
+from feedwright.sources.tables import Warehouse, path_exists
 from feedwright.specs import PIPELINE_RUNS, TableSpec
 
 log = logging.getLogger(__name__)
@@ -83,9 +83,14 @@ def _empty_texts() -> Column:
 
 
 def _land(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to a job-owned staging path and read it back (cuts lineage)."""
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Write ``df`` to a job-owned staging path and read it back (cuts lineage).
+
+    What an earlier try of the same step completed there is kept.
+    """
+    spark = df.sparkSession
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def _stamp(rows: DataFrame, spec: TableSpec, ingested_at: Column, source: Column) -> DataFrame:
@@ -93,7 +98,8 @@ def _stamp(rows: DataFrame, spec: TableSpec, ingested_at: Column, source: Column
 
 
 def ingest_runs(wh: Warehouse, payloads: DataFrame, feed: Feed, *, gate: bool = True, dedupe: bool = True,
-                audit: bool = True, tag: str | None = None, run_order: Sequence[str | Column] = RUN_ORDER) -> IngestResult:
+                audit: bool = True, tag: str | None = None, stage: str | None = None,
+                run_order: Sequence[str | Column] = RUN_ORDER) -> IngestResult:
     """Ingest every daily run of ``feed`` found in ``payloads`` into the warehouse.
 
     ``gate`` applies the quality gate (off: every decodable run loads);
@@ -101,10 +107,16 @@ def ingest_runs(wh: Warehouse, payloads: DataFrame, feed: Feed, *, gate: bool =
     literal insert-only merge, every unmatched copy of the first run holding
     a key); ``audit`` appends one ``pipeline_runs`` row per run; ``run_order``
     says which of several runs with the same key comes first.
+
+    ``stage`` names a folder of the warehouse for the steps' results.  A load
+    that broke off goes on from there when it is repeated with the same folder
+    and payloads: what it decided to insert stands, and is appended as far as
+    the table doesn't hold it yet.  So its outcomes are the same after all.
     """
     spec = feed.spec
     tag = tag or spec.name
-    stage = wh.staging(f"{tag}")
+    repeated = stage is not None and path_exists(wh.spark, f"{stage}/inserted/_SUCCESS")
+    stage = stage or wh.staging(f"{tag}")
     # the parsed runs feed both the batch and the run verdicts: keep them so each body is parsed once
     runs = decoded_runs(daily_requests(payloads, feed), feed).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
     run_info = runs.select("request_id", "payload_id", "started_at", "run_at", "run_ok")
@@ -152,7 +164,7 @@ def ingest_runs(wh: Warehouse, payloads: DataFrame, feed: Feed, *, gate: bool =
         new = _stamp(new, spec, F.col("run_at"), source)
         inserted = _land(new, f"{stage}/inserted")
         # 4. append the landed rows
-        wh.append(spec, inserted)
+        wh.append(spec, M.absent_from(inserted, wh.read(spec), spec.key) if repeated else inserted)
 
     counts = inserted.groupBy("request_id").agg(F.count(F.lit(1)).alias("rows_inserted"))
     result = outcome.join(counts, "request_id", "left").withColumn(

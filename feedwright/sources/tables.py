@@ -77,14 +77,9 @@ def read_partitioned(spark: SparkSession, path: str, spec: TableSpec) -> DataFra
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, asked through Spark's own file listing."""
-    try:
-        spark.read.format("text").load(path)
-        return True
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return False
-        raise
+    """Whether a file or folder exists; its content isn't listed."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
 
 
 @dataclass
