@@ -122,9 +122,11 @@ def _with_both(pairs: DataFrame, lists: DataFrame, column: str) -> DataFrame:
 
 
 def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose sets are alike enough."""
+    """The pairs ``a, b`` whose sets are alike enough; only the sets of some pair are moved to be compared."""
+    named = staged(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "compared-sets")
     both = F.size(F.array_intersect("x", "y"))
-    return (_with_both(pairs, sets, "tokens").select("a", "b", both.alias("both"), (F.size("x") + F.size("y") - both).alias("either"))
+    return (_with_both(pairs, sets.join(named, "set_id", "left_semi"), "tokens")
+            .select("a", "b", both.alias("both"), (F.size("x") + F.size("y") - both).alias("either"))
             .filter(F.col("both") * 100 >= F.col("either") * percent).select("a", "b"))
 
 
@@ -160,19 +162,19 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     # A set whose first tokens under the first order are all its own has no partner.
     alone = staged(own, "own-tokens")
     members = nodes.filter("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.min("n").alias("n"))
-    left = (members.join(alone, "set_id", "left").filter(F.coalesce("own", F.lit(0)) < _needed(percent))
-            .select("doc_id").distinct())
+    left = staged(members.join(alone, "set_id", "left").filter(F.coalesce("own", F.lit(0)) < _needed(percent))
+                  .select("doc_id").distinct(), "candidates")
+    # One document stands for each set, so the texts stay where they are read; sets repeat only where ids do.
     texts = docs.select("doc_id", "text").join(left, "doc_id", "left_semi")
-    sets = staged(_sets(texts, size, percent, (1, 2), True).dropDuplicates(["set_id"]), "candidate-sets")
+    sets = staged(_sets(texts, size, percent, (1, 2), True), "candidate-sets")
+    if not sets.groupBy("set_id").count().filter("count > 1").isEmpty():
+        sets = staged(sets.dropDuplicates(["set_id"]), "candidate-sets")
 
     firsts = staged(_first_tokens(sets, 1, percent), "first-tokens")
     others = staged(_first_tokens(sets.join(firsts, "set_id", "left_semi"), 2, percent), "first-tokens")
-    # Of the few sets left, all tokens are counted: what a set has alone, no partner shares.
-    _, alone = _own_tokens(sets.join(others, "set_id", "left_semi"), "tokens")
-    firsts = (firsts.join(others, "set_id", "left_semi").join(alone.withColumnRenamed("own", "alone"), "set_id", "left")
-              .withColumn("alone", F.coalesce("alone", F.lit(0))).filter(F.col("alone") < _needed(percent)))
-    index = staged(firsts.select("set_id", "n", "own", "alone", F.posexplode("first").alias("at", "token"))
-                   .select("token", "set_id", "n", F.greatest("alone", F.col("own") + F.col("at")).alias("place")), "token-index")
+    firsts = firsts.join(others, "set_id", "left_semi")
+    index = staged(firsts.select("set_id", "n", "own", F.posexplode("first").alias("at", "token"))
+                   .select("token", "set_id", "n", (F.col("own") + F.col("at")).alias("place")), "token-index")
 
     heads = staged(index.groupBy("token").agg(F.min(F.struct("place", "set_id", "n")).alias("head"), F.count("*").alias("sets"))
                    .filter("sets > 1").select("token", "head.*"), "token-heads")
