@@ -28,6 +28,10 @@ from feedwright.llm.common import mix, read, shingles, staged, text_bytes, with_
 from feedwright.llm.components import components
 
 
+#: So many document ids are sent to all tasks rather than joined by a shuffle; they take some 100 MB.
+HELD_IDS = 2_000_000
+
+
 def _ranked(percent: int) -> int:
     """One of so many tokens is ranked by frequency under each order: a few more than may have to be shared."""
     return max(1, 80 // (100 - percent)) if percent < 100 else 80
@@ -43,9 +47,12 @@ def _set_id(tokens: np.ndarray) -> int:
 
 
 def _order(tokens: np.ndarray, order: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens that an order ranks by frequency, and as many of the others as may be needed after them."""
+    """The tokens that an order ranks by frequency, and as many of the others as may be needed after them.
+
+    No token is ranked under two orders, unless so many must be shared that there is but one kind.
+    """
     place = mix(tokens + np.uint64(order + 1))
-    ranked = place % np.uint64(_ranked(percent)) == 0
+    ranked = mix(tokens) % np.uint64(_ranked(percent)) == order % _ranked(percent)
     first = _first(len(tokens), percent)
     rest = tokens[~ranked][np.argsort(place[~ranked])[:max(0, first - int(ranked.sum()))]]
     return tokens[ranked], rest
@@ -101,16 +108,22 @@ def _own_tokens(sets: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _first_tokens(sets: DataFrame, order: int, percent: int) -> DataFrame:
-    """The first tokens of each set under an order, without those that no other set has: ``set_id, n, first``."""
+    """The first tokens of each set under an order, without those that no other set has.
+
+    Returns ``set_id, n, own, alone, first``.  ``own`` tokens of this order and ``alone``
+    of all orders so far belong to the set only; with too many of them it has no partner and is left out.
+    """
     counts, own = _own_tokens(sets, f"ranked{order}")
     counts = staged(counts, "token-counts")
+    # Under three orders and more no token is ranked twice, so lone ones add up.
+    alone = F.col("alone") + F.col("own") if _ranked(percent) > 2 else F.greatest("alone", "own")
     ranked = (sets.select("set_id", F.explode(f"ranked{order}").alias("token")).join(counts, "token")
               .groupBy("set_id").agg(F.array_sort(F.collect_list(F.struct("sets", "token"))).alias("shared")))
     return (sets.join(own, "set_id", "left").join(ranked, "set_id", "left")
-            .withColumn("own", F.coalesce("own", F.lit(0)))
-            .withColumn("room", (_needed(percent) - F.col("own")).cast("int")).filter("room > 0")
+            .withColumn("own", F.coalesce("own", F.lit(0))).withColumn("alone", alone)
+            .withColumn("room", (_needed(percent) - F.col("own")).cast("int")).filter((F.col("room") > 0) & (F.col("alone") < _needed(percent)))
             .withColumn("shared", F.coalesce(F.slice("shared", 1, F.col("room")).getField("token"), F.array().cast("array<long>")))
-            .select("set_id", "n", "own", F.concat("shared", f"rest{order}").alias("first"))
+            .select("set_id", "n", "own", "alone", F.concat("shared", f"rest{order}").alias("first"))
             .filter(F.size("first") > 0))
 
 
@@ -121,6 +134,11 @@ def _with_both(pairs: DataFrame, lists: DataFrame, column: str) -> DataFrame:
     return pairs
 
 
+def _named_pairs(pairs: DataFrame) -> DataFrame:
+    """Pairs of sets ``x`` and ``y`` by their ids ``a < b``, once each."""
+    return pairs.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
+
+
 def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose sets are alike enough; only the sets of some pair are moved to be compared."""
     named = staged(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "compared-sets")
@@ -143,6 +161,11 @@ def _near(percent: int) -> Column:
     return (size - apart) * 100 >= (size + apart) * percent
 
 
+def _chosen(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents with the given ids; texts aren't shuffled while a task can hold the ids."""
+    return docs.join(F.broadcast(ids) if ids.count() <= HELD_IDS else ids, "doc_id", "left_semi")
+
+
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Group documents that are linked by alike sets of word n-grams.
 
@@ -160,45 +183,43 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     nodes = staged(_sets(docs, size, percent, (0,), False), "sets")
     _, own = _own_tokens(nodes, "ranked0")
     # A set whose first tokens under the first order are all its own has no partner.
-    alone = staged(own, "own-tokens")
+    own = staged(own, "own-tokens")
     members = nodes.filter("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.min("n").alias("n"))
-    left = staged(members.join(alone, "set_id", "left").filter(F.coalesce("own", F.lit(0)) < _needed(percent))
-                  .select("doc_id").distinct(), "candidates")
-    # One document stands for each set, so the texts stay where they are read; sets repeat only where ids do.
-    texts = docs.select("doc_id", "text").join(left, "doc_id", "left_semi")
-    sets = staged(_sets(texts, size, percent, (1, 2), True), "candidate-sets")
+    left = staged(members.join(own, "set_id", "left").withColumn("own", F.coalesce("own", F.lit(0))).filter(F.col("own") < _needed(percent))
+                  .select("set_id", "doc_id", F.col("own").alias("alone")), "candidates")
+    # One document stands for each set, and texts stay where they are read; sets repeat only where ids do.
+    sets = staged(_sets(_chosen(docs.select("doc_id", "text"), left.select("doc_id")), size, percent, (1, 2), True), "candidate-sets")
     if not sets.groupBy("set_id").count().filter("count > 1").isEmpty():
         sets = staged(sets.dropDuplicates(["set_id"]), "candidate-sets")
 
-    firsts = staged(_first_tokens(sets, 1, percent), "first-tokens")
-    others = staged(_first_tokens(sets.join(firsts, "set_id", "left_semi"), 2, percent), "first-tokens")
-    firsts = firsts.join(others, "set_id", "left_semi")
-    index = staged(firsts.select("set_id", "n", "own", F.posexplode("first").alias("at", "token"))
-                   .select("token", "set_id", "n", (F.col("own") + F.col("at")).alias("place")), "token-index")
-
-    heads = staged(index.groupBy("token").agg(F.min(F.struct("place", "set_id", "n")).alias("head"), F.count("*").alias("sets"))
-                   .filter("sets > 1").select("token", "head.*"), "token-heads")
-    pairs = staged(index.alias("x").join(heads.alias("y"), "token").filter("x.set_id <> y.set_id").filter(_possible(percent))
-                   .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"))
-                   .distinct(), "head-pairs")
-    links = _with_both(pairs, others, "first").filter(F.arrays_overlap("x", "y")).select("a", "b")
-    links = staged(_alike(links, sets, percent), "head-links")
-
+    orders = sets.select("set_id", "n", "ranked1", "rest1", "ranked2", "rest2")
+    firsts = staged(_first_tokens(orders.join(left.select("set_id", "alone"), "set_id"), 1, percent), "first-tokens")
+    others = staged(_first_tokens(orders.join(firsts.select("set_id", "alone"), "set_id"), 2, percent), "first-tokens")
+    firsts = firsts.drop("alone").join(others.select("set_id", "alone"), "set_id")
+    place = F.greatest("alone", F.col("own") + F.col("at"))
+    index = staged(firsts.select("set_id", "n", "own", "alone", F.posexplode("first").alias("at", "token"))
+                   .select("token", "set_id", "n", place.alias("place")), "token-index")
+
+    def alike(pairs: DataFrame) -> DataFrame:
+        named = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+        shared = _with_both(pairs, others.join(named, "set_id", "left_semi"), "first").filter(F.arrays_overlap("x", "y"))
+        return staged(_alike(staged(shared.select("a", "b"), "pairs"), sets, percent), "links")
+
+    # Each token's set with the fewest rarer tokens stands at the centre of its likes, so it is compared with all others first.
+    heads = index.groupBy("token").agg(F.min(F.struct("place", "set_id", "n")).alias("y"), F.count("*").alias("sets")).filter("sets > 1")
+    pairs = index.withColumn("x", F.struct("*")).join(heads.select("token", "y"), "token").filter("x.set_id <> y.set_id").filter(_possible(percent))
+    links = alike(staged(_named_pairs(pairs), "head-pairs"))
     groups = components(links)
+
+    # What is still apart is compared pair by pair.  Parities travel with the tokens, so that few pairs leave the join.
     index = (index.join(groups, index.set_id == groups.node, "left")
              .select("token", "set_id", "n", "place", F.coalesce("label", "set_id").alias("label")))
     mixed = staged(index.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high"))
                    .filter("low < high").select("token"), "open-tokens")
-    # With both orders' first tokens at hand, the join itself emits a pair once, and only if all filters let it pass.
-    lists = firsts.select("set_id", "first").join(others.select("set_id", F.col("first").alias("other")), "set_id").join(
-        sets.select("set_id", "parity"), "set_id")
-    open_index = staged(index.join(mixed, "token", "left_semi").join(lists, "set_id"), "open-index")
-    once = F.get(F.array_intersect("x.first", "y.first"), F.lit(0)) == F.col("x.token")
-    rest = (open_index.alias("x").join(open_index.alias("y"), (F.col("x.token") == F.col("y.token")) & (F.col("x.label") < F.col("y.label"))
-                                       & _possible(percent) & _near(percent) & F.arrays_overlap("x.other", "y.other") & once)
-            .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"))
-            .join(pairs, ["a", "b"], "left_anti"))
-    more = staged(_alike(staged(rest, "open-pairs"), sets, percent), "open-links")
+    x = (index.join(mixed, "token", "left_semi").join(sets.select("set_id", "parity"), "set_id")
+         .select("token", F.struct("set_id", "n", "place", "label", "parity").alias("x")))
+    apart = x.join(x.withColumnRenamed("x", "y"), "token").filter((F.col("x.label") < F.col("y.label")) & _possible(percent) & _near(percent))
+    more = alike(staged(_named_pairs(apart), "open-pairs"))
     if not more.isEmpty():
         groups = components(links.unionByName(more))
 
