@@ -99,12 +99,17 @@ def _needed(percent: int) -> Column:
     return F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
 
 
-def _own_tokens(sets: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
-    """How many sets have each token of a column, and how many of those tokens each set has alone."""
-    counts = (sets.select("set_id", F.explode(column).alias("token"))
-              .groupBy("token").agg(F.count("*").alias("sets"), F.min("set_id").alias("low"), F.max("set_id").alias("high")))
-    own = counts.filter("low = high").groupBy(F.col("low").alias("set_id")).agg(F.count("*").alias("own"))
-    return counts.filter("low < high").select("token", "sets"), own
+def _token_counts(sets: DataFrame, column: str) -> DataFrame:
+    """How many sets have each token of a column: ``token, sets``, and for a token of one set alone just its ``set_id``."""
+    alone = F.min("set_id") == F.max("set_id")
+    return (sets.select("set_id", F.explode(column).alias("token")).groupBy("token")
+            .agg(F.count("*").alias("sets"), F.when(alone, F.min("set_id")).alias("set_id"))
+            .select(F.when(F.col("set_id").isNull(), F.col("token")).alias("token"), "sets", "set_id"))
+
+
+def _own_tokens(counts: DataFrame) -> DataFrame:
+    """How many of the counted tokens each set has alone."""
+    return counts.filter("set_id is not null").groupBy("set_id").agg(F.count("*").alias("own"))
 
 
 def _first_tokens(sets: DataFrame, order: int, percent: int) -> DataFrame:
@@ -113,18 +118,20 @@ def _first_tokens(sets: DataFrame, order: int, percent: int) -> DataFrame:
     Returns ``set_id, n, own, alone, first``.  ``own`` tokens of this order and ``alone``
     of all orders so far belong to the set only; with too many of them it has no partner and is left out.
     """
-    counts, own = _own_tokens(sets, f"ranked{order}")
-    counts = staged(counts, "token-counts")
+    counts = staged(_token_counts(sets, f"ranked{order}"), "token-counts")
+    own = _own_tokens(counts)
     # Under three orders and more no token is ranked twice, so lone ones add up.
     alone = F.col("alone") + F.col("own") if _ranked(percent) > 2 else F.greatest("alone", "own")
-    ranked = (sets.select("set_id", F.explode(f"ranked{order}").alias("token")).join(counts, "token")
+    kept = staged(sets.select("set_id", "n", "alone").join(own, "set_id", "left").withColumn("own", F.coalesce("own", F.lit(0)))
+                  .withColumn("alone", alone).withColumn("room", (_needed(percent) - F.col("own")).cast("int"))
+                  .filter((F.col("room") > 0) & (F.col("alone") < _needed(percent))), "open-sets")
+    # Only the tokens of sets that may still have a partner are moved again.
+    lists = staged(sets.select("set_id", F.col(f"ranked{order}").alias("ranked"), F.col(f"rest{order}").alias("rest")).join(kept, "set_id"), "open-lists")
+    shared = (lists.select("set_id", F.explode("ranked").alias("token")).join(counts.filter("token is not null").drop("set_id"), "token")
               .groupBy("set_id").agg(F.array_sort(F.collect_list(F.struct("sets", "token"))).alias("shared")))
-    return (sets.join(own, "set_id", "left").join(ranked, "set_id", "left")
-            .withColumn("own", F.coalesce("own", F.lit(0))).withColumn("alone", alone)
-            .withColumn("room", (_needed(percent) - F.col("own")).cast("int")).filter((F.col("room") > 0) & (F.col("alone") < _needed(percent)))
-            .withColumn("shared", F.coalesce(F.slice("shared", 1, F.col("room")).getField("token"), F.array().cast("array<long>")))
-            .select("set_id", "n", "own", "alone", F.concat("shared", f"rest{order}").alias("first"))
-            .filter(F.size("first") > 0))
+    first = F.coalesce(F.slice("shared", 1, F.col("room")).getField("token"), F.array().cast("array<long>"))
+    return (lists.drop("ranked").join(shared, "set_id", "left")
+            .select("set_id", "n", "own", "alone", F.concat(first, "rest").alias("first")).filter(F.size("first") > 0))
 
 
 def _with_both(pairs: DataFrame, lists: DataFrame, column: str) -> DataFrame:
@@ -181,9 +188,8 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     """
     with_python(docs.sparkSession)
     nodes = staged(_sets(docs, size, percent, (0,), False), "sets")
-    _, own = _own_tokens(nodes, "ranked0")
     # A set whose first tokens under the first order are all its own has no partner.
-    own = staged(own, "own-tokens")
+    own = staged(_own_tokens(_token_counts(nodes, "ranked0")), "own-tokens")
     members = nodes.filter("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.min("n").alias("n"))
     left = staged(members.join(own, "set_id", "left").withColumn("own", F.coalesce("own", F.lit(0))).filter(F.col("own") < _needed(percent))
                   .select("set_id", "doc_id", F.col("own").alias("alone")), "candidates")
