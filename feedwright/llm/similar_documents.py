@@ -147,10 +147,9 @@ def _named_pairs(pairs: DataFrame) -> DataFrame:
 
 
 def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose sets are alike enough; only the sets of some pair are moved to be compared."""
-    named = staged(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "compared-sets")
+    """The pairs ``a, b`` whose sets are alike enough."""
     both = F.size(F.array_intersect("x", "y"))
-    return (_with_both(pairs, sets.join(named, "set_id", "left_semi"), "tokens")
+    return (_with_both(pairs, sets, "tokens")
             .select("a", "b", both.alias("both"), (F.size("x") + F.size("y") - both).alias("either"))
             .filter(F.col("both") * 100 >= F.col("either") * percent).select("a", "b"))
 
@@ -194,7 +193,8 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     left = staged(members.join(own, "set_id", "left").withColumn("own", F.coalesce("own", F.lit(0))).filter(F.col("own") < _needed(percent))
                   .select("set_id", "doc_id", F.col("own").alias("alone")), "candidates")
     # One document stands for each set, and texts stay where they are read; sets repeat only where ids do.
-    sets = staged(_sets(_chosen(docs.select("doc_id", "text"), left.select("doc_id")), size, percent, (1, 2), True), "candidate-sets")
+    texts = docs.select("doc_id", "text")
+    sets = staged(_sets(_chosen(texts, left.select("doc_id")), size, percent, (1, 2), True).drop("tokens"), "candidate-sets")
     if not sets.groupBy("set_id").count().filter("count > 1").isEmpty():
         sets = staged(sets.dropDuplicates(["set_id"]), "candidate-sets")
 
@@ -209,7 +209,11 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     def alike(pairs: DataFrame) -> DataFrame:
         named = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
         shared = _with_both(pairs, others.join(named, "set_id", "left_semi"), "first").filter(F.arrays_overlap("x", "y"))
-        return staged(_alike(staged(shared.select("a", "b"), "pairs"), sets, percent), "links")
+        shared = staged(shared.select("a", "b"), "pairs")
+        # Whole sets are many times as large as all else, so they are made for these pairs only.
+        named = left.join(shared.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "set_id", "left_semi")
+        whole = _sets(_chosen(texts, staged(named.select("doc_id"), "compared")), size, percent, (), True)
+        return staged(_alike(shared, staged(whole.select("set_id", "tokens").dropDuplicates(["set_id"]), "compared-sets"), percent), "links")
 
     # Each token's set with the fewest rarer tokens stands at the centre of its likes, so it is compared with all others first.
     heads = index.groupBy("token").agg(F.min(F.struct("place", "set_id", "n")).alias("y"), F.count("*").alias("sets")).filter("sets > 1")
