@@ -293,8 +293,7 @@ def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the landed requests of each feed ended, per UTC day of their final attempt."""
-    payloads = _payloads(spark, data_dir)
-    return payload_checks.landing_health(payloads, D.decode_failures(payloads))
+    return payload_checks.landing_health(D.parsed_payloads(_payloads(spark, data_dir)))
 
 
 def crime_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,15 @@
 """Payload-to-table decoders for the seven feeds.
 
-Each feed has two steps over a DataFrame of payload rows (``payload_id``,
-``source``, ``params``, ``fetched_at``, ``body`` and any other columns, which
-are carried along):
+Each feed states three things about its payloads:
 
-* ``parse`` adds ``doc`` (the body read with ``from_json`` against the fields
-  the feed uses) and ``decode_ok`` (the feed's structural rule holds);
+* ``read`` turns a body into ``doc``, the fields that the feed uses;
+* ``valid`` is the feed's structural rule over body and ``doc``;
 * ``rows`` explodes parsed payloads into one row per record, with
-  ``position`` = the record's index in the response.
+  ``position`` = the record's index in the response; other columns of the
+  payload rows are carried along.
+
+:func:`parsed_payloads` reads the payloads of all feeds in one scan, each by its
+own feed's schema.
 
 Only built-in expressions are used, so decoding runs in the JVM, partitioned
 by payload row; no body ever reaches the Spark driver.
@@ -15,8 +17,8 @@ by payload row; no body ever reaches the Spark driver.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +30,7 @@ from feedwright.specs import (
     TableSpec,
 )
 
-_INTERNAL = ("body", "doc", "decode_ok", "answered")
+_INTERNAL = ("body", "doc", "docs", "feed", "decode_ok", "answered")
 
 # Pollutant arrays of the air-quality response and the parameter names they are stored under.
 POLLUTANTS: tuple[tuple[str, str], ...] = (
@@ -68,13 +70,16 @@ WEATHER_DOC = (
 _WEATHER_MEASURES = ("temperature_2m", "windspeed_10m", "weathercode")
 
 
-def parse_weather(df: DataFrame) -> DataFrame:
-    doc = fence(df, F.from_json("body", WEATHER_DOC), "doc")
-    time = F.col("doc.hourly.time")
-    ok = body_is_object(F.col("body")) & time.isNotNull()
+def read_weather(body: Column) -> Column:
+    return F.from_json(body, WEATHER_DOC)
+
+
+def valid_weather(body: Column, doc: Column) -> Column:
+    hourly = doc["hourly"]
+    ok = body_is_object(body) & hourly["time"].isNotNull()
     for m in _WEATHER_MEASURES:
-        ok = ok & _covers(F.col(f"doc.hourly.{m}"), time)
-    return doc.withColumn("decode_ok", F.coalesce(ok, F.lit(False)))
+        ok = ok & _covers(hourly[m], hourly["time"])
+    return ok
 
 
 def weather_rows(parsed: DataFrame) -> DataFrame:
@@ -101,14 +106,16 @@ AIR_DOC = (
 )
 
 
-def parse_air_quality(df: DataFrame) -> DataFrame:
-    doc = fence(df, F.from_json("body", AIR_DOC), "doc")
-    time = F.col("doc.hourly.time")
-    ok = body_is_object(F.col("body")) & time.isNotNull()
+def read_air_quality(body: Column) -> Column:
+    return F.from_json(body, AIR_DOC)
+
+
+def valid_air_quality(body: Column, doc: Column) -> Column:
+    hourly = doc["hourly"]
+    ok = body_is_object(body) & hourly["time"].isNotNull()
     for field, _ in POLLUTANTS:
-        arr = F.col(f"doc.hourly.{field}")
-        ok = ok & (arr.isNull() | (F.size(arr) >= F.size(time)))
-    return doc.withColumn("decode_ok", F.coalesce(ok, F.lit(False)))
+        ok = ok & (hourly[field].isNull() | (F.size(hourly[field]) >= F.size(hourly["time"])))
+    return ok
 
 
 def air_quality_rows(parsed: DataFrame) -> DataFrame:
@@ -140,10 +147,13 @@ NEWS_DOC = (
 )
 
 
-def parse_news(df: DataFrame) -> DataFrame:
+def read_news(body: Column) -> Column:
+    return F.when(body_is_object(body), F.from_json(body, NEWS_DOC))
+
+
+def valid_news(body: Column, doc: Column) -> Column:
     """News has no failing rule; a body that is not an object simply has no articles."""
-    doc = F.when(body_is_object(F.col("body")), F.from_json("body", NEWS_DOC))
-    return fence(df, doc, "doc").withColumn("decode_ok", F.col("body").isNotNull())
+    return body.isNotNull()
 
 
 def news_rows(parsed: DataFrame) -> DataFrame:
@@ -171,13 +181,14 @@ COUNTRY_DOC = (
 )
 
 
-def parse_countries(df: DataFrame) -> DataFrame:
-    doc = fence(df, F.from_json("body", COUNTRY_DOC), "doc")
-    first = F.get(F.col("doc"), 0)
-    ok = body_is_array(F.col("body")) & (F.coalesce(F.size("doc"), F.lit(0)) > 0) \
-        & first.getField("cca2").isNotNull() \
-        & first.getField("name").getField("common").isNotNull()
-    return doc.withColumn("decode_ok", F.coalesce(ok, F.lit(False)))
+def read_countries(body: Column) -> Column:
+    return F.from_json(body, COUNTRY_DOC)
+
+
+def valid_countries(body: Column, doc: Column) -> Column:
+    first = F.get(doc, 0)
+    return (body_is_array(body) & (F.coalesce(F.size(doc), F.lit(0)) > 0) & first["cca2"].isNotNull()
+            & first["name"]["common"].isNotNull())
 
 
 def countries_rows(parsed: DataFrame) -> DataFrame:
@@ -207,10 +218,12 @@ BIKE_DOC = (
 )
 
 
-def parse_bikepoints(df: DataFrame) -> DataFrame:
-    doc = fence(df, F.from_json("body", BIKE_DOC), "doc")
-    ok = body_is_array(F.col("body")) & F.col("doc").isNotNull() & ~F.exists("doc", lambda s: s.isNull() | s.getField("id").isNull())
-    return doc.withColumn("decode_ok", F.coalesce(ok, F.lit(False)))
+def read_bikepoints(body: Column) -> Column:
+    return F.from_json(body, BIKE_DOC)
+
+
+def valid_bikepoints(body: Column, doc: Column) -> Column:
+    return body_is_array(body) & doc.isNotNull() & ~F.exists(doc, lambda s: s.isNull() | s["id"].isNull())
 
 
 def _first_property(props: Column, key: str) -> Column:
@@ -242,17 +255,18 @@ def bikepoints_rows(parsed: DataFrame) -> DataFrame:
 HOLIDAY_DOC = "map<string, struct<events: array<map<string,string>>>>"
 
 
-def parse_bank_holidays(df: DataFrame) -> DataFrame:
-    doc = fence(df, F.from_json("body", HOLIDAY_DOC), "doc")
+def read_bank_holidays(body: Column) -> Column:
+    return F.from_json(body, HOLIDAY_DOC)
+
 
+def valid_bank_holidays(body: Column, doc: Column) -> Column:
     def event_ok(e: Column) -> Column:
         return e.isNotNull() & e.getItem("title").isNotNull() & e.getItem("date").isNotNull()
 
     def division_ok(d: Column) -> Column:
         return F.coalesce(F.forall(d.getField("events"), event_ok), F.lit(True))
 
-    ok = body_is_object(F.col("body")) & F.col("doc").isNotNull() & F.forall(F.map_values("doc"), division_ok)
-    return doc.withColumn("decode_ok", F.coalesce(ok, F.lit(False)))
+    return body_is_object(body) & doc.isNotNull() & F.forall(F.map_values(doc), division_ok)
 
 
 def bank_holidays_rows(parsed: DataFrame) -> DataFrame:
@@ -282,10 +296,12 @@ CRIME_DOC = (
 )
 
 
-def parse_crime(df: DataFrame) -> DataFrame:
-    doc = fence(df, F.from_json("body", CRIME_DOC), "doc")
-    ok = body_is_array(F.col("body")) & F.col("doc").isNotNull() & ~F.exists("doc", lambda c: c.isNull() | c.getField("id").isNull())
-    return doc.withColumn("decode_ok", F.coalesce(ok, F.lit(False)))
+def read_crime(body: Column) -> Column:
+    return F.from_json(body, CRIME_DOC)
+
+
+def valid_crime(body: Column, doc: Column) -> Column:
+    return body_is_array(body) & doc.isNotNull() & ~F.exists(doc, lambda c: c.isNull() | c["id"].isNull())
 
 
 def crime_rows(parsed: DataFrame) -> DataFrame:
@@ -316,53 +332,66 @@ class Feed:
     name: str
     sources: tuple[str, ...]
     spec: TableSpec
-    parse: Callable[[DataFrame], DataFrame]
+    read: Callable[[Column], Column]
+    valid: Callable[[Column, Column], Column]
     rows: Callable[[DataFrame], DataFrame]
     row_columns: tuple[str, ...]
 
     def decode(self, payloads: DataFrame) -> DataFrame:
         """Rows of every 200 payload of this feed with valid JSON that meets the feed's rule."""
-        return self.rows(self.parse(answered(payloads, self.sources)).filter("decode_ok"))
-
-    def failures(self, payloads: DataFrame) -> DataFrame:
-        """Payloads with status 200 and valid JSON that break the feed's rule."""
-        return self.parse(answered(payloads, self.sources)).filter(~F.col("decode_ok"))
+        ours = payloads.filter(F.col("source").isin(*self.sources) & (F.col("http_status") == 200))
+        return self.rows(self.documents(parsed_payloads(ours, (self,))))
 
+    def documents(self, parsed: DataFrame) -> DataFrame:
+        """This feed's usable answers among :func:`parsed_payloads`, with their ``doc``."""
+        return parsed.filter((F.col("feed") == self.name) & F.col("decode_ok")).select(
+            *_carried(parsed), F.col(f"docs.{self.name}").alias("doc"))
 
-def answered(payloads: DataFrame, sources: tuple[str, ...]) -> DataFrame:
-    """Payload rows of the given sources with status 200 and one valid JSON body."""
-    ok = payloads.filter(F.col("source").isin(*sources) & (F.col("http_status") == 200))
-    return with_json_valid(ok).filter("json_ok").drop("json_ok")
 
-
-WEATHER = Feed("weather", ("open-meteo", "open-meteo-archive"), RAW_WEATHER, parse_weather, weather_rows,
+WEATHER = Feed("weather", ("open-meteo", "open-meteo-archive"), RAW_WEATHER, read_weather, valid_weather, weather_rows,
                ("location_city", "temperature_2m", "windspeed_10m", "weathercode", "forecast_date"))
-AIR_QUALITY = Feed("air_quality", ("open-meteo-aq",), RAW_AIR_QUALITY, parse_air_quality, air_quality_rows,
+AIR_QUALITY = Feed("air_quality", ("open-meteo-aq",), RAW_AIR_QUALITY, read_air_quality, valid_air_quality, air_quality_rows,
                    ("location_city", "location_id", "parameter", "value", "unit", "measured_at"))
-NEWS = Feed("news", ("newsapi",), RAW_NEWS, parse_news, news_rows,
+NEWS = Feed("news", ("newsapi",), RAW_NEWS, read_news, valid_news, news_rows,
             ("article_id", "title", "description", "url", "published_at", "source_name"))
-COUNTRIES = Feed("countries", ("restcountries",), RAW_COUNTRIES, parse_countries, countries_rows,
+COUNTRIES = Feed("countries", ("restcountries",), RAW_COUNTRIES, read_countries, valid_countries, countries_rows,
                  ("country_code", "country_name", "capital", "population", "area_km2", "region", "languages",
                   "currencies"))
-BIKEPOINTS = Feed("bikepoints", ("tfl-bikepoint",), RAW_TFL_BIKEPOINTS, parse_bikepoints, bikepoints_rows,
+BIKEPOINTS = Feed("bikepoints", ("tfl-bikepoint",), RAW_TFL_BIKEPOINTS, read_bikepoints, valid_bikepoints, bikepoints_rows,
                   ("snapshot_date", "station_id", "station_name", "lat", "lon", "nb_bikes", "nb_empty_docks",
                    "nb_docks"))
-BANK_HOLIDAYS = Feed("bank_holidays", ("gov-uk-bank-holidays",), RAW_BANK_HOLIDAYS, parse_bank_holidays,
+BANK_HOLIDAYS = Feed("bank_holidays", ("gov-uk-bank-holidays",), RAW_BANK_HOLIDAYS, read_bank_holidays, valid_bank_holidays,
                      bank_holidays_rows, ("division", "title", "holiday_date", "notes", "bunting"))
-CRIME = Feed("crime", ("uk-police",), RAW_CRIME, parse_crime, crime_rows,
+CRIME = Feed("crime", ("uk-police",), RAW_CRIME, read_crime, valid_crime, crime_rows,
              ("crime_id", "persistent_id", "category", "location_type", "lat", "lon", "street_name",
               "outcome_status", "month"))
 
 FEEDS: tuple[Feed, ...] = (WEATHER, AIR_QUALITY, NEWS, COUNTRIES, BIKEPOINTS, BANK_HOLIDAYS, CRIME)
 
 
+def parsed_payloads(payloads: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """All payloads in one scan, each read by the schema of its own feed.
+
+    In place of ``body`` come ``feed`` (null for a source of none of ``feeds``),
+    ``answered`` (status 200 and one valid JSON text), ``decode_ok`` (answered,
+    and the feed's rule holds) and ``docs``, a struct with one field per feed, of
+    which only the payload's own is set.  Written as Parquet, a feed's field is
+    read without the others.  Each body is parsed once by its schema.
+    """
+    feed = F.coalesce(*[F.when(F.col("source").isin(*f.sources), F.lit(f.name)) for f in feeds])
+    body = F.col("body")
+    checked = with_json_valid(payloads.withColumns({"feed": feed, "body": F.when(F.col("http_status") == 200, body)}),
+                              name="answered")
+    mine = {f.name: (F.col("feed") == f.name) & F.col("answered") for f in feeds}
+    read = fence(checked, F.struct(*[F.when(mine[f.name], f.read(body)).alias(f.name) for f in feeds]), "docs")
+    valid = F.coalesce(*[F.when(mine[f.name], f.valid(body, F.col("docs")[f.name])) for f in feeds], F.lit(False))
+    return read.withColumn("decode_ok", valid).drop("body")
+
+
 def decode_failures(payloads: DataFrame) -> DataFrame:
     """Every answered payload of every feed that fails its feed's decoding rule."""
-    out = None
-    for feed in FEEDS:
-        part = feed.failures(payloads).select("payload_id", "source", "request_id")
-        out = part if out is None else out.unionByName(part)
-    return out
+    failed = parsed_payloads(payloads).filter("feed is not null and answered and not decode_ok")
+    return failed.select("payload_id", "source", "request_id")
 
 
 def stamp(df: DataFrame, source: Column | str, ingested_at: Column) -> DataFrame:

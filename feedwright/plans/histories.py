@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwright.functions.columns import utc_date
-from feedwright.operators.decode import CRIME, WEATHER, Feed
-from feedwright.plans.ingest import RUN_ORDER, decoded_runs
+from feedwright.operators.decode import CRIME, WEATHER, Feed, parsed_payloads
+from feedwright.plans.ingest import RUN_ORDER, answer_rows, superseded
+from feedwright.sources.payloads import final_attempts
 
 
 def _answers(payloads: DataFrame, feed: Feed) -> DataFrame:
     """Rows of every usable answer of the feed's own source, daily and backfill requests alike."""
     requests = payloads.filter(F.col("source") == feed.sources[0])
-    return feed.rows(decoded_runs(requests, feed).filter("run_ok"))
+    runs = final_attempts(requests).withColumnRenamed("final_payload_id", "payload_id")
+    return answer_rows(parsed_payloads(requests, (feed,)), feed, superseded(requests, runs))
 
 
 def crime_outcome_history(payloads: DataFrame) -> DataFrame:

@@ -6,7 +6,9 @@ Run by run, the job is: decode, validate, gate, merge what is
 absent from the table and from earlier runs, audit.  Because the gate depends
 only on the run's own batch, the whole sequence is computed set-based:
 
-1. decode every run's answer in one pass and land the batch (load buffer);
+1. read every response body once, by the schema of its feed, and land the parsed
+   documents where they are read: bodies are never shuffled, and several feeds
+   share one scan; then land the rows of each run's answer (load buffer);
 2. one grouped aggregate gives every run's quality report;
 3. rows of passing runs keep the first occurrence of each key by run order,
    and an anti join against the freshly read table drops keys already there;
@@ -25,18 +27,18 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.functions.columns import name_based_id
 from feedwright.operators import merge as M
 from feedwright.operators.decode import (
-    AIR_QUALITY, BANK_HOLIDAYS, BIKEPOINTS, COUNTRIES, CRIME, NEWS, WEATHER, Feed, stamp,
+    AIR_QUALITY, BANK_HOLIDAYS, BIKEPOINTS, COUNTRIES, CRIME, NEWS, WEATHER, Feed, parsed_payloads, stamp,
 )
 from feedwright.operators.quality import report_from_counts, rule_counts
+from feedwright.session import job_folder
 from feedwright.sources.fetch import fetch_into
-from feedwright.sources.payloads import BACKFILL_MARK, answered_runs, final_attempts, has_past_days, is_backfill
+from feedwright.sources.payloads import BACKFILL_MARK, final_attempts, has_past_days, is_backfill
 from feedwright.sources.tables import Warehouse, path_exists
 from feedwright.specs import PIPELINE_RUNS, TableSpec
 
@@ -70,12 +72,21 @@ def daily_requests(payloads: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def decoded_runs(requests: DataFrame, feed: Feed) -> DataFrame:
-    """One row per request with its latest answer parsed and ``run_ok`` = answered and decodable."""
-    runs = final_attempts(requests)
-    answers = answered_runs(requests, runs).withColumnRenamed("final_payload_id", "payload_id")
-    parsed = feed.parse(answers)
-    return parsed.withColumn("run_ok", F.col("answered") & F.col("decode_ok"))
+def runs_of(parsed: DataFrame) -> DataFrame:
+    """One row per request with its latest attempt and ``run_ok``: whether that is a usable answer."""
+    runs = final_attempts(parsed, "decode_ok")
+    return runs.withColumnsRenamed({"final_payload_id": "payload_id", "decode_ok": "run_ok"})
+
+
+def superseded(payloads: DataFrame, runs: DataFrame) -> DataFrame:
+    """Ids of the answers that another attempt followed; as an answer ends the attempts, there are few or none."""
+    return payloads.filter("http_status = 200").select("payload_id").join(runs.select("payload_id"), "payload_id", "left_anti")
+
+
+def answer_rows(parsed: DataFrame, feed: Feed, ignored: DataFrame) -> DataFrame:
+    """The decoded rows of every run's usable answer; ``ignored`` comes from :func:`superseded`."""
+    documents = feed.documents(parsed).join(ignored, "payload_id", "left_anti")
+    return feed.rows(documents.withColumn("run_at", F.col("fetched_at")))
 
 
 def _empty_texts() -> Column:
@@ -93,20 +104,34 @@ def _land(df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def _land_batch(parsed: DataFrame, runs: DataFrame, feed: Feed, stage: str) -> DataFrame:
+    """Land the rows of every run's answer.  The ids to ignore are landed first, so that their true size decides the join."""
+    ignored = _land(superseded(parsed, runs), f"{stage}/superseded")
+    columns = ["request_id", "payload_id", "run_at", "position", *feed.row_columns]
+    return _land(answer_rows(parsed, feed, ignored).select(*columns), f"{stage}/batch")
+
+
+def land_documents(payloads: DataFrame, feeds: Sequence[Feed], stage: str) -> DataFrame:
+    """Parse the payloads of ``feeds`` in one scan and land them without their bodies."""
+    sources = [source for feed in feeds for source in feed.sources]
+    return _land(parsed_payloads(payloads.filter(F.col("source").isin(*sources)), feeds), f"{stage}/documents")
+
+
 def _stamp(rows: DataFrame, spec: TableSpec, ingested_at: Column, source: Column) -> DataFrame:
     return stamp(rows, source, ingested_at)
 
 
 def ingest_runs(wh: Warehouse, payloads: DataFrame, feed: Feed, *, gate: bool = True, dedupe: bool = True,
                 audit: bool = True, tag: str | None = None, stage: str | None = None,
-                run_order: Sequence[str | Column] = RUN_ORDER) -> IngestResult:
+                run_order: Sequence[str | Column] = RUN_ORDER, parsed: DataFrame | None = None) -> IngestResult:
     """Ingest every daily run of ``feed`` found in ``payloads`` into the warehouse.
 
     ``gate`` applies the quality gate (off: every decodable run loads);
     ``dedupe`` keeps one row per key within the loaded rows (off: the
     literal insert-only merge, every unmatched copy of the first run holding
     a key); ``audit`` appends one ``pipeline_runs`` row per run; ``run_order``
-    says which of several runs with the same key comes first.
+    says which of several runs with the same key comes first.  ``parsed`` holds
+    the payloads as :func:`land_documents` landed them, where several feeds share them.
 
     ``stage`` names a folder of the warehouse for the steps' results.  A load
     that broke off goes on from there when it is repeated with the same folder
@@ -117,17 +142,16 @@ def ingest_runs(wh: Warehouse, payloads: DataFrame, feed: Feed, *, gate: bool =
     tag = tag or spec.name
     repeated = stage is not None and path_exists(wh.spark, f"{stage}/inserted/_SUCCESS")
     stage = stage or wh.staging(f"{tag}")
-    # the parsed runs feed both the batch and the run verdicts: keep them so each body is parsed once
-    runs = decoded_runs(daily_requests(payloads, feed), feed).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
-    run_info = runs.select("request_id", "payload_id", "started_at", "run_at", "run_ok")
-
-    # 1. land the decoded batch of every decodable run
-    batch_cols = ["request_id", "payload_id", "run_at", "position", *feed.row_columns]
-    batch = _land(feed.rows(runs.filter("run_ok")).select(*batch_cols), f"{stage}/batch")
+    # 1. land the parsed documents and the decoded batch of every decodable run
+    if parsed is None:
+        parsed = land_documents(daily_requests(payloads, feed), (feed,), stage)
+    parsed = daily_requests(parsed, feed)
+    runs = runs_of(parsed)
+    batch = _land_batch(parsed, runs, feed, stage)
 
     # 2. every run's report, from one grouped aggregate
     reports = report_from_counts(rule_counts(batch, spec, by=("request_id",)), spec, by=("request_id",))
-    judged = run_info.join(reports, "request_id", "left")
+    judged = runs.join(reports, "request_id", "left")
     ok = F.col("run_ok")
     passed = F.coalesce(F.col("passed"), F.lit(True))
     status = F.when(~ok, "failed").when(passed | F.lit(not gate), "success").otherwise("warning")
@@ -142,7 +166,6 @@ def ingest_runs(wh: Warehouse, payloads: DataFrame, feed: Feed, *, gate: bool =
         .alias("range_violations"),
     )
     outcome = _land(outcome, f"{stage}/runs")
-    runs.unpersist()
 
     # 3. merge the rows of loading runs
     loading = outcome.filter(F.col("status") == "success").select("request_id")
@@ -230,8 +253,9 @@ def ingest_daily(wh: Warehouse, payloads: DataFrame, feed: Feed, refresh=None) -
 def ingest_all(wh: Warehouse, payloads: DataFrame, refresh=None, run_order: Sequence[str | Column] = RUN_ORDER) -> DataFrame:
     """The daily run: every feed in schedule order, then one mart refresh; outcomes with table_name."""
     parts = []
+    parsed = land_documents(payloads, DAILY_ORDER, wh.staging("daily_run"))
     for feed in DAILY_ORDER:
-        out = ingest_runs(wh, payloads, feed, run_order=run_order).outcomes
+        out = ingest_runs(wh, payloads, feed, run_order=run_order, parsed=parsed).outcomes
         parts.append(out.select(F.lit(feed.spec.name).alias("table_name"), *OUTCOME_COLUMNS))
     if refresh is not None:
         try:
@@ -270,10 +294,12 @@ def batch_reports(payloads: DataFrame, feeds: tuple[Feed, ...] = DAILY_ORDER) ->
     cannot be decoded have no batch and no report; an empty batch passes.
     """
     parts = []
+    landed = land_documents(payloads, feeds, job_folder(payloads.sparkSession, "batch_reports"))
     for feed in feeds:
         spec = feed.spec
-        runs = decoded_runs(daily_requests(payloads, feed), feed)
-        rows = feed.rows(runs.filter("run_ok")).select("request_id", *feed.row_columns)
+        parsed = daily_requests(landed, feed)
+        runs = runs_of(parsed)
+        rows = answer_rows(parsed, feed, superseded(parsed, runs)).select("request_id", *feed.row_columns)
         reports = report_from_counts(rule_counts(rows, spec, by=("request_id",)), spec, by=("request_id",))
         ran = runs.filter("run_ok").select("request_id")
         parts.append(ran.join(reports, "request_id", "left").select(
@@ -303,15 +329,13 @@ def backfill(wh: Warehouse, requests: DataFrame, feed: Feed, source_tag: str, in
     """
     spec = feed.spec
     stage = wh.staging(f"backfill_{spec.name}")
-    runs = decoded_runs(requests, feed).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = land_documents(requests, (feed,), stage)
+    runs = runs_of(parsed)
     skipped = F.col("final_status").isin(*skip_statuses) if skip_statuses else F.lit(False)
     bad = runs.filter(~F.col("run_ok") & ~F.coalesce(skipped, F.lit(False))).select("request_id").take(1)
     if bad:
-        runs.unpersist()
         raise BackfillError(f"{feed.name} backfill request {bad[0]['request_id']} has no usable answer")
-    batch_cols = ["request_id", "payload_id", "run_at", "position", *feed.row_columns]
-    batch = _land(feed.rows(runs.filter("run_ok")).select(*batch_cols), f"{stage}/batch")
-    runs.unpersist()
+    batch = _land_batch(parsed, runs, feed, stage)
     new = M.insert_if_absent(batch, wh.read(spec), spec.key, [*RUN_ORDER, "position"], True, M.key_bounds(batch, spec.key))
     stamp_time = F.lit(ingested_at) if ingested_at is not None else F.current_timestamp()
     inserted = _land(_stamp(new, spec, stamp_time, F.lit(source_tag)), f"{stage}/inserted")

@@ -23,12 +23,13 @@ def retryable(status) -> F.Column:
     return status.isNull() | (status >= 500)
 
 
-def fetch_outcomes(payloads: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+def fetch_outcomes(payloads: DataFrame, max_attempts: int = MAX_ATTEMPTS, carried: tuple[str, ...] = ()) -> DataFrame:
     """Per request: attempts, final status and payload, success, and whether the attempts obey the policy.
 
     The policy: at most ``max_attempts`` attempts numbered 1..n; every
     attempt before the last was retryable; the last is not retryable unless
-    the attempts are exhausted.
+    the attempts are exhausted.  The last attempt's values of the ``carried``
+    columns are added.
     """
     order = F.struct(F.col("attempt"), F.col("fetched_at"), F.col("payload_id"))
     per_request = payloads.groupBy("request_id").agg(
@@ -36,7 +37,7 @@ def fetch_outcomes(payloads: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> Dat
         F.count_distinct("attempt").alias("distinct_attempts"),
         F.min("attempt").alias("first_attempt"),
         F.max("attempt").alias("last_attempt"),
-        F.max_by(F.struct("payload_id", "http_status", "source"), order).alias("final"),
+        F.max_by(F.struct("payload_id", "http_status", "source", *carried), order).alias("final"),
         F.count_if(~retryable(F.col("http_status"))).alias("stopping"),
     )
     final_status = F.col("final.http_status")
@@ -54,36 +55,31 @@ def fetch_outcomes(payloads: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> Dat
         F.coalesce(final_status == 200, F.lit(False)).alias("succeeded"),
         F.col("final.payload_id").alias("final_payload_id"),
         F.coalesce(policy_ok, F.lit(False)).alias("policy_ok"),
+        *[F.col("final")[c].alias(c) for c in carried],
     )
 
 
-def landing_health(payloads: DataFrame, undecodable: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+def landing_health(parsed: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """Per feed source and UTC day of the final attempt: how the landed requests ended.
 
     Columns: source, fetch_date, requests, succeeded, retried (more than one
     attempt), exhausted (retries used up on a retryable answer), client_errors
     (final 4xx), network_errors (no status), malformed (final 200 without one
     valid JSON body), undecodable (final 200 with valid JSON that breaks the
-    feed's rule, given as ``undecodable`` payload ids) and policy_violations.
+    feed's rule) and policy_violations.  ``parsed`` comes from
+    :func:`feedwright.operators.decode.parsed_payloads`, so one scan tells it all.
     """
-    outcomes = fetch_outcomes(payloads, max_attempts)
-    finals = payloads.select(F.col("payload_id").alias("final_payload_id"), "fetched_at", "http_status", "body")
-    bad_json = malformed_payloads(payloads).select(F.col("payload_id").alias("final_payload_id"),
-                                                   F.lit(True).alias("is_malformed"))
-    bad_rule = undecodable.select(F.col("payload_id").alias("final_payload_id"),
-                                  F.lit(True).alias("is_undecodable"))
-    joined = (outcomes.join(finals.drop("body"), "final_payload_id", "left")
-              .join(bad_json, "final_payload_id", "left").join(bad_rule, "final_payload_id", "left"))
+    outcomes = fetch_outcomes(parsed, max_attempts, ("fetched_at", "feed", "answered", "decode_ok"))
     status = F.col("final_status")
-    return joined.groupBy("source", utc_date(F.col("fetched_at")).alias("fetch_date")).agg(
+    return outcomes.groupBy("source", utc_date(F.col("fetched_at")).alias("fetch_date")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(F.col("succeeded")).alias("succeeded"),
         F.count_if(F.col("attempts") > 1).alias("retried"),
         F.count_if((F.col("attempts") >= max_attempts) & retryable(status)).alias("exhausted"),
         F.count_if((status >= 400) & (status < 500)).alias("client_errors"),
         F.count_if(status.isNull()).alias("network_errors"),
-        F.count_if(F.coalesce(F.col("is_malformed"), F.lit(False))).alias("malformed"),
-        F.count_if(F.coalesce(F.col("is_undecodable"), F.lit(False))).alias("undecodable"),
+        F.count_if((status == 200) & ~F.col("answered")).alias("malformed"),
+        F.count_if(F.col("feed").isNotNull() & F.col("answered") & ~F.col("decode_ok")).alias("undecodable"),
         F.count_if(~F.col("policy_ok")).alias("policy_violations"),
     )
 

@@ -108,19 +108,19 @@ def read_payload_files(spark, path: str, source: str, params: str = "{}") -> Dat
     )
 
 
-def final_attempts(payloads: DataFrame) -> DataFrame:
+def final_attempts(payloads: DataFrame, *carried: str) -> DataFrame:
     """One row per request: its latest attempt and the run times derived from its attempts.
 
     Only the small columns are aggregated, so response bodies never pass
-    through this shuffle; join the bodies back by ``final_payload_id``.
-    Columns: request_id, source, params, attempts, final_payload_id,
-    final_status, started_at (first attempt), run_at (latest attempt).
+    through this shuffle.  Columns: request_id, source, params, attempts,
+    final_payload_id, final_status, started_at (first attempt), run_at (latest
+    attempt), and the latest attempt's values of the ``carried`` columns.
     """
     order = F.struct(F.col("attempt"), F.col("fetched_at"), F.col("payload_id"))
     return (
         payloads.groupBy("request_id")
         .agg(
-            F.max_by(F.struct("payload_id", "http_status", "source", "params", "fetched_at"), order).alias("f"),
+            F.max_by(F.struct("payload_id", "http_status", "source", "params", "fetched_at", *carried), order).alias("f"),
             F.count(F.lit(1)).alias("attempts"),
             F.min("fetched_at").alias("started_at"),
         )
@@ -133,21 +133,6 @@ def final_attempts(payloads: DataFrame) -> DataFrame:
             F.col("f.http_status").alias("final_status"),
             "started_at",
             F.col("f.fetched_at").alias("run_at"),
+            *[F.col("f")[c].alias(c) for c in carried],
         )
     )
-
-
-def answered_runs(payloads: DataFrame, requests: DataFrame) -> DataFrame:
-    """Requests joined to the body of their latest attempt, with a validity flag.
-
-    ``requests`` comes from :func:`final_attempts`.  Adds ``body`` (null unless
-    the latest attempt is a 200) and ``answered`` = latest attempt is a 200
-    with one valid JSON text.
-    """
-    bodies = payloads.filter(F.col("http_status") == 200).select(
-        F.col("payload_id").alias("final_payload_id"), "body", "fetched_at"
-    )
-    joined = with_json_valid(requests.join(bodies, "final_payload_id", "left"))
-    return joined.withColumn(
-        "answered", F.coalesce((F.col("final_status") == 200) & F.col("json_ok"), F.lit(False))
-    ).drop("json_ok")

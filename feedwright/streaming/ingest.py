@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from feedwright.operators.decode import Feed
-from feedwright.plans.ingest import DAILY_ORDER, OUTCOME_COLUMNS, ingest_runs
+from feedwright.plans.ingest import DAILY_ORDER, OUTCOME_COLUMNS, ingest_runs, land_documents
 from feedwright.session import ship_packages
 from feedwright.sources.fetch import RetryPolicy
 from feedwright.sources.tables import Warehouse, nullable_schema, path_exists, read_parquet
@@ -99,9 +99,10 @@ def _ingest_requests(wh: Warehouse, landing: str, feeds: Sequence[Feed], request
         return
     landed = wh.spark.read.schema(nullable_schema(FEED_PAYLOADS.schema)).parquet(landing).select("*", F.col("_metadata.file_path").alias("file"))
     payloads = landed.filter(F.col("file").isin(files)).join(wanted, ["request_id", "attempt", "file"], "left_semi").drop("file")
+    parsed = land_documents(payloads, feeds, f"{wh.root}/stream_steps/{batch}")
     for feed in feeds:
         name = feed.spec.name
-        result = ingest_runs(wh, payloads, feed, stage=f"{wh.root}/stream_steps/{batch}/{name}")
+        result = ingest_runs(wh, payloads, feed, stage=f"{wh.root}/stream_steps/{batch}/{name}", parsed=parsed)
         (result.inserted.select("request_id", *feed.spec.key)
          .write.mode("overwrite").parquet(f"{wh.root}/stream_inserted/{name}/batch={batch}"))
         (result.outcomes.select(F.lit(name).alias("table_name"), *OUTCOME_COLUMNS)

@@ -7,8 +7,10 @@ import io
 
 from feedwright import catalog as C
 from feedwright.operators import merge as M
-from feedwright.operators.decode import FEEDS
+from feedwright.operators.decode import FEEDS, WEATHER, decode_failures, parsed_payloads
 from feedwright.plans import marts
+from feedwright.plans.ingest import answer_rows, runs_of, superseded
+from feedwright.plans.payload_checks import landing_health
 from feedwright.sources.tables import read_table
 
 
@@ -56,3 +58,37 @@ def test_news_mart_pairs_without_a_join(spark, sf001):
     p = plan(marts.mart_news_enriched(C.stg_news(spark, sf001), C.stg_countries(spark, sf001)))
     assert "NestedLoop" not in p and "Cartesian" not in p and "Join" not in p
     assert "Generate inline(Subquery" in p or "inline(Subquery" in p
+
+
+def test_all_feeds_share_one_scan_of_the_landing_zone(spark, sf001):
+    payloads = read_table(spark, sf001, "feed_payloads")
+    for job in (decode_failures(payloads), landing_health(parsed_payloads(payloads))):
+        p = plan(job)
+        assert p.count("Scan parquet") == 2, "once in the tree and once in its details"
+        assert p.count("from_json(ArrayType(StringType") == 1
+
+
+def test_no_exchange_carries_bodies(spark, sf001):
+    weather = read_table(spark, sf001, "feed_payloads").filter("source = 'open-meteo'")
+    parsed = parsed_payloads(weather, (WEATHER,))
+    jobs = (parsed, runs_of(parsed), answer_rows(parsed, WEATHER, superseded(weather, runs_of(parsed))))
+    for job in jobs:
+        for part in plan(job).split("\n\n"):
+            if "Exchange" in part.split("\n")[0] and "Input" in part:
+                assert "body" not in part
+
+
+def test_only_the_last_attempt_of_a_request_is_decoded(spark, sf001):
+    """A made-up request whose answer was followed by another one, and one that ended in an error."""
+    body = '{"hourly": {"time": ["2024-01-01T00:00"], "temperature_2m": [%d], "windspeed_10m": [1], "weathercode": [0]}}'
+    rows = [(1, "open-meteo", "a", 1, "{}", 200, body % 1), (2, "open-meteo", "a", 2, "{}", 200, body % 2),
+            (3, "open-meteo", "b", 1, "{}", 200, body % 3), (4, "open-meteo", "b", 2, "{}", 500, None),
+            (5, "open-meteo", "c", 1, "{}", 200, body % 5 + "]"), (6, "open-meteo", "d", 1, "{}", 200, "[]")]
+    payloads = spark.createDataFrame(rows, "payload_id long, source string, request_id string, attempt long, params string, "
+                                           "http_status long, body string").selectExpr("*", "timestamp'2024-01-01' as fetched_at")
+    parsed = parsed_payloads(payloads)
+    runs = runs_of(parsed)
+    assert {r["request_id"]: r["run_ok"] for r in runs.collect()} == {"a": True, "b": False, "c": False, "d": False}
+    decoded = answer_rows(parsed, WEATHER, superseded(payloads, runs)).select("request_id", "temperature_2m").collect()
+    assert [tuple(r) for r in decoded] == [("a", 2.0)]
+    assert [r["payload_id"] for r in decode_failures(payloads).collect()] == [6]
