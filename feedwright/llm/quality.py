@@ -8,20 +8,20 @@ dictionaries have not seen, turns into a probability.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedwright.llm.common import read, with_python
+from feedwright.llm.common import read, staged, with_python
 
 BLOCK_BYTES = 1000
 DICTIONARY_BYTES = 112_000
 LEVEL = 3
-SAMPLE_BLOCKS = 4
 
 
 @dataclass
@@ -43,10 +43,9 @@ class QualityModel:
             self._compressors = [zstandard.ZstdCompressor(
                 level=LEVEL, dict_data=zstandard.ZstdCompressionDict(d), write_content_size=False, write_dict_id=False)
                 for d in (self.bad, self.good)]
-        data = text.encode()
-        bad, good = (sum(len(c.compress(data[at:at + BLOCK_BYTES])) for at in range(0, len(data), BLOCK_BYTES))
-                     for c in self._compressors)
-        return (bad - good) / max(1, len(data))
+        blocks = _blocks(text)
+        bad, good = (sum(len(c.compress(block)) for block in blocks) for c in self._compressors)
+        return (bad - good) / max(1, sum(map(len, blocks)))
 
     def probability(self, text: str | None) -> float:
         x = self.offset
@@ -56,13 +55,7 @@ class QualityModel:
 
     def score(self, text: Column) -> Column:
         """The probability, 0 to 1, that a text is good, as a column."""
-        model = self
-
-        @F.pandas_udf("double")
-        def quality_score(texts: pd.Series) -> pd.Series:
-            return texts.map(model.probability).astype("float64")
-
-        return quality_score(F.coalesce(text, F.lit("")))
+        return _as_column(self.probability)(F.coalesce(text, F.lit("")))
 
 
 def fit_curve(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
@@ -85,38 +78,53 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 5000) ->
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and
     ``quality`` (1 good, 0 bad, null ignored).  At most ``sample_rows`` rows of
-    each label are used, chosen by a hash of the id, and of each text up to
-    four blocks spread over its whole length; half of the rows make the
-    dictionaries, the other half the curve.  The two labels are weighted as
-    often as they occur in all of ``labels``.  With one label alone, or none,
-    the score is the same for every text: near that label, or 0.5.
+    each label are used, chosen by a hash of the id, and of each the whole
+    text; half of the rows make the dictionaries, which are built on the Spark
+    driver, the other half the curve.  The two labels are weighted as often as
+    they occur in all of ``labels``.  With one label alone, or none, the score
+    is the same for every text: near that label, or 0.5.
     """
+    with_python(docs.sparkSession)
     labels = labels.select("doc_id", "quality").filter("doc_id is not null and quality in (0, 1)")
     counts = {r["quality"]: r["n"] for r in labels.groupBy("quality").agg(F.count("*").alias("n")).collect()}
     key = F.xxhash64(F.lit("quality"), F.col("doc_id"))
     drawn = [labels.filter(F.col("quality") == q).withColumn("draw", key).orderBy("draw", "doc_id").limit(sample_rows)
              for q in (0, 1)]
-    room = F.greatest(F.length("text") - BLOCK_BYTES, F.lit(0))
-    starts = F.array_distinct(F.transform(F.sequence(F.lit(0), F.lit(SAMPLE_BLOCKS - 1)),
-                                          lambda k: F.floor(k * room / (SAMPLE_BLOCKS - 1)).cast("int")))
-    rows = (docs.select("doc_id", "text").filter("text is not null").join(drawn[0].unionByName(drawn[1]), "doc_id")
-            .select("draw", "quality", F.transform(starts, lambda s: F.substring("text", s + 1, F.lit(BLOCK_BYTES))).alias("blocks"))
-            .collect())
-    rows.sort(key=lambda r: (r["draw"], r["quality"], r["blocks"]))
+    in_turn = F.row_number().over(Window.partitionBy("quality").orderBy("draw", "doc_id")) % 2
+    drawn = drawn[0].unionByName(drawn[1]).withColumn("for_curve", in_turn == 0)
+    rows = staged(docs.select("doc_id", "text").filter("text is not null").join(drawn, "doc_id"), "labelled-texts")
+
     prior = float(np.log((counts.get(1, 0) + 0.5) / (counts.get(0, 0) + 0.5)))
-    samples = {q: [b.encode() for r in rows[::2] if r["quality"] == q for b in r["blocks"] if b] for q in (0, 1)}
-    seen = {r["quality"] for r in rows[1::2]}
-    if seen != {0, 1} or not all(samples.values()):
+    texts = sorted((r["draw"], r["quality"], r["text"]) for r in rows.filter("not for_curve").collect())
+    samples = {q: [block for _, quality, text in texts if quality == q for block in _blocks(text)] for q in (0, 1)}
+    if not all(samples.values()):
         return QualityModel(offset=prior)
     model = QualityModel(good=_dictionary(samples[1]), bad=_dictionary(samples[0]))
-    x = np.array([model.difference("".join(r["blocks"])) for r in rows[1::2]])
-    y = np.array([r["quality"] for r in rows[1::2]], dtype=float)
+    curve = sorted((r["x"], r["quality"]) for r in rows.filter("for_curve")
+                   .select("quality", _as_column(model.difference)(F.col("text")).alias("x")).collect())
+    x, y = np.array([c[0] for c in curve]), np.array([c[1] for c in curve], dtype=float)
+    if set(y) != {0, 1}:
+        return QualityModel(offset=prior)
     of = np.array([counts[0] / (y == 0).sum(), counts[1] / (y == 1).sum()])
     weight = of[y.astype(int)]
     model.slope, model.offset = fit_curve(x, y, weight * len(y) / weight.sum())
     return model
 
 
+def _blocks(text: str) -> list[bytes]:
+    data = text.encode()
+    return [data[at:at + BLOCK_BYTES] for at in range(0, len(data), BLOCK_BYTES)]
+
+
+def _as_column(measure: Callable[[str], float]) -> Callable[[Column], Column]:
+    """A function of one text as a function of a text column."""
+    @F.pandas_udf("double")
+    def measured(texts: pd.Series) -> pd.Series:
+        return texts.map(measure).astype("float64")
+
+    return measured
+
+
 def _dictionary(samples: list[bytes]) -> bytes:
     """A trained dictionary; the samples themselves where they are too few to train one."""
     try:
@@ -134,7 +142,7 @@ def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the texts that are likelier bad than good, all columns kept."""
     with_python(docs.sparkSession)
     model = fit_quality(docs, labels.filter(~held_out()))
-    return docs.withColumn("_score", model.score(docs["text"])).filter("_score >= 0.5").select(*docs.columns)
+    return docs.filter(model.score(docs["text"]) >= 0.5)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
