@@ -49,9 +49,24 @@ def exact_duplicates(docs: DataFrame, keep: str = "smallest",
 
 
 def without_exact_duplicates(docs: DataFrame, keep: str = "smallest") -> DataFrame:
-    """``docs`` without the documents that repeat another one's text, all columns kept."""
-    dropped = exact_duplicates(docs, keep).filter("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one document of each text, all columns kept.
+
+    Rows are told apart by id and text: where ids repeat, only copies go.  Of
+    rows that repeat both, any one stays.
+    """
+    verdicts = exact_duplicates(docs, keep).groupBy("doc_id", "text_sha256").agg(F.first("kept").alias("kept"), F.count("*").alias("n"))
+    listed = staged(verdicts.filter("not kept or n > 1"), "copies")
+    # Held as one value, the documents' own columns can't clash with others.
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"))
+
+    def same(others: DataFrame) -> Column:
+        return F.col("id").eqNullSafe(others["doc_id"]) & (F.col("digest") == others["text_sha256"])
+
+    stay = rows.join(listed, same(listed), "left_anti")
+    repeated = listed.filter("kept")
+    if not repeated.isEmpty():
+        stay = stay.unionByName(rows.join(repeated, same(repeated), "left_semi").dropDuplicates(["id", "digest"]))
+    return stay.select("row.*")
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

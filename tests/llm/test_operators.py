@@ -101,6 +101,29 @@ def test_mixing(spark, docs, empty):
     assert mixing.mixed_documents(docs).columns == docs.columns and mixing.mixed_documents(empty).count() == 0
 
 
+def test_mixing_meets_targets_with_very_unequal_lengths(spark):
+    rows = [(i, "word " * (1000 if i % 50 == 0 else 1 + i % 7), f"s{i % 3}") for i in range(6000)]
+    many = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = mixing.mix_sources(many, mixing.weigh_in_turn)
+    for r in got.groupBy("source", "target").agg(F.sum(F.col("copies") * F.col("size")).alias("taken")).collect():
+        assert abs(r["taken"] - r["target"]) <= 2000, "about the length of one long document"
+    rates = got.select("copies", (F.col("target") / F.col("source_size")).alias("rate"))
+    assert rates.filter("copies not in (floor(rate), floor(rate) + 1)").isEmpty()
+
+
+def test_filters_keep_columns_of_any_name(spark):
+    """Rows made up so that ids repeat and columns are named like inner ones."""
+    rows = [(3, "a", "s", 1), (5, "a", "s", 1), (5, "b", "s", 1), (5, "b", "s", 1), (None, "a", "s", 1), (None, "c", "s", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, kept long")
+    for name in ("kept", "row", "id", "digest", "copies", "size", "rate", "col", "words", "_score"):
+        named = docs.withColumnRenamed("kept", name)
+        assert mixing.mixed_documents(named).columns == named.columns
+        if name in ("kept", "row", "id"):
+            left = exact_duplicates.without_exact_duplicates(named)
+            assert left.columns == named.columns
+            assert sorted((r["doc_id"] or 0, r["text"]) for r in left.collect()) == [(0, "c"), (3, "a"), (5, "b")]
+
+
 def test_pieces_equal_the_library(docs):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = pieces.encoder(model).library
