@@ -91,7 +91,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 5000) ->
     drawn = [labels.filter(F.col("quality") == q).withColumn("draw", key).orderBy("draw", "doc_id").limit(sample_rows)
              for q in (0, 1)]
     in_turn = F.row_number().over(Window.partitionBy("quality").orderBy("draw", "doc_id")) % 2
-    drawn = drawn[0].unionByName(drawn[1]).withColumn("for_curve", in_turn == 0)
+    # Staged, so that their true size is known and the documents need no shuffle to meet them.
+    drawn = staged(drawn[0].unionByName(drawn[1]).withColumn("for_curve", in_turn == 0), "drawn-labels")
     rows = staged(docs.select("doc_id", "text").filter("text is not null").join(drawn, "doc_id"), "labelled-texts")
 
     prior = float(np.log((counts.get(1, 0) + 0.5) / (counts.get(0, 0) + 0.5)))
