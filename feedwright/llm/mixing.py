@@ -17,7 +17,7 @@ from feedwright.llm.common import WORD, read, staged
 
 
 #: Documents of one source that are put in order of length together.
-SORTED_TOGETHER = 100_000
+SORTED_TOGETHER = 10_000
 
 
 def word_count(text: Column) -> Column:
