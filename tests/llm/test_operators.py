@@ -176,13 +176,12 @@ def test_quality_on_held_out_labels(spark, sf001, docs, empty):
 
 def test_language_model(spark, docs, empty):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    few = docs.filter("doc_id is null or doc_id <> 9")
-    counts, texts = {}, {r["doc_id"]: re.findall(rb"[^ \t-\r]+", (r["text"] or "").encode().lower()) + [b""] for r in few.collect()}
+    counts, texts = {}, {r["doc_id"]: re.findall(rb"[^ \t-\r]+", (r["text"] or "").encode().lower()) + [b""] for r in docs.collect()}
     for i, words in texts.items():
         for w in words if i != 7 else ():
             counts[w] = counts.get(w, 0) + 1
     total = sum(counts.values())
-    for i, r in by_id(language_model.score_texts(few, F.coalesce(F.col("doc_id") != 7, F.lit(True)), model)).items():
+    for i, r in by_id(language_model.score_texts(docs, F.coalesce(F.col("doc_id") != 7, F.lit(True)), model)).items():
         base = sum(np.log10((counts.get(w, 0) + 0.5) / (total + 0.5 * (len(counts) + 1))) for w in texts[i])
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(texts[i]), sum(w in counts for w in texts[i]), total)
         assert r["base_score"] == pytest.approx(base) and r["score"] < 0
@@ -200,8 +199,9 @@ def test_language_model_learns_from_whole_texts(spark):
     pairs = np.bincount(x * size + y, minlength=(size + 1) * size).reshape(size + 1, size)
     single = (pairs.sum(axis=0) + 0.5) / (pairs.sum() + 0.5 * size)
     assert np.allclose(logits, np.log((pairs + 20 * single) / (pairs.sum(axis=1, keepdims=True) + 20)), atol=1e-4)
-    staged = pa.RecordBatch.from_pydict({"classes": [y.astype(np.uint8).tobytes()]})
-    steps = list(language_model._training_steps([staged]))
+    ids = np.concatenate([part for i in language_model.subwords([t.encode() for t in texts], model) for part in (i, [len(classes.of) - 1])])
+    encoded = pa.RecordBatch.from_pydict({"ids": [ids.astype(np.uint16).tobytes()]})
+    steps = list(language_model._training_steps([encoded], classes.of))
     assert sum(scored.sum() for _, _, scored in steps) == len(y) == lengths.sum() > 1800
     assert sorted(np.concatenate([b[s] for _, b, s in steps])) == sorted(y)
 
@@ -214,6 +214,27 @@ def test_language_model_keeps_context_and_frequent_subwords():
     assert all(c >= 16 or at[r, 0] in (0, 500) for r, c in zip(row, column))
     classes = language_model.TokenClasses(np.arange(1000, 0, -1), np.arange(1000) % 2 == 0)
     assert len(set(classes.of[:125])) == 125
+    # The others are spread over classes by frequency; each class's shares add up to 1.
+    assert len(set(classes.of[:-1])) == language_model.CLASSES - 1
+    assert np.allclose(np.bincount(classes.of[:-1], np.exp(classes.within)), [1] * (language_model.CLASSES - 1))
+    assert all(classes.starts[classes.of[:-1]] == (np.arange(1000) % 2 == 0))
+
+
+def test_attention_gradient_against_differences():
+    """Each weight's gradient equals the slope of the loss that the scoring function gives."""
+    rng = np.random.default_rng(3)
+    lengths = np.array([100, 5, 70])
+    y = rng.integers(0, 6, lengths.sum())
+    x, (at, scored) = np.roll(y, 1), attention.windows(lengths)
+    pairs = rng.normal(size=(7, 6)).astype(np.float32)
+    weights = attention.start_weights(6)
+    weights["out"] = rng.normal(0, 0.5, weights["out"].shape).astype(np.float32)
+    loss = lambda w: -attention.log_probability(w, pairs, x[at], y[at], scored, np.ones(6, np.float32))[0].mean(dtype=float)
+    got = attention.gradient(weights, pairs, x[at], y[at], scored)
+    for name, value in weights.items():
+        way = rng.normal(size=value.shape).astype(np.float32)
+        slope = (loss(weights | {name: value + 0.01 * way}) - loss(weights | {name: value - 0.01 * way})) / 0.02
+        assert slope == pytest.approx((got[name] * way).sum(), rel=0.02, abs=2e-4), name
 
 
 def test_pseudonyms(spark, docs, empty):
