@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
+import ipaddress
 import os
 import re
 
@@ -265,6 +267,43 @@ def test_pseudonyms_keep_usual_formats(spark):
     assert not any(part in r["text"] for r in pseudonyms.pseudonymize(secret, "k").collect() for part in ("CDEF", "hunter"))
 
 
+def plain_feistel(high, low, high_size, low_size, key):
+    for step in range(pseudonyms.ROUNDS):
+        size, other = (high_size, low) if step % 2 else (low_size, high)
+        shift = int(hashlib.sha256(f"{key}|{step}|{size}|{other}".encode()).hexdigest()[:12], 16) % size
+        high, low = ((high + shift) % size, low) if step % 2 else (high, (low + shift) % size)
+    return high, low
+
+
+def test_pseudonyms_are_valid_and_equal_a_plain_permutation(spark):
+    # Made up for the test: no real card, account or machine.
+    values = ["4111111111111111", "4111111111111112", "1700000000000", "GB29 NWBK 6016 1331 9268 19", "GB28 NWBK 6016 1331 9268 19", "1600-01-01",
+              "0001-01-01", "9999-12-31", "9999-99-99", "2023-02-30", "2001:db8::1", "2001:0DB8:0:0:0:0:0:1", "::1", "10.1.2.3"]
+    got = by_id(pseudonyms.pseudonymize(spark.createDataFrame(list(enumerate(values)), "doc_id long, text string"), "k"))
+    new = [got[i]["text"] for i in range(len(values))]
+    assert [i for i, v in enumerate(values) if new[i] == v] == [i for i in got if not got[i]["replaced"]] == [1, 2, 4, 8, 9]
+    high, low = plain_feistel(4111111, 11111111, 10 ** 7, 10 ** 8, "k")
+    assert new[0][:-1] == f"{high:07}{low:08}"
+    account = new[3].replace(" ", "")
+    assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1 and new[3][5:9] == "NWBK"
+    day = (dt.date(1600, 1, 1) - dt.date(1400, 1, 1)).days
+    high, low = plain_feistel(*divmod(day, 773), 189, 773, "k")
+    assert new[5] == (dt.date(1400, 1, 1) + dt.timedelta(high * 773 + low)).isoformat()
+    assert all(dt.date.fromisoformat(new[i]) for i in (6, 7))
+    parts = [plain_feistel(0x20010DB8, 0, 1 << 32, 1 << 32, "k"), plain_feistel(0, 1, 1 << 32, 1 << 32, "k")]
+    assert new[10] == new[11] == str(ipaddress.IPv6Address(int("".join(f"{n:08x}" for p in parts for n in p), 16)).exploded)
+    high, low = plain_feistel(10 * 256 + 1, 2 * 256 + 3, 65536, 65536, "k")
+    assert new[13] == f"{high >> 8}.{high & 255}.{low >> 8}.{low & 255}"
+
+
+def test_dates_are_permuted_one_to_one(spark):
+    """Over the whole last cycle, which joins the first years to the last ones, and part of another."""
+    for start, days in (("9800-01-01", 73048), ("0001-01-01", 72683), ("1990-01-01", 20000)):
+        dates = spark.range(days).select(F.date_add(F.lit(start).cast("date"), F.col("id").cast("int")).alias("d"))
+        new = dates.select(pseudonyms.permuted_day(F.col("d"), "k").alias("n")).agg(F.count_distinct("n"), F.min(F.year("n")), F.max(F.year("n"))).first()
+        assert new[0] == days and 1 <= new[1] <= new[2] <= 9999
+
+
 def test_permutation_is_one_to_one(spark):
     numbers = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("d"))
     new = {r[0] for r in numbers.select(pseudonyms.permuted_digits(F.col("d"), "k")).collect()}
