@@ -190,6 +190,23 @@ def test_language_model(spark, docs, empty):
     assert language_model.score_texts(empty, F.lit(True), model).count() == 0
 
 
+def test_language_model_joins_only_words_that_are_not_held(spark, docs, monkeypatch):
+    """Scores don't depend on how many words the tasks hold, and no word is shuffled while all are held."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    kept, stage = [], language_model.staged
+    monkeypatch.setattr(language_model, "staged", lambda df, name, **options: kept.append((name, stage(df, name, **options))) or kept[-1][1])
+    results, joined = [], []
+    for room in (1 << 20, 5):
+        monkeypatch.setattr(language_model, "HELD_WORDS", room)
+        results.append(by_id(language_model.score_texts(docs, F.coalesce(F.col("doc_id") != 7, F.lit(True)), model)))
+        joined.append(dict(kept)["scored-texts"].agg(F.sum(F.size("rare"))).first()[0])
+    assert joined[0] == 0 < joined[1]
+    for i, r in results[0].items():
+        other = results[1][i]
+        assert (r["n_tokens"], r["n_known"]) == (other["n_tokens"], other["n_known"])
+        assert [r["base_score"], r["score"]] == pytest.approx([other["base_score"], other["score"]], rel=1e-5)
+
+
 def test_language_model_learns_from_whole_texts(spark):
     """All tokens of a long text count, in the table of class pairs as in the windows."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
