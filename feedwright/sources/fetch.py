@@ -27,7 +27,7 @@ import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,6 +59,9 @@ ATTEMPT_SCHEMA = T.StructType([
     T.StructField("fetched_at", T.TimestampType()),
 ])
 
+_ATTEMPTS = pa.schema([
+    (f.name, {"long": pa.int64(), "string": pa.string(), "timestamp": pa.timestamp("us", "UTC")}[f.dataType.typeName()])
+    for f in ATTEMPT_SCHEMA])
 
 # Characters of response bodies that a task holds before it passes them on.
 HELD_CHARS = 16_000_000
@@ -163,21 +166,21 @@ def fetch(requests: DataFrame, transport_factory: Callable[[], Transport] = http
     reqs = requests.repartition(partitions) if partitions else requests
     ship_packages(requests.sparkSession, sys.modules[__name__], sys.modules[transport_factory.__module__])
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         transport = transport_factory()
-        columns = ATTEMPT_SCHEMA.fieldNames()
-        for pdf in batches:
+        for batch in batches:
             out, held = [], 0
-            for req in pdf.to_dict("records"):
-                rows = fetch_one(req, transport, policy, sleep)
+            # One request at a time becomes Python objects, which take several times its size.
+            for at in range(batch.num_rows):
+                rows = fetch_one(batch.slice(at, 1).to_pylist()[0], transport, policy, sleep)
                 out.extend(rows)
                 held += sum(len(r["body"] or "") for r in rows)
                 if held > HELD_CHARS:
-                    yield pd.DataFrame(out, columns=columns)
+                    yield pa.RecordBatch.from_pylist(out, _ATTEMPTS)
                     out, held = [], 0
-            yield pd.DataFrame(out, columns=columns)
+            yield pa.RecordBatch.from_pylist(out, _ATTEMPTS)
 
-    landed = reqs.mapInPandas(run, ATTEMPT_SCHEMA)
+    landed = reqs.mapInArrow(run, ATTEMPT_SCHEMA)
     return landed.select(F.xxhash64("request_id", "attempt").alias("payload_id"), *ATTEMPT_SCHEMA.fieldNames())
 
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import functools
+import gc
 import http.client
 import urllib.request
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedwright.sources.fetch import NetworkError, Response, RetryPolicy, fetch, fetch_into, fetch_one, http_transport
 
@@ -107,6 +109,18 @@ class _In:
         return functools.partial(_logging_transport, self.folder)
 
 
+def _requests_in_memory():
+    """Answers with the number of requests that are Python objects at the time."""
+    return lambda req: Response(200, str(sum(isinstance(o, dict) and "url" in o and "place" in o for o in gc.get_objects())))
+
+
+def test_requests_become_python_objects_one_at_a_time(spark):
+    reqs = spark.range(500).select(F.col("id").cast("string").alias("request_id"), F.lit("newsapi").alias("source"), F.lit("u").alias("url"),
+                                   F.lit("{}").alias("params"), F.lit(1.0).alias("timeout_s"), F.struct("id").alias("place"))
+    landed = fetch(reqs, _requests_in_memory, partitions=1, sleep=lambda s: None)
+    assert landed.agg(F.count("*"), F.max(F.col("body").cast("int")) < 10).first() == (500, True)
+
+
 def test_fetch_goes_on_after_a_stop(spark, tmp_path):
     reqs = spark.createDataFrame([(f"r{k}", "src", "http://example.invalid", "{}", 1.0) for k in range(12)],
                                  "request_id string, source string, url string, params string, timeout_s double")
