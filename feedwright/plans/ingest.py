@@ -212,6 +212,16 @@ def _upsert(wh: Warehouse, spec: TableSpec, candidates: DataFrame, source: Colum
     return within_run.select("request_id", *spec.key)
 
 
+def not_logged(rows: DataFrame, log_rows: DataFrame) -> DataFrame:
+    """The audit rows whose run isn't in the log yet.
+
+    The ids of a long log take many times their share of its compressed files,
+    by which Spark would judge them small enough to collect and broadcast; so
+    they are joined by a shuffle.
+    """
+    return rows.join(log_rows.select("run_id").hint("merge"), "run_id", "left_anti")
+
+
 def append_audit(wh: Warehouse, result: DataFrame, table_name: str) -> bool:
     """One ``pipeline_runs`` row per run; run ids already logged are skipped.
 
@@ -227,8 +237,7 @@ def append_audit(wh: Warehouse, result: DataFrame, table_name: str) -> bool:
         "status",
     )
     try:
-        logged = wh.read(PIPELINE_RUNS).select("run_id")
-        wh.append(PIPELINE_RUNS, rows.join(logged, "run_id", "left_anti"))
+        wh.append(PIPELINE_RUNS, not_logged(rows, wh.read(PIPELINE_RUNS)))
         return True
     except Exception:
         log.exception("writing the %s audit rows failed", table_name)

@@ -5,11 +5,13 @@ from __future__ import annotations
 import contextlib
 import io
 
+from pyspark.sql import functions as F
+
 from feedwright import catalog as C
 from feedwright.operators import merge as M
 from feedwright.operators.decode import FEEDS, WEATHER, decode_failures, parsed_payloads
 from feedwright.plans import marts
-from feedwright.plans.ingest import answer_rows, runs_of, superseded
+from feedwright.plans.ingest import answer_rows, not_logged, runs_of, superseded
 from feedwright.plans.payload_checks import landing_health
 from feedwright.sources.tables import read_table
 
@@ -92,3 +94,11 @@ def test_only_the_last_attempt_of_a_request_is_decoded(spark, sf001):
     decoded = answer_rows(parsed, WEATHER, superseded(payloads, runs)).select("request_id", "temperature_2m").collect()
     assert [tuple(r) for r in decoded] == [("a", 2.0)]
     assert [r["payload_id"] for r in decode_failures(payloads).collect()] == [6]
+
+
+def test_audit_skips_logged_runs_without_collecting_the_log(spark, tmp_path):
+    log = str(tmp_path / "log")
+    spark.range(1000).select(F.col("id").cast("string").alias("run_id"), F.lit("success").alias("status")).write.parquet(log)
+    rows = not_logged(spark.range(998, 1003).select(F.col("id").cast("string").alias("run_id")), spark.read.parquet(log))
+    assert sorted(r["run_id"] for r in rows.collect()) == ["1000", "1001", "1002"]
+    assert "Broadcast" not in plan(rows)
