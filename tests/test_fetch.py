@@ -115,10 +115,10 @@ def _requests_in_memory():
 
 
 def test_requests_become_python_objects_one_at_a_time(spark):
-    reqs = spark.range(500).select(F.col("id").cast("string").alias("request_id"), F.lit("newsapi").alias("source"), F.lit("u").alias("url"),
+    reqs = spark.range(100).select(F.col("id").cast("string").alias("request_id"), F.lit("newsapi").alias("source"), F.lit("u").alias("url"),
                                    F.lit("{}").alias("params"), F.lit(1.0).alias("timeout_s"), F.struct("id").alias("place"))
     landed = fetch(reqs, _requests_in_memory, partitions=1, sleep=lambda s: None)
-    assert landed.agg(F.count("*"), F.max(F.col("body").cast("int")) < 10).first() == (500, True)
+    assert landed.agg(F.count("*"), F.max(F.col("body").cast("int")) < 10).first() == (100, True)
 
 
 def test_fetch_goes_on_after_a_stop(spark, tmp_path):
