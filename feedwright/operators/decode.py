@@ -347,6 +347,10 @@ class Feed:
         return parsed.filter((F.col("feed") == self.name) & F.col("decode_ok")).select(
             *_carried(parsed), F.col(f"docs.{self.name}").alias("doc"))
 
+    def failures(self, payloads: DataFrame) -> DataFrame:
+        """This feed's answered payloads that fail its decoding rule."""
+        return decode_failures(payloads, (self,))
+
 
 WEATHER = Feed("weather", ("open-meteo", "open-meteo-archive"), RAW_WEATHER, read_weather, valid_weather, weather_rows,
                ("location_city", "temperature_2m", "windspeed_10m", "weathercode", "forecast_date"))
@@ -388,9 +392,9 @@ def parsed_payloads(payloads: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataF
     return read.withColumn("decode_ok", valid).drop("body")
 
 
-def decode_failures(payloads: DataFrame) -> DataFrame:
-    """Every answered payload of every feed that fails its feed's decoding rule."""
-    failed = parsed_payloads(payloads).filter("feed is not null and answered and not decode_ok")
+def decode_failures(payloads: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """Every answered payload of ``feeds`` that fails its feed's decoding rule."""
+    failed = parsed_payloads(payloads, feeds).filter("feed is not null and answered and not decode_ok")
     return failed.select("payload_id", "source", "request_id")
 
 
