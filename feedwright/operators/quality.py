@@ -3,7 +3,9 @@
 All counts for a batch come from one aggregation.  Duplicate keys are counted
 as rows minus distinct key tuples (null equals null), with a first
 aggregation by key that Spark combines map-side, so a hot key does not land
-in one task.  Only a one-row report ever reaches the Spark driver.
+in one task.  Large stored tables, whose keys hardly repeat, are dealt by key
+first instead (see :func:`dealt_by_key`), so that no task holds too many keys.
+Only a one-row report ever reaches the Spark driver.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from pyspark.sql import functions as F
 from feedwright.functions.columns import bound_text
 from feedwright.specs import TableSpec
 
+#: Rows of a large table that are grouped by key in one task.
+KEYS_TOGETHER = 1_000_000
 REPORT_COLUMNS = ("passed", "total_records", "null_violations", "range_violations", "duplicate_keys")
 
 
@@ -30,6 +34,19 @@ def _range_name(c: str) -> str:
     return f"range__{c}"
 
 
+def dealt_by_key(df: DataFrame, key: list[str] | tuple[str, ...]) -> DataFrame:
+    """The rows of a large table, dealt by key over tasks that get about ``KEYS_TOGETHER`` each.
+
+    A task that reads a well compressed file meets many millions of keys, and
+    would hold them all to combine rows of which hardly any share a key.
+    Smaller tables are left as they are.  All rows of one key go to one task,
+    which counts them without holding them.  Meant for stored tables, whose
+    rows are counted without reading them.
+    """
+    parts = -(-df.count() // KEYS_TOGETHER)
+    return df.repartition(parts, *key) if parts > 1 else df
+
+
 def null_counts(df: DataFrame, columns: list[str] | tuple[str, ...]) -> DataFrame:
     """One row: ``null__<col>`` = rows where the column is null, per column."""
     return df.agg(*[F.count_if(F.col(c).isNull()).alias(_null_name(c)) for c in columns])

@@ -50,14 +50,14 @@ def quality_ranges(tables: Mapping[str, DataFrame], specs: tuple[TableSpec, ...]
 def quality_duplicates(tables: Mapping[str, DataFrame], specs: tuple[TableSpec, ...] = RAW_TABLES) -> DataFrame:
     """Repeated key tuples per table: table_name, total_records, distinct_keys, duplicate_keys."""
     return _union([
-        Q.duplicate_count(tables[s.name], s.key).select(F.lit(s.name).alias("table_name"), "*") for s in specs
+        Q.duplicate_count(Q.dealt_by_key(tables[s.name], s.key), s.key).select(F.lit(s.name).alias("table_name"), "*") for s in specs
     ])
 
 
 def quality_report(tables: Mapping[str, DataFrame], specs: tuple[TableSpec, ...] = RAW_TABLES) -> DataFrame:
     """The quality report of each table taken as one batch."""
     return _union([
-        Q.validate(tables[s.name], s).select(
+        Q.validate(Q.dealt_by_key(tables[s.name], s.key), s).select(
             F.lit(s.name).alias("table_name"), "passed", "total_records", "null_violations", "range_violations",
             "duplicate_keys")
         for s in specs
@@ -76,7 +76,7 @@ def batch_gate_verdicts(raw: DataFrame, spec: TableSpec = RAW_AIR_QUALITY) -> Da
     any_outside = F.lit(False)
     for c, lo, hi in spec.ranges:
         any_outside = any_outside | Q.outside(F.col(c), lo, hi)
-    per_key = raw.groupBy("ingested_at", *spec.key).agg(
+    per_key = Q.dealt_by_key(raw, ("ingested_at", *spec.key)).groupBy("ingested_at", *spec.key).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(any_null).alias("null_rows"),
         F.count_if(any_outside).alias("out_of_range"),

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from feedwright import catalog as C
 from feedwright.operators import merge as M
+from feedwright.operators import quality as Q
 from feedwright.operators.decode import FEEDS, WEATHER, decode_failures, parsed_payloads
-from feedwright.plans import marts
+from feedwright.plans import checks, marts
 from feedwright.plans.ingest import answer_rows, not_logged, runs_of, superseded
 from feedwright.plans.payload_checks import landing_health
 from feedwright.sources.tables import read_table
+from feedwright.specs import RAW_WEATHER
 
 
 def plan(df) -> str:
@@ -55,6 +57,18 @@ def test_small_batch_probes_target_by_broadcast(spark, sf001):
     assert "ReadSchema: struct<crime_id:bigint>" in p
     assert "GreaterThanOrEqual(crime_id,1), LessThanOrEqual(crime_id,2)" in p
 
+def test_report_of_a_large_table_holds_few_keys_in_a_task(spark, monkeypatch):
+    rows = spark.range(250).selectExpr(
+        "timestamp_seconds(id % 240 * 3600) as forecast_date", "'L' as location_city", "if(id = 7, null, 1.0D) as temperature_2m",
+        "double(id * 2) as windspeed_10m", "id % 90 as weathercode")
+    monkeypatch.setattr(Q, "KEYS_TOGETHER", 100)
+    report = checks.quality_report({"raw_weather": rows}, (RAW_WEATHER,))
+    assert "REPARTITION_BY_NUM" in plan(report)
+    assert report.first().asDict() == {
+        "table_name": "raw_weather", "passed": False, "total_records": 250, "null_violations": ["temperature_2m: 1 null(s)"],
+        "range_violations": ["windspeed_10m: 99 value(s) outside [0.0, 300.0]"], "duplicate_keys": 10}
+
+
 
 def test_news_mart_pairs_without_a_join(spark, sf001):
     p = plan(marts.mart_news_enriched(C.stg_news(spark, sf001), C.stg_countries(spark, sf001)))
