@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from feedwright.specs import TableSpec
 
 
+#: Keys of so many batch rows may be sent to all tasks; a larger batch is joined by a shuffle.
+HELD_ROWS = 50_000
+
 #: The range of a batch's key columns, by column.
 Bounds = dict[str, tuple]
 
@@ -38,7 +41,8 @@ def last_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str | Column
     return picked.select(*key, "_row.*").select(*df.columns)
 
 
-def absent_from(batch: DataFrame, target: DataFrame, key: Sequence[str], bounds: Bounds | None = None) -> DataFrame:
+def absent_from(batch: DataFrame, target: DataFrame, key: Sequence[str], bounds: Bounds | None = None,
+                rows: int = 0) -> DataFrame:
     """Rows of ``batch`` whose key does not occur in ``target`` (keys compare with ``=``).
 
     First the target keys that the batch hits are found, then the batch loses
@@ -47,6 +51,11 @@ def absent_from(batch: DataFrame, target: DataFrame, key: Sequence[str], bounds:
     keys where not.  ``bounds`` gives the range of key columns over the batch
     (see :func:`key_bounds`) and restricts the target scan, so that Parquet
     statistics skip files and row groups that cannot match.
+
+    ``rows`` is the size of the batch, where it is known.  Spark judges landed
+    rows by their compressed files, which can hold many times as much, so the
+    keys of a batch above ``HELD_ROWS`` are never collected and broadcast: both
+    sides are shuffled by key, once each.
     """
     key = list(key)
     target_keys = target.select(*key)
@@ -55,6 +64,8 @@ def absent_from(batch: DataFrame, target: DataFrame, key: Sequence[str], bounds:
             is_time = target.schema[column].dataType.typeName() == "timestamp"
             lo, hi = (F.timestamp_micros(F.lit(b)) if is_time else F.lit(b) for b in (lo, hi))
             target_keys = target_keys.filter((F.col(column) >= lo) & (F.col(column) <= hi))
+    if rows > HELD_ROWS:
+        return batch.join(target_keys.hint("merge"), key, "left_anti")
     # Deduplicated before any further shuffle: a key repeated in a large share of the target
     # collapses map-side instead of landing in one task.
     hits = target_keys.join(batch.select(*key), key, "left_semi").dropDuplicates(key)
@@ -62,7 +73,7 @@ def absent_from(batch: DataFrame, target: DataFrame, key: Sequence[str], bounds:
 
 
 def insert_if_absent(batch: DataFrame, target: DataFrame, key: Sequence[str], order: Sequence[str | Column],
-                     dedupe: bool = True, bounds: Bounds | None = None) -> DataFrame:
+                     dedupe: bool = True, bounds: Bounds | None = None, batch_rows: int = 0) -> DataFrame:
     """The rows an insert-if-absent merge adds: first write wins.
 
     With ``dedupe`` the batch keeps one row per key, the first by ``order``
@@ -72,11 +83,11 @@ def insert_if_absent(batch: DataFrame, target: DataFrame, key: Sequence[str], or
     :func:`literal_insert`.
     """
     rows = first_per_key(batch, key, order) if dedupe else batch
-    return absent_from(rows, target, key, bounds)
+    return absent_from(rows, target, key, bounds, batch_rows)
 
 
 def literal_insert(batch: DataFrame, target: DataFrame, key: Sequence[str], run_order: Sequence[str],
-                   bounds: Bounds | None = None) -> DataFrame:
+                   bounds: Bounds | None = None, batch_rows: int = 0) -> DataFrame:
     """Insert-only merge without in-batch dedupe, run after run.
 
     Each key is inserted by the first run (by ``run_order``) that holds it,
@@ -85,8 +96,10 @@ def literal_insert(batch: DataFrame, target: DataFrame, key: Sequence[str], run_
     key = list(key)
     first_run = batch.groupBy(*key).agg(F.min(_order(run_order)).alias("_first"))
     tagged = batch.withColumn("_run", _order(run_order))
+    if batch_rows > HELD_ROWS:
+        first_run = first_run.hint("merge")
     kept = tagged.join(first_run, key, "inner").filter(F.col("_run") == F.col("_first")).drop("_run", "_first")
-    return absent_from(kept, target, key, bounds)
+    return absent_from(kept, target, key, bounds, batch_rows)
 
 
 ORDERABLE = ("long", "integer", "short", "byte", "double", "float", "date", "timestamp")

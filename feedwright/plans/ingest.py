@@ -151,7 +151,7 @@ def ingest_runs(wh: Warehouse, payloads: DataFrame, feed: Feed, *, gate: bool =
 
     # 2. every run's report, from one grouped aggregate
     reports = report_from_counts(rule_counts(batch, spec, by=("request_id",)), spec, by=("request_id",))
-    judged = runs.join(reports, "request_id", "left")
+    judged = runs.join(reports.hint("merge"), "request_id", "left")
     ok = F.col("run_ok")
     passed = F.coalesce(F.col("passed"), F.lit(True))
     status = F.when(~ok, "failed").when(passed | F.lit(not gate), "success").otherwise("warning")
@@ -168,10 +168,12 @@ def ingest_runs(wh: Warehouse, payloads: DataFrame, feed: Feed, *, gate: bool =
     outcome = _land(outcome, f"{stage}/runs")
 
     # 3. merge the rows of loading runs
-    loading = outcome.filter(F.col("status") == "success").select("request_id")
-    candidates = batch.join(loading, "request_id", "left_semi")
+    # Few runs with rows don't load, so those are looked up.
+    held_back = outcome.filter(F.col("status") != "success").select("request_id")
+    candidates = batch.filter("request_id is not null").join(held_back, "request_id", "left_anti")
+    loaded = outcome.filter(F.col("status") == "success").agg(F.sum("rows_extracted").alias("n")).first()["n"] or 0
     source = F.lit(spec.source_tag)
-    if outcome.filter("status = 'success' and rows_extracted > 0").isEmpty():
+    if not loaded:
         # nothing loads: leave the table as it is, with no rewrite and no empty append
         inserted = _stamp(candidates.filter(F.lit(False)), spec, F.col("run_at"), source)
     elif spec.write_mode == "upsert":
@@ -181,16 +183,16 @@ def ingest_runs(wh: Warehouse, payloads: DataFrame, feed: Feed, *, gate: bool =
         order = [*run_order, "position"]
         bounds = M.key_bounds(candidates, spec.key)
         if dedupe:
-            new = M.insert_if_absent(candidates, target, spec.key, order, True, bounds)
+            new = M.insert_if_absent(candidates, target, spec.key, order, True, bounds, loaded)
         else:
-            new = M.literal_insert(candidates, target, spec.key, run_order, bounds)
+            new = M.literal_insert(candidates, target, spec.key, run_order, bounds, loaded)
         new = _stamp(new, spec, F.col("run_at"), source)
         inserted = _land(new, f"{stage}/inserted")
         # 4. append the landed rows
-        wh.append(spec, M.absent_from(inserted, wh.read(spec), spec.key) if repeated else inserted)
+        wh.append(spec, M.absent_from(inserted, wh.read(spec), spec.key, rows=loaded) if repeated else inserted)
 
     counts = inserted.groupBy("request_id").agg(F.count(F.lit(1)).alias("rows_inserted"))
-    result = outcome.join(counts, "request_id", "left").withColumn(
+    result = outcome.join(counts.hint("merge"), "request_id", "left").withColumn(
         "rows_inserted", F.coalesce(F.col("rows_inserted"), F.lit(0)).cast("bigint"))
 
     # 5. audit
@@ -345,7 +347,8 @@ def backfill(wh: Warehouse, requests: DataFrame, feed: Feed, source_tag: str, in
     if bad:
         raise BackfillError(f"{feed.name} backfill request {bad[0]['request_id']} has no usable answer")
     batch = _land_batch(parsed, runs, feed, stage)
-    new = M.insert_if_absent(batch, wh.read(spec), spec.key, [*RUN_ORDER, "position"], True, M.key_bounds(batch, spec.key))
+    new = M.insert_if_absent(batch, wh.read(spec), spec.key, [*RUN_ORDER, "position"], True, M.key_bounds(batch, spec.key),
+                             batch.count())
     stamp_time = F.lit(ingested_at) if ingested_at is not None else F.current_timestamp()
     inserted = _land(_stamp(new, spec, stamp_time, F.lit(source_tag)), f"{stage}/inserted")
     wh.append(spec, inserted)

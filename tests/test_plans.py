@@ -57,6 +57,17 @@ def test_small_batch_probes_target_by_broadcast(spark, sf001):
     assert "ReadSchema: struct<crime_id:bigint>" in p
     assert "GreaterThanOrEqual(crime_id,1), LessThanOrEqual(crime_id,2)" in p
 
+def test_large_batch_is_merged_without_collecting_its_keys(spark, tmp_path, monkeypatch):
+    spark.range(40).selectExpr("id % 20 as k", "id as pos").write.parquet(f"{tmp_path}/batch")
+    batch = spark.read.parquet(f"{tmp_path}/batch")
+    target = spark.range(0, 80, 2).withColumnRenamed("id", "k")
+    monkeypatch.setattr(M, "HELD_ROWS", 39)
+    for merged in (M.insert_if_absent, M.literal_insert):
+        new = merged(batch, target, ["k"], ["pos"], batch_rows=40)
+        assert "BroadcastExchange" not in plan(new)
+        assert sorted((r["k"], r["pos"]) for r in new.collect()) == [(k, k) for k in range(1, 20, 2)]
+
+
 def test_report_of_a_large_table_holds_few_keys_in_a_task(spark, monkeypatch):
     rows = spark.range(250).selectExpr(
         "timestamp_seconds(id % 240 * 3600) as forecast_date", "'L' as location_city", "if(id = 7, null, 1.0D) as temperature_2m",
