@@ -3,7 +3,7 @@
 Each stage takes ``(spark, docs, data_dir)``, works on all documents that the
 stage before it kept, and returns documents with the same columns; the last
 returns their encoding.  ``run`` writes each stage's result below the shared
-checkpoint folder and reads it back as the next one's input.
+checkpoint folder, reads it back as the next one's input and removes it after that.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedwright.llm.common import read, staged
+from feedwright.llm.common import read, staged, unstage
 from feedwright.llm.exact_duplicates import without_exact_duplicates
 from feedwright.llm.mixing import mixed_documents
 from feedwright.llm.pieces import encode_documents
@@ -58,5 +58,6 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stages over the whole ``documents`` table."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = staged(stage(spark, docs, data_dir), name.split()[0].lower())
+        before, docs = docs, staged(stage(spark, docs, data_dir), name.split()[0].lower())
+        unstage(before)
     return docs

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwright.llm.common import mix, read, shingles, staged, text_bytes, with_python, word_hashes
+from feedwright.llm.common import mix, read, shingles, staged, text_bytes, unstage, with_python, word_hashes
 from feedwright.llm.components import components
 
 
@@ -130,8 +130,10 @@ def _first_tokens(sets: DataFrame, order: int, percent: int) -> DataFrame:
     shared = (lists.select("set_id", F.explode("ranked").alias("token")).join(counts.filter("token is not null").drop("set_id"), "token")
               .groupBy("set_id").agg(F.array_sort(F.collect_list(F.struct("sets", "token"))).alias("shared")))
     first = F.coalesce(F.slice("shared", 1, F.col("room")).getField("token"), F.array().cast("array<long>"))
-    return (lists.drop("ranked").join(shared, "set_id", "left")
-            .select("set_id", "n", "own", "alone", F.concat(first, "rest").alias("first")).filter(F.size("first") > 0))
+    firsts = staged(lists.drop("ranked").join(shared, "set_id", "left")
+                    .select("set_id", "n", "own", "alone", F.concat(first, "rest").alias("first")).filter(F.size("first") > 0), "first-tokens")
+    unstage(counts, kept, lists)
+    return firsts
 
 
 def _with_both(pairs: DataFrame, lists: DataFrame, column: str) -> DataFrame:
@@ -167,9 +169,9 @@ def _near(percent: int) -> Column:
     return (size - apart) * 100 >= (size + apart) * percent
 
 
-def _chosen(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents with the given ids; texts aren't shuffled while a task can hold the ids."""
-    return docs.join(F.broadcast(ids) if ids.count() <= HELD_IDS else ids, "doc_id", "left_semi")
+def _chosen(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The documents with the given ids, or with ``left_anti`` the others; texts aren't shuffled while a task can hold the ids."""
+    return docs.join(F.broadcast(ids) if ids.count() <= HELD_IDS else ids, "doc_id", how)
 
 
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -186,9 +188,11 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     ids.  An empty table gives an empty result.
     """
     with_python(docs.sparkSession)
-    nodes = staged(_sets(docs, size, percent, (0,), False), "sets")
+    ranked = staged(_sets(docs, size, percent, (0,), False).drop("rest0"), "sets")
     # A set whose first tokens under the first order are all its own has no partner.
-    own = staged(_own_tokens(_token_counts(nodes, "ranked0")), "own-tokens")
+    own = staged(_own_tokens(_token_counts(ranked, "ranked0")), "own-tokens")
+    nodes = staged(ranked.select("doc_id", "set_id", "n"), "nodes")
+    unstage(ranked)
     members = nodes.filter("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.min("n").alias("n"))
     left = staged(members.join(own, "set_id", "left").withColumn("own", F.coalesce("own", F.lit(0))).filter(F.col("own") < _needed(percent))
                   .select("set_id", "doc_id", F.col("own").alias("alone")), "candidates")
@@ -199,12 +203,13 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         sets = staged(sets.dropDuplicates(["set_id"]), "candidate-sets")
 
     orders = sets.select("set_id", "n", "ranked1", "rest1", "ranked2", "rest2")
-    firsts = staged(_first_tokens(orders.join(left.select("set_id", "alone"), "set_id"), 1, percent), "first-tokens")
-    others = staged(_first_tokens(orders.join(firsts.select("set_id", "alone"), "set_id"), 2, percent), "first-tokens")
-    firsts = firsts.drop("alone").join(others.select("set_id", "alone"), "set_id")
+    firsts = _first_tokens(orders.join(left.select("set_id", "alone"), "set_id"), 1, percent)
+    others = _first_tokens(orders.join(firsts.select("set_id", "alone"), "set_id"), 2, percent)
     place = F.greatest("alone", F.col("own") + F.col("at"))
-    index = staged(firsts.select("set_id", "n", "own", "alone", F.posexplode("first").alias("at", "token"))
-                   .select("token", "set_id", "n", place.alias("place")), "token-index")
+    tokens = staged(firsts.drop("alone").join(others.select("set_id", "alone"), "set_id")
+                    .select("set_id", "n", "own", "alone", F.posexplode("first").alias("at", "token"))
+                    .select("token", "set_id", "n", place.alias("place")), "token-index")
+    unstage(firsts)
 
     def alike(pairs: DataFrame) -> DataFrame:
         named = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
@@ -213,16 +218,19 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         # Whole sets are many times as large as all else, so they are made for these pairs only.
         named = left.join(shared.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "set_id", "left_semi")
         whole = _sets(_chosen(texts, staged(named.select("doc_id"), "compared")), size, percent, (), True)
-        return staged(_alike(shared, staged(whole.select("set_id", "tokens").dropDuplicates(["set_id"]), "compared-sets"), percent), "links")
+        whole = staged(whole.select("set_id", "tokens").dropDuplicates(["set_id"]), "compared-sets")
+        links = staged(_alike(shared, whole, percent), "links")
+        unstage(whole)
+        return links
 
     # Each token's set with the fewest rarer tokens stands at the centre of its likes, so it is compared with all others first.
-    heads = index.groupBy("token").agg(F.min(F.struct("place", "set_id", "n")).alias("y"), F.count("*").alias("sets")).filter("sets > 1")
-    pairs = index.withColumn("x", F.struct("*")).join(heads.select("token", "y"), "token").filter("x.set_id <> y.set_id").filter(_possible(percent))
+    heads = tokens.groupBy("token").agg(F.min(F.struct("place", "set_id", "n")).alias("y"), F.count("*").alias("sets")).filter("sets > 1")
+    pairs = tokens.withColumn("x", F.struct("*")).join(heads.select("token", "y"), "token").filter("x.set_id <> y.set_id").filter(_possible(percent))
     links = alike(staged(_named_pairs(pairs), "head-pairs"))
     groups = components(links)
 
     # What is still apart is compared pair by pair.  Parities travel with the tokens, so that few pairs leave the join.
-    index = (index.join(groups, index.set_id == groups.node, "left")
+    index = (tokens.join(groups, tokens.set_id == groups.node, "left")
              .select("token", "set_id", "n", "place", F.coalesce("label", "set_id").alias("label")))
     mixed = staged(index.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high"))
                    .filter("low < high").select("token"), "open-tokens")
@@ -236,6 +244,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     labelled = (nodes.select("doc_id", "n", "set_id").join(groups, nodes.set_id == groups.node, "left")
                 .select("doc_id", "n", F.when(F.col("n") > 0, F.coalesce("label", "set_id")).alias("label")))
     labelled = staged(labelled, "labelled")
+    unstage(nodes, own, left, sets, others, tokens, mixed)
     smallest = staged(labelled.filter("label is not null").groupBy("label")
                       .agg(F.min("doc_id").alias("component_id"), F.count("*").alias("documents"))
                       .filter("documents > 1").drop("documents"), "components")
@@ -245,8 +254,8 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
 
 def without_similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of similar ones, that with the smallest id; all columns kept."""
-    dropped = similar_documents(docs, size, percent).filter("component_id <> doc_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    dropped = staged(similar_documents(docs, size, percent).filter("component_id <> doc_id").select("doc_id"), "near-copies")
+    return _chosen(docs, dropped, "left_anti").select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import hashlib
 import ipaddress
 import os
 import re
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from feedwright.llm import attention, exact_duplicates, fingerprints, language_model, licenses, mixing, pieces, pseudonyms, quality
 from feedwright.llm import repeated_passages, similar_documents
+from feedwright.session import checkpoint_root
 
 SCHEMA = "doc_id long, text string, source string, run string, n long"
 BASE = " ".join(f"w{k}" for k in range(120))
@@ -91,6 +93,16 @@ def test_similar_documents_against_all_pairs(spark):
     assert len(set(group)) > 4 and [got[i]["component_id"] for i in range(len(texts))] == group
 
 
+def test_near_copies_leave_no_large_tables_behind(spark, docs):
+    folder = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(os.listdir(folder))
+    left = similar_documents.without_similar_documents(docs)
+    names = {name.rsplit("-", 1)[0] for name in set(os.listdir(folder)) - before}
+    assert "near-copies" in names
+    assert not names & {"sets", "candidate-sets", "token-counts", "open-lists", "first-tokens", "token-index", "compared-sets"}
+    assert sorted(r["doc_id"] or 0 for r in left.collect()) == [0, 1, 4, 5, 6, 7, 9, 10]
+
+
 def test_mixing(spark, docs, empty):
     rows = [(i, "word " * 10, f"s{i % 5 if i % 3 else 0}") for i in range(3000)]
     many = spark.createDataFrame(rows, "doc_id long, text string, source string")

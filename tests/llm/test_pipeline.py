@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 import corpus_pipeline
+from feedwright.session import checkpoint_root
 
 SCHEMA = "doc_id long, text string, source string, copies long, _score string"
 LABELS = "doc_id long, quality int"
@@ -25,6 +29,15 @@ def test_stages_take_effect_one_after_another(spark, tmp_path):
     kept = {r["doc_id"] for r in result.select("doc_id").collect()}
     assert set(range(60)) <= kept, "one source alone is taken once"
     assert not kept & {*range(60, 120), 200, 201}
+    assert list(tmp_path.glob("documents.parquet/*.parquet")), "the given tables stay"
+
+
+def test_only_the_last_result_stays_on_disk(spark, tmp_path):
+    folder = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(os.listdir(folder))
+    run(spark, tmp_path, [(1, "a b c", "s", 1, "x")], [])
+    names = {name.rsplit("-", 1)[0] for name in set(os.listdir(folder)) - before}
+    assert {name.split()[0].lower() for name, _ in corpus_pipeline.STAGES} & names == {"sentencepiece"}
 
 
 def test_empty_tables(spark, tmp_path):
